@@ -1,0 +1,22 @@
+"""Broadcast a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Side inputs such as a stop list are broadcast only up to this many rows;
+# a larger side falls back to a shuffled join instead of flooding executors.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a small job that stops after ``max_rows + 1`` rows, so
+    its cost is bounded whatever the size of ``df``.  Beyond the bound the
+    frame is returned unmarked and Spark picks a shuffled join (adaptive
+    execution may still broadcast it if its runtime size is small).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
