@@ -242,3 +242,11 @@ def test_cut_at_sentinel(spark):
     assert sorted(r.message for r in kept.collect()) == sorted(["ann:hi", "ann:there", "bob:one", "cy:", "cy:abye", "ann:back"])
     summary = {r.session_id: (r.sent, r.delivered, r.cut_seq) for r in sessions.delivery_summary(sessions.session_messages(lines)).collect()}
     assert summary == {1: (4, 2, 2), 2: (3, 1, 1), 3: (2, 2, None), 4: (1, 0, 0), 5: (1, 1, None)}
+
+
+def test_two_decimal_format_is_half_even(spark):
+    from wordloom.functions.numbers import format_two_decimals
+
+    # 0.125 and 0.375 are exact halves in binary; 2.675 is stored just below its half.
+    df = spark.createDataFrame([(2.675,), (0.375,), (687500.25,), (3.0,), (0.125,)], "x double")
+    assert [r.s for r in df.select(format_two_decimals("x").alias("s")).collect()] == ["2.67", "0.38", "687500.25", "3", "0.12"]

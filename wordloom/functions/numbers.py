@@ -31,4 +31,4 @@ def format_two_decimals(c: Column | str) -> Column:
     This is ``java.text.DecimalFormat("#.##")``, which Spark's
     ``format_number`` uses when given a pattern.
     """
-    return F.format_number(_col(c), "#.##")
+    return F.call_function("format_number", _col(c), F.lit("#.##"))
