@@ -18,11 +18,15 @@ from wordloom.operators.relational import movie_titles
 from wordloom.functions.numbers import parse_int64
 from wordloom.sources.sinks import write_kv_text, write_report, write_total
 from wordloom.sources.stoplist import stop_list as load_stop_list
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_table, spread
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "plot_lines"))
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.parse_corpus(read_table(spark, folder, "plot_lines"))
+    return corpus.parse_corpus(_lines(spark, folder))
 
 
 def _terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +64,7 @@ def tokens_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw single-space words of every corpus line, ids included."""
-    lines = read_table(spark, folder, "plot_lines")
-    return corpus.tokenize(lines, "raw", column="line")
+    return corpus.tokenize(_lines(spark, folder), "raw", column="line")
 
 
 def corpus_token_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +127,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_word_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """``word, count`` of raw single-space words, ids included."""
-    lines = read_table(spark, folder, "plot_lines")
-    words = lines.select(F.explode(raw_words("line")).alias("word"))
+    words = _lines(spark, folder).select(F.explode(raw_words("line")).alias("word"))
     return ranking.count_by(words, "word")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wordloom.functions.numbers import format_two_decimals
 from wordloom.operators import commands, ranking
 from wordloom.sources.sinks import write_kv_text, write_report
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_table, spread
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return commands.command_events(read_table(spark, folder, "editor_log"))
+    return commands.command_events(spread(read_table(spark, folder, "editor_log")))
 
 
 def command_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def command_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def command_lines(spark: SparkSession, folder: str, case_sensitive: bool = False) -> DataFrame:
     """The command lines of every log, verbatim."""
-    return commands.command_lines(read_table(spark, folder, "editor_log"), case_sensitive)
+    return commands.command_lines(spread(read_table(spark, folder, "editor_log")), case_sensitive)
 
 
 def average_time_per_command(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,18 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow scan over the cluster before CPU-heavy per-row work.
+
+    A small table stored as one Parquet row group is scanned by one task,
+    which then tokenizes or parses every line alone.  When the scan has
+    fewer partitions than the cluster's default parallelism, rows are
+    redistributed round-robin; a large input, scanned as many splits
+    already, is returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
