@@ -26,17 +26,21 @@ def term_counts(terms: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
 
 
-def postings(tdc: DataFrame) -> DataFrame:
+def postings(tdc: DataFrame, buckets: int | None = None) -> DataFrame:
     """``term, postings``: per term, its ``(doc_id, tf)`` pairs sorted by doc_id.
 
     doc_ids are unique within a term, so sorting the structs sorts by doc_id
-    in binary order.  The posting list of one term is one row; for corpora
-    where a single term's list outgrows a row, keep the ``term_doc_counts``
-    form, which holds the same information one pair per row.
+    in binary order.  The posting list of one term is one row.  For corpora
+    where a single term's list outgrows a row, ``buckets=n`` returns
+    ``term, bucket, postings`` instead: each list split into ``n`` rows by a
+    hash of the doc_id, every row sorted, so no row holds more than about
+    ``1/n`` of the list and the hot term is spread over ``n`` tasks.
     """
-    return tdc.groupBy("term").agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
-    )
+    pair = F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
+    if not buckets or buckets <= 1:
+        return tdc.groupBy("term").agg(pair)
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(int(buckets))).alias("bucket")
+    return tdc.groupBy("term", bucket).agg(pair)
 
 
 def render_postings(index: DataFrame) -> DataFrame:
