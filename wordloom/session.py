@@ -62,18 +62,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``wordloom`` importable in Python workers, once per application.
+    """Make ``wordloom`` importable in Python workers in local mode.
 
     Jobs that run Python code on executors (grouped pandas state) need the
-    package there.  When it is not installed on the cluster, this zips the
-    package on the driver and distributes it with ``addPyFile``, as
-    ``spark-submit --py-files`` would.
+    package there.  On a cluster it must be installed on the executors or
+    passed with ``spark-submit --py-files``; in local mode, where workers
+    may not share the driver's import path, the package is zipped and added
+    with ``addPyFile`` once per application.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_wordloom_shipped", False):
+    if getattr(sc, "_wordloom_shipped", False) or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="wordloom-pyfiles-"), "wordloom.zip")
