@@ -3,7 +3,7 @@
 from wordloom.functions.logattrs import attribute_after_last, int_attribute_after_last, trim_leading
 from wordloom.functions.numbers import format_two_decimals, parse_int64
 from wordloom.functions.text import (
-    CORPUS_LINE_PATTERN,
+    CORPUS_PREFIX_PATTERN,
     DELIMITERS,
     PROFILES,
     TOKEN_PATTERN,
@@ -16,7 +16,7 @@ from wordloom.functions.text import (
 )
 
 __all__ = [
-    "CORPUS_LINE_PATTERN",
+    "CORPUS_PREFIX_PATTERN",
     "DELIMITERS",
     "PROFILES",
     "TOKEN_PATTERN",

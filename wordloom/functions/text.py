@@ -25,9 +25,9 @@ DELIMITERS = " \t\n\r\f"
 DELIMITER_CLASS = r"[ \t\n\r\f]"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
-# A corpus line: optional leading delimiters, the document id (first token),
-# at most one delimiter that separates it from the text, then the text.
-CORPUS_LINE_PATTERN = r"(?s)^[ \t\n\r\f]*([^ \t\n\r\f]+)[ \t\n\r\f]?(.*)$"
+# The start of a corpus line: optional leading delimiters, the document id
+# (first token) and at most one delimiter that separates it from the text.
+CORPUS_PREFIX_PATTERN = r"^[ \t\n\r\f]*[^ \t\n\r\f]+[ \t\n\r\f]?"
 
 PROFILES = ("whitespace", "stripped", "terms", "raw")
 

@@ -29,20 +29,26 @@ def command_events(log: DataFrame) -> DataFrame:
     somewhere on the upper-cased line and reads the last ``TIMESTAMP="``
     value; ``ts2`` the last ``TIMESTAMP2="`` value.  Missing or non-integer
     values are null.
+
+    The trimmed and upper-cased line are computed once, in projections of
+    their own that Catalyst keeps separate because they are referenced
+    several times; the attribute expressions then read those columns, which
+    keeps the generated code small enough for whole-stage code generation.
     """
-    trimmed = trim_leading("line")
-    upper = F.upper(trimmed)
-    has_ts = F.instr(upper, " TIMESTAMP=") > 0
-    return log.select(
+    trimmed = log.select("line_no", "log_name", "line", trim_leading("line").alias("_t"))
+    upper = trimmed.select("line_no", "log_name", "line", "_t", F.upper("_t").alias("_u"))
+    u = F.col("_u")
+    has_ts = F.instr(u, " TIMESTAMP=") > 0
+    return upper.select(
         "line_no",
         "log_name",
-        upper.startswith("<COMMAND").alias("is_command"),
-        trimmed.startswith("<Command").alias("is_command_exact"),
-        F.when(has_ts, int_attribute_after_last(upper, 'TIMESTAMP="')).alias("ts"),
-        int_attribute_after_last(upper, 'TIMESTAMP2="').alias("ts2"),
+        u.startswith("<COMMAND").alias("is_command"),
+        F.col("_t").startswith("<Command").alias("is_command_exact"),
+        F.when(has_ts, int_attribute_after_last(u, 'TIMESTAMP="')).alias("ts"),
+        int_attribute_after_last(u, 'TIMESTAMP2="').alias("ts2"),
         attribute_after_last("line", ' _type="').alias("type"),
         attribute_after_last("line", 'commandID="').alias("command_id"),
-        (F.instr(upper, "TIMESTAMP2") > 0).alias("mentions_ts2"),
+        (F.instr(u, "TIMESTAMP2") > 0).alias("mentions_ts2"),
         has_ts.alias("has_ts"),
     )
 

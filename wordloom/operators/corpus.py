@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import (
-    CORPUS_LINE_PATTERN,
+    CORPUS_PREFIX_PATTERN,
+    DELIMITER_CLASS,
     TOKEN_PATTERN,
     profile_tokens,
     stripped_text,
@@ -25,15 +26,16 @@ def parse_corpus(lines: DataFrame) -> DataFrame:
     ``doc_id`` is the first maximal run of non-delimiter characters, kept
     verbatim; ``text`` is the rest of the line after at most one delimiter.
     Lines without any token (empty or whitespace only) carry no id and give
-    no row.
+    no row.  Only the short prefix (leading delimiters, id, one delimiter)
+    is matched by a regular expression; the text is cut after it, so a line
+    of twenty thousand words is scanned once, not once per column.
     """
-    doc_id = F.regexp_extract("line", CORPUS_LINE_PATTERN, 1)
-    text = F.regexp_extract("line", CORPUS_LINE_PATTERN, 2)
-    return (
-        lines.where(F.col("line").isNotNull())
-        .select("line_no", doc_id.alias("doc_id"), text.alias("text"))
-        .where(F.col("doc_id") != "")
+    prefix = lines.where(F.col("line").isNotNull()).select(
+        "line_no", "line", F.regexp_extract("line", CORPUS_PREFIX_PATTERN, 0).alias("_prefix")
     )
+    doc_id = F.regexp_replace("_prefix", DELIMITER_CLASS, "")
+    text = F.col("line").substr(F.length("_prefix") + 1, F.lit(2147483647))
+    return prefix.where(F.col("_prefix") != "").select("line_no", doc_id.alias("doc_id"), text.alias("text"))
 
 
 def tokenize(docs: DataFrame, profile: str = "terms", column: str = "text", keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
@@ -72,26 +74,30 @@ def token_total(docs: DataFrame, profile: str = "whitespace") -> DataFrame:
 def document_token_counts(docs: DataFrame) -> DataFrame:
     """Per document id: lines, whitespace tokens, terms and distinct terms.
 
-    Line and token counts are summed per id directly.  Distinct terms need
-    the term occurrences: they are first counted per ``(doc_id, term)`` with
-    map-side partial aggregation, then per id.  Both sides end up hash
-    partitioned on ``doc_id``, so their join adds no further shuffle.
+    One pass over the text: each line is exploded into its terms with
+    ``posexplode_outer`` (a line without terms keeps one row with a null
+    term), and the line's own numbers (one line, its whitespace tokens) ride
+    on its first row only.  Counting per ``(doc_id, term)`` with map-side
+    partial aggregation, then per ``doc_id``, yields all four numbers from
+    two shuffles and no join.
     """
-    per_doc = docs.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.regexp_count("text", F.lit(TOKEN_PATTERN))).cast("bigint").alias("tokens"),
+    lines = docs.select(
+        "doc_id",
+        F.regexp_count("text", F.lit(TOKEN_PATTERN)).cast("bigint").alias("line_tokens"),
+        profile_tokens("text", "terms").alias("terms"),
     )
-    terms = (
-        term_occurrences(docs)
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id")
-        .agg(F.sum("n").cast("bigint").alias("terms"), F.count(F.lit(1)).alias("distinct_terms"))
+    exploded = lines.select(
+        "doc_id", "line_tokens", F.posexplode_outer("terms").alias("position", "term")
     )
-    return per_doc.join(terms, "doc_id", "left").select(
-        "doc_id",
-        "lines",
-        "tokens",
-        F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms"),
-        F.coalesce("distinct_terms", F.lit(0)).cast("bigint").alias("distinct_terms"),
+    first = F.coalesce(F.col("position"), F.lit(0)) == 0
+    per_term = exploded.groupBy("doc_id", "term").agg(
+        F.count("term").alias("n"),
+        F.sum(F.when(first, F.lit(1)).otherwise(F.lit(0))).alias("lines"),
+        F.sum(F.when(first, F.col("line_tokens")).otherwise(F.lit(0))).alias("tokens"),
+    )
+    return per_term.groupBy("doc_id").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.sum("n").cast("bigint").alias("terms"),
+        F.count("term").cast("bigint").alias("distinct_terms"),
     )
