@@ -17,20 +17,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
+    from wordloom.session import build_session
 
     checkpoints = tempfile.mkdtemp(prefix="wordloom-test-checkpoints-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("wordloom-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[4]", app_name="wordloom-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", checkpoints)
     yield session
