@@ -190,6 +190,8 @@ def test_log_statistics(events):
     assert (avg.last_ts, avg.commands, avg.avg_time) == (2750001, 4, 687500.25)
     smoothed = commands.smoothed_duration(events).first()
     assert (smoothed.durations, smoothed.smoothed) == (3, 375.0)
+    # Seeded with -1, the accumulator averages the seed in first.
+    assert commands.smoothed_duration(events, seed=-1.0).first().smoothed == 362.375
     buckets = {(r.bucket, r["count"]) for r in commands.quarter_hour_counts(events).collect()}
     assert buckets == {(0, 0), (1, 2), (3, 2)}
     freq = {(r.key, r["count"]) for r in commands.command_frequency(events).collect()}
@@ -250,3 +252,31 @@ def test_two_decimal_format_is_half_even(spark):
     # 0.125 and 0.375 are exact halves in binary; 2.675 is stored just below its half.
     df = spark.createDataFrame([(2.675,), (0.375,), (687500.25,), (3.0,), (0.125,)], "x double")
     assert [r.s for r in df.select(format_two_decimals("x").alias("s")).collect()] == ["2.67", "0.38", "687500.25", "3", "0.12"]
+
+
+def test_sort_helpers_and_multiset_difference(spark):
+    from wordloom.operators.ranking import rank_by_count, sort_by_key
+    from wordloom.operators.setops import multiset_difference
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", 5)], "key string, count bigint")
+    assert [r.key for r in rank_by_count(df, "key").collect()] == ["c", "a", "b", None]
+    assert [r.key for r in sort_by_key(df, "key").collect()] == ["a", "b", "c", None]
+    left = spark.createDataFrame([(1, "x"), (1, "x"), (1, "y"), (2, None)], "k int, item string")
+    right = spark.createDataFrame([(1, "x"), (1, "z"), (2, None)], "k int, item string")
+    got = {tuple(r) for r in multiset_difference(left, right, ["k", "item"]).collect()}
+    assert got == {(1, "x", "left", 1), (1, "y", "left", 1), (1, "z", "right", 1)}
+
+
+def test_text_file_corpus_and_tsv(spark, scratch):
+    from wordloom.plans.corpus import corpus_from_text
+    from wordloom.sources.text import read_tsv
+
+    # Made-up corpus and metadata files.
+    with open(f"{scratch}/plots.txt", "w", encoding="utf-8") as fh:
+        fh.write("101\tThe cat, the hat.\n\n 102 a b\n")
+    docs = corpus_from_text(spark, f"{scratch}/plots.txt").orderBy("line_no").collect()
+    assert [(r.doc_id, r.text) for r in docs] == [("101", "The cat, the hat."), ("102", "a b")]
+    with open(f"{scratch}/movies.tsv", "w", encoding="utf-8") as fh:
+        fh.write("7\tm7\tSeven\t\n8\tm8\n")
+    rows_ = read_tsv(spark, f"{scratch}/movies.tsv", {"key": 0, "title": 2, "date": 3}).collect()
+    assert sorted((r.key, r.title, r.date) for r in rows_) == [("7", "Seven", ""), ("8", None, None)]

@@ -135,3 +135,39 @@ def test_release_waits_for_earlier_lines():
     gap = pd.DataFrame({"msg_id": [9], "session_id": [1], "seq": [1], "producer": ["p"], "message": ["p:z"]})
     released, waiting, next_seq, cut = message_log._release(pd.concat([more, gap]), next_seq, cut, ".bye")
     assert sorted(released["seq"].tolist()) == [1, 2] and waiting.empty and (next_seq, cut) == (3, 3)
+
+
+def _write_session(root, producer, name, lines, trailing_newline=True):
+    import os
+    import urllib.parse
+
+    folder = f"{root}/producer={urllib.parse.quote(producer)}"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + ("\n" if lines and trailing_newline else ""))
+
+
+def test_session_files_publish_and_resubscribe(spark, scratch):
+    from wordloom.sources.sessions import read_session_files, stream_session_files
+
+    root, log = f"{scratch}/sessions", f"{scratch}/log"
+    _write_session(root, "ann", "s1.txt", ["hi", "there", ".bye", "late"])
+    _write_session(root, "bob", "s2.txt", ["one", "good.bye now", "two"], trailing_newline=False)
+    message_log.start_ingest(stream_session_files(spark, root), log, f"{scratch}/ingest").awaitTermination()
+    message_log.start_subscriber(spark, log, f"{scratch}/first", f"{scratch}/first_ck").awaitTermination()
+    seen = message_log.delivered(spark, f"{scratch}/first")
+    assert sorted(r.message for r in seen.collect()) == ["ann:hi", "ann:there", "bob:one"]
+
+    _write_session(root, "cy", "s3.txt", ["", "abye"])
+    _write_session(root, "x.bye", "s4.txt", ["hello"])
+    _write_session(root, "ann", "s5.txt", ["back"])
+    _write_session(root, "dee", "s6.txt", [])
+    message_log.start_ingest(stream_session_files(spark, root), log, f"{scratch}/ingest").awaitTermination()
+    message_log.start_subscriber(spark, log, f"{scratch}/first", f"{scratch}/first_ck").awaitTermination()
+    message_log.start_subscriber(spark, log, f"{scratch}/second", f"{scratch}/second_ck").awaitTermination()
+    expected = sorted(["ann:hi", "ann:there", "bob:one", "cy:", "cy:abye", "ann:back"])
+    for out in ("first", "second"):
+        assert sorted(r.message for r in message_log.delivered(spark, f"{scratch}/{out}").collect()) == expected
+
+    batch = sessions.cut_at_sentinel(sessions.session_messages(read_session_files(spark, root)))
+    assert sorted(r.message for r in batch.collect()) == expected

@@ -193,7 +193,9 @@ def _combine_summaries(summaries: Column) -> Column:
     return F.aggregate(summaries, start, step)
 
 
-def smoothed_duration(events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES) -> DataFrame:
+def smoothed_duration(
+    events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES, seed: float | None = None
+) -> DataFrame:
     """``log_name, durations, smoothed``: durations folded in line order with
     ``acc = (acc + d) / 2``, seeded with the first duration.
 
@@ -205,6 +207,11 @@ def smoothed_duration(events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES) ->
     holds more than ``chunk_lines`` elements below the log level, and a log
     of any size is never sorted in one task.  Every log appears; one without
     durations has ``durations`` 0 and a null ``smoothed``.
+
+    With ``seed`` the fold starts from that value instead of the first
+    duration, so every duration is averaged in (``seed=-1.0`` gives the value
+    of a fold whose accumulator starts at -1); a log without durations then
+    gives the seed.
     """
     is_dur = (
         F.col("is_command") & F.col("mentions_ts2") & F.col("ts").isNotNull() & F.col("ts2").isNotNull()
@@ -223,4 +230,8 @@ def smoothed_duration(events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES) ->
     )
     per_log = level2.groupBy("log_name").agg(F.sort_array(F.collect_list(F.struct("block", "s"))).alias("parts"))
     total = _combine_summaries(F.transform("parts", lambda p: p["s"]))
-    return per_log.select("log_name", total["m"].alias("durations"), total["f"].alias("smoothed"))
+    if seed is None:
+        smoothed = total["f"]
+    else:
+        smoothed = F.lit(float(seed)) * F.pow(F.lit(2.0), -total["m"].cast("double")) + total["h"]
+    return per_log.select("log_name", total["m"].alias("durations"), smoothed.alias("smoothed"))

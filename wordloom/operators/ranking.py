@@ -19,6 +19,20 @@ def by_count_desc(count: str = "count", key: str = "term", nulls_last: bool = Tr
     return [F.col(count).desc(), key_order]
 
 
+def rank_by_count(df: DataFrame, key: str, count: str = "count") -> DataFrame:
+    """``df`` sorted by count descending, ties by key ascending (binary), null key last.
+
+    A global sort: a range exchange on the sort keys, then a sort within
+    each range, so any number of output files stays in order.
+    """
+    return df.orderBy(*by_count_desc(count, key))
+
+
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` sorted by ``keys`` ascending, nulls last (numbers by value, strings by bytes)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``.
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.setops import flatten, multiset_difference
 from wordloom.sources.text import parse_keyed_tsv, rejected_rows, valid_rows
 
 MOVIE_TITLE_FIELD, MOVIE_MIN_FIELDS = 2, 3
@@ -140,29 +141,18 @@ def rendered_name_diff(joined: DataFrame) -> DataFrame:
 
     Splitting a rendered line at commas recovers the names only if no title
     or name holds a comma, so only such rows are examined; all others have
-    equal multisets by construction.  For the examined rows, joined names
-    count +1 and recovered pieces -1 per ``(key, item)``, and a non-zero sum
-    is a difference.
+    equal multisets by construction.  For the examined rows the joined names
+    and the recovered pieces are compared as multisets per key.
     """
     has_comma = F.exists("titles", lambda t: t.contains(",")) | F.exists("names", lambda n: n.contains(","))
     suspect = joined.where(has_comma).select("key", "names", rendered_line().alias("line"))
     pieces = F.split("line", ",", -1)
-    recovered = F.slice(pieces, 2, F.size(pieces))
-    signed = suspect.select(
-        "key",
-        F.explode(
-            F.concat(
-                F.transform("names", lambda x: F.struct(x.alias("item"), F.lit(1).alias("sign"))),
-                F.transform(recovered, lambda x: F.struct(x.alias("item"), F.lit(-1).alias("sign"))),
-            )
-        ).alias("e"),
-    )
-    diff = signed.groupBy("key", F.col("e.item").alias("item")).agg(F.sum("e.sign").alias("d"))
-    return diff.where(F.col("d") != 0).select(
-        "key",
-        "item",
-        F.when(F.col("d") > 0, F.lit("joined")).otherwise(F.lit("rendered")).alias("side"),
-        F.abs("d").cast("bigint").alias("copies"),
+    recovered = suspect.select("key", F.slice(pieces, 2, F.size(pieces)).alias("pieces"))
+    return multiset_difference(
+        flatten(suspect, ["key"], "names"),
+        flatten(recovered, ["key"], "pieces"),
+        ["key", "item"],
+        sides=("joined", "rendered"),
     )
 
 

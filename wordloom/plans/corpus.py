@@ -19,6 +19,7 @@ from wordloom.functions.numbers import parse_int64
 from wordloom.sources.sinks import write_kv_text, write_report, write_total
 from wordloom.sources.stoplist import stop_list as load_stop_list
 from wordloom.sources.tables import read_table, spread
+from wordloom.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +34,15 @@ def _terms(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.term_occurrences(_docs(spark, folder))
 
 
+def corpus_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, doc_id, text`` from a plain text corpus file (or folder).
+
+    ``line_no`` is an order column of the scan (file, split, position), so
+    lines keep their file order without a global numbering pass.
+    """
+    return corpus.parse_corpus(read_lines(spark, path, ordered=True))
+
+
 def _stop(spark: SparkSession, folder: str) -> DataFrame:
     return load_stop_list(read_table(spark, folder, "stop_terms"))
 

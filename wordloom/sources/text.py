@@ -39,6 +39,20 @@ def tsv_fields(line: Column | str) -> Column:
     return F.split(c, "\t", -1)
 
 
+def read_tsv(spark: SparkSession, path: str, columns: dict[str, int], ordered: bool = False) -> DataFrame:
+    """Scan a headerless, unquoted TSV file and pick fields by position.
+
+    ``columns`` maps output names to 0-based field positions.  Fields are
+    split at every tab and empty fields stay empty strings; a field past the
+    end of a short row is null.  With ``ordered`` a ``line_no`` order column
+    is kept (see ``read_lines``).
+    """
+    lines = read_lines(spark, path, ordered)
+    fields = tsv_fields("line")
+    picked = [F.get(fields, pos).alias(name) for name, pos in columns.items()]
+    return lines.select(*(["line_no"] if ordered else []), *picked)
+
+
 def parse_keyed_tsv(
     lines: DataFrame,
     value_field: int,
