@@ -90,15 +90,20 @@ def cast_size(movies: DataFrame, cast: DataFrame) -> DataFrame:
 
 
 def parents_without_children(movies: DataFrame, cast: DataFrame) -> DataFrame:
-    """``key, titles`` of keys with a movie row and no cast row."""
-    titles = collect_by_key(movies, "title", "titles")
-    return titles.join(cast.select("key"), "key", "left_anti")
+    """``key, titles`` of keys with a movie row and no cast row.
+
+    The anti-join runs on raw rows before grouping, so keys that do have
+    cast (including any very large one) are never collected.
+    """
+    return collect_by_key(movies.join(cast.select("key"), "key", "left_anti"), "title", "titles")
 
 
 def children_without_parent(movies: DataFrame, cast: DataFrame) -> DataFrame:
-    """``key, names`` of keys with cast rows and no movie row."""
-    names = collect_by_key(cast, "name", "names")
-    return names.join(movies.select("key"), "key", "left_anti")
+    """``key, names`` of keys with cast rows and no movie row.
+
+    As above, unmatched rows are found first and only they are grouped.
+    """
+    return collect_by_key(cast.join(movies.select("key"), "key", "left_anti"), "name", "names")
 
 
 def actor_counts(cast: DataFrame) -> DataFrame:
@@ -136,6 +141,27 @@ def lookup_keys(movies: DataFrame, cast: DataFrame, keys: Sequence[str], prefix:
     return join_collect(movies.where(cond), cast.where(cond))
 
 
+def keys_with_commas(movies: DataFrame, cast: DataFrame) -> DataFrame:
+    """Distinct keys with a comma in some title or name: the only keys whose
+    rendered line can disagree with their cast list."""
+    hit_movies = movies.where(F.col("title").contains(",")).select("key")
+    hit_cast = cast.where(F.col("name").contains(",")).select("key")
+    return hit_movies.unionByName(hit_cast).distinct()
+
+
+def rendered_cast_diff(movies: DataFrame, cast: DataFrame) -> DataFrame:
+    """``rendered_name_diff`` of the join, grouping only keys that can differ.
+
+    The keys with a comma are found from the raw rows and both sides are
+    semi-joined to them before their lists are collected, so the bulk of the
+    cast, and any hot key without commas, is never grouped.
+    """
+    keys = keys_with_commas(movies, cast)
+    return rendered_name_diff(
+        join_collect(movies.join(keys, "key", "left_semi"), cast.join(keys, "key", "left_semi"))
+    )
+
+
 def rendered_name_diff(joined: DataFrame) -> DataFrame:
     """``key, item, side, copies``: where the rendered line loses the cast list.
 

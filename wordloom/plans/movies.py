@@ -84,7 +84,7 @@ def join_key_lookup(
 
 def cast_list_diff(spark: SparkSession, folder: str) -> DataFrame:
     """``key, item, side, copies``: where the rendered line changes the cast list."""
-    return rel.rendered_name_diff(movie_cast_join(spark, folder))
+    return rel.rendered_cast_diff(_movies(spark, folder), _cast(spark, folder))
 
 
 def approx_distinct_actors(spark: SparkSession, folder: str) -> DataFrame:
