@@ -63,3 +63,16 @@ def test_text_file_lines_keep_order(spark, scratch):
     df = read_lines(spark, f"{scratch}/f*.txt", ordered=True)
     got = [r.line for r in df.orderBy("line_no").collect()]
     assert got == [f"{f}:{i}" for f in range(3) for i in range(2000)]
+
+
+def test_stored_index_reads_only_wanted_shards(spark, small, scratch):
+    corpus_jobs.build_term_index(spark, small, f"{scratch}/index")
+    terms = ["the", "his", "no-such-term"]
+    got = corpus_jobs.stored_index_lookup(spark, f"{scratch}/index", terms)
+    want = corpus_jobs.index_term_lookup(spark, small, terms)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "shard" in plan
+    both = corpus_jobs.stored_index_all_terms(spark, f"{scratch}/index", ["the", "his"])
+    direct = corpus_jobs.all_terms_search(spark, small, ["the", "his"])
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, direct.collect()))

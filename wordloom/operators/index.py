@@ -81,6 +81,41 @@ def all_terms(tdc: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
+# Shards of a stored term index: files are partitioned by a hash of the term,
+# so a lookup of a few terms reads only their shard folders.
+INDEX_SHARDS = 256
+
+
+def term_shard(term, shards: int = INDEX_SHARDS):
+    """Shard number of a term (a column or a literal string)."""
+    col = F.lit(term) if isinstance(term, str) else term
+    return F.pmod(F.xxhash64(col), F.lit(int(shards)))
+
+
+def write_term_index(tdc: DataFrame, path: str, shards: int = INDEX_SHARDS) -> None:
+    """Store ``term, doc_id, tf`` partitioned by term shard, replacing ``path``.
+
+    Rows are clustered by shard before writing, so each task writes few
+    files and a shard folder holds every pair of its terms.
+    """
+    stored = tdc.withColumn("shard", term_shard(F.col("term"), shards))
+    stored.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+
+
+def read_term_index(spark, path: str, terms: Sequence[str], shards: int = INDEX_SHARDS) -> DataFrame:
+    """``term, doc_id, tf`` rows of ``terms`` from a stored index.
+
+    The shard of each literal term folds to a constant, so the filter prunes
+    partitions: only the folders of the wanted shards are listed and read.
+    """
+    wanted = sorted(set(terms))
+    stored = spark.read.parquet(path)
+    if not wanted:
+        return stored.where(F.lit(False)).select("term", "doc_id", "tf")
+    shard_filter = F.col("shard").isin([term_shard(t, shards) for t in wanted])
+    return stored.where(shard_filter & F.col("term").isin(wanted)).select("term", "doc_id", "tf")
+
+
 def remove_stopwords(terms: DataFrame, stop: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Drop rows whose ``term`` equals an entry of ``stop`` code point for code point.
 

@@ -192,6 +192,25 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
     return approx.frequent_terms(_terms(spark, folder), k)
 
 
+def build_term_index(spark: SparkSession, folder: str, path: str, shards: int = index.INDEX_SHARDS) -> None:
+    """Store the corpus's term-document counts at ``path``, sharded by term.
+
+    Lookups against the stored index read only the shards of the wanted
+    terms instead of tokenizing the whole corpus again.
+    """
+    index.write_term_index(index.term_doc_counts(_terms(spark, folder)), path, shards)
+
+
+def stored_index_lookup(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
+    """Inverted-index rows of ``terms`` from a stored index (see ``build_term_index``)."""
+    return index.postings(index.read_term_index(spark, path, terms))
+
+
+def stored_index_all_terms(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
+    """``doc_id, total_tf`` of documents holding every one of ``terms``, from a stored index."""
+    return index.all_terms(index.read_term_index(spark, path, terms), terms)
+
+
 def write_word_frequency(df: DataFrame, path: str) -> None:
     """``term<TAB>count`` lines, count descending, ties by term bytes."""
     write_kv_text(df, path, ["term", "count"], order_by=ranking.by_count_desc("count", "term"))
