@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 
 from wordloom.plans import corpus as corpus_jobs
 from wordloom.plans import logs as log_jobs
@@ -72,7 +73,7 @@ def test_stored_index_reads_only_wanted_shards(spark, small, scratch):
     want = corpus_jobs.index_term_lookup(spark, small, terms)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "shard" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*shard#\d+ IN \(", plan), plan
     both = corpus_jobs.stored_index_all_terms(spark, f"{scratch}/index", ["the", "his"])
     direct = corpus_jobs.all_terms_search(spark, small, ["the", "his"])
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, direct.collect()))
