@@ -32,14 +32,28 @@ def vocabulary_size(docs: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     )
 
 
-def frequent_terms(terms: DataFrame, k: int = 20) -> DataFrame:
-    """``term, count_estimate`` for the ``k`` most frequent terms.
-
-    Counts come from a partially aggregated ``groupBy``: every task sums its
-    own occurrences before the shuffle, so the exchange carries at most one
-    row per term and task, and the top ``k`` are picked with a bounded
-    ``TakeOrderedAndProject``.  The estimates are therefore exact, which is
-    inside any error bound; ties are broken by term.
+# Items a frequent-items sketch tracks.  Its count error is at most about
+# 3.5 / (tracked map size) of all occurrences, under 0.05% at this size.
+DEFAULT_TRACKED_ITEMS = 10_000
+
+
+def frequent_terms(terms: DataFrame, k: int = 20, tracked: int = DEFAULT_TRACKED_ITEMS) -> DataFrame:
+    """``term, count_estimate`` for about the ``k`` most frequent terms.
+
+    Uses Spark's ``approx_top_k`` aggregate, a mergeable frequent-items
+    sketch: every task builds a sketch of at most ``tracked`` items, only the
+    sketches are shuffled and merged, and the top ``k`` come out of the
+    merged sketch.  Memory and shuffle volume stay bounded however large the
+    vocabulary grows; each estimate is within the sketch's error bound.
     """
+    top = terms.agg(F.call_function("approx_top_k", F.col("term"), F.lit(int(k)), F.lit(int(tracked))).alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("count_estimate")
+    )
+
+
+def exact_frequent_terms(terms: DataFrame, k: int = 20) -> DataFrame:
+    """``term, count_estimate`` with exact counts: a partially aggregated
+    ``groupBy`` and a bounded top-k, ties broken by term."""
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count_estimate"))
     return top_k(counts, k, by_count_desc("count_estimate", "term"))
