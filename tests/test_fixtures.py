@@ -280,3 +280,12 @@ def test_text_file_corpus_and_tsv(spark, scratch):
         fh.write("7\tm7\tSeven\t\n8\tm8\n")
     rows_ = read_tsv(spark, f"{scratch}/movies.tsv", {"key": 0, "title": 2, "date": 3}).collect()
     assert sorted((r.key, r.title, r.date) for r in rows_) == [("7", "Seven", ""), ("8", None, None)]
+
+
+def test_integer_literals(spark):
+    from wordloom.functions.numbers import parse_int64
+
+    values = ["007", "+5", "-0", " 5", "5 ", "5\r", "1.0", "", "9223372036854775807", "9223372036854775808", "٣"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.v for r in df.select(parse_int64("s").alias("v")).collect()]
+    assert got == [7, 5, 0, None, None, None, None, None, 9223372036854775807, None, None]

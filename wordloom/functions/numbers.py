@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer literal: optional sign, then one or more ASCII digits.
-INT_LITERAL = r"^[+-]?[0-9]+$"
+# An integer literal: optional sign, then one or more ASCII digits.  \z is
+# the absolute end; $ would also accept a trailing line terminator.
+INT_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
