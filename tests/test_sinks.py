@@ -77,3 +77,17 @@ def test_stored_index_reads_only_wanted_shards(spark, small, scratch):
     both = corpus_jobs.stored_index_all_terms(spark, f"{scratch}/index", ["the", "his"])
     direct = corpus_jobs.all_terms_search(spark, small, ["the", "his"])
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_bucket_report_per_log(spark, small, scratch):
+    counts = log_jobs.command_counts_per_quarter_hour(spark, small)
+    log_jobs.write_bucket_report(counts, f"{scratch}/buckets")
+    folders = sorted(glob.glob(f"{scratch}/buckets/log_name=*"))
+    assert len(folders) == counts.select("log_name").distinct().count()
+    total = 0
+    for folder in folders:
+        lines = _lines(folder)
+        buckets = [int(line.split("\t")[0]) for line in lines if line.split("\t")[0] != ""]
+        assert buckets == sorted(buckets)
+        total += sum(int(line.split("\t")[1]) for line in lines)
+    assert total == counts.agg({"count": "sum"}).first()[0]

@@ -109,7 +109,9 @@ def test_message_log_ingest_and_subscribers(spark, scratch):
     message_log.start_ingest(_stream(spark, "session_lines", source), log, ingest_ck).awaitTermination()
     message_log.start_subscriber(spark, log, early_out, early_ck).awaitTermination()
     late_out = f"{scratch}/late"
-    message_log.start_subscriber(spark, log, late_out, f"{scratch}/late_ck").awaitTermination()
+    message_log.start_subscriber(spark, log, late_out, f"{scratch}/late_ck", text_path=f"{scratch}/late_text").awaitTermination()
+    printed = sorted(r.value for r in spark.read.text(f"{scratch}/late_text").collect())
+    assert printed == ["p:a", "p:a", "p:b", "p:b", "q:", "q:y"]
 
     logged = message_log.read_log(spark, log)
     cols = list(message_log.MESSAGE_SCHEMA.fieldNames())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import format_two_decimals
 from wordloom.operators import commands, ranking
-from wordloom.sources.sinks import write_kv_text, write_report
+from wordloom.sources.sinks import write_report
 from wordloom.sources.tables import read_table, spread
 
 
@@ -108,8 +108,21 @@ def write_smoothed_report(df: DataFrame, path: str) -> None:
 
 
 def write_bucket_report(df: DataFrame, path: str) -> None:
-    """``log_name<TAB>bucket<TAB>count`` ordered by log, then bucket."""
-    write_kv_text(df, path, ["log_name", "bucket", "count"], order_by=[F.col("log_name"), F.col("bucket").asc_nulls_last()])
+    """One report per log, ``path/log_name=<log>/``: ``bucket<TAB>count`` lines by bucket.
+
+    Rows are clustered by log and sorted by bucket inside each task, which is
+    also the order the partitioned writer needs, so each log's file comes out
+    in bucket order (the null bucket last).
+    """
+    line = F.concat_ws("\t", F.coalesce(F.col("bucket").cast("string"), F.lit("")), F.col("count").cast("string"))
+    (
+        df.repartition("log_name")
+        .sortWithinPartitions("log_name", F.col("bucket").asc_nulls_last())
+        .select("log_name", line.alias("value"))
+        .write.mode("overwrite")
+        .partitionBy("log_name")
+        .text(path)
+    )
 
 
 def write_command_frequency(df: DataFrame, path: str) -> None:
