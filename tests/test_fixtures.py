@@ -289,3 +289,21 @@ def test_integer_literals(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.v for r in df.select(parse_int64("s").alias("v")).collect()]
     assert got == [7, 5, 0, None, None, None, None, None, 9223372036854775807, None, None]
+
+
+def test_nth_row_small_and_large_paths(spark):
+    from wordloom.operators import ranking
+
+    df = spark.createDataFrame([(f"w{i:03d}", i % 7) for i in range(200)], "term string, count bigint")
+    order = ranking.by_count_desc("count", "term")
+    expected = sorted(((-c, t) for t, c in ((f"w{i:03d}", i % 7) for i in range(200))))
+    before = ranking.TOP_N_LIMIT
+    try:
+        for limit in (before, 1):
+            ranking.TOP_N_LIMIT = limit
+            for n in (1, 37, 200, 500):
+                row = ranking.nth_row(df, order, n).collect()
+                pos = min(n, 200)
+                assert [(r.position, r.term, r["count"]) for r in row] == [(pos, expected[pos - 1][1], -expected[pos - 1][0])]
+    finally:
+        ranking.TOP_N_LIMIT = before
