@@ -152,3 +152,12 @@ def test_bucketed_postings_hold_the_same_pairs(spark, small):
     split = [(r.term, p.doc_id, p.tf) for r in parts for p in r.postings]
     assert len(split) == len(set(split)) and set(split) == whole
     assert all(list(r.postings) == sorted(r.postings) for r in parts)
+
+
+def test_idle_gaps_do_not_depend_on_chunking(spark, small):
+    events = commands.command_events(read_table(spark, small, "editor_log"))
+    results = [rows(commands.idle_gaps(events, min_gap_ms=-(10**12), chunk_lines=c)) for c in (1, 7, 65_536)]
+    assert results[0] == results[1] == results[2]
+    stamped = events.where(F.col("is_command") & F.col("ts").isNotNull())
+    per_log = stamped.groupBy("log_name").count().collect()
+    assert sum(results[0].values()) == sum(r["count"] - 1 for r in per_log)

@@ -7,7 +7,7 @@ typed columns, and every statistic below is an aggregation of that table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.logattrs import attribute_after_last, int_attribute_after_last, trim_leading
@@ -235,3 +235,50 @@ def smoothed_duration(
     else:
         smoothed = F.lit(float(seed)) * F.pow(F.lit(2.0), -total["m"].cast("double")) + total["h"]
     return per_log.select("log_name", total["m"].alias("durations"), smoothed.alias("smoothed"))
+
+
+# Idle gaps worth reporting: ten minutes without a command.
+IDLE_GAP_MS = 600_000
+
+
+def idle_gaps(events: DataFrame, min_gap_ms: int = IDLE_GAP_MS, chunk_lines: int = FOLD_CHUNK_LINES) -> DataFrame:
+    """``log_name, from_line, to_line, gap_ms`` for consecutive timestamped
+    commands of a log whose timestamps are at least ``min_gap_ms`` apart.
+
+    "Consecutive" is line order among command lines that have a ``ts``.
+    Pairs inside a chunk of ``chunk_lines`` line numbers come from that
+    chunk's sorted array (at most ``chunk_lines`` entries, one task); the
+    pair across two chunks joins the last command of one non-empty chunk to
+    the first of the next, found by a window over chunk summaries, which
+    hold one small row per chunk.  No log is ever sorted in one task.
+    """
+    width = int(chunk_lines)
+    stamped = events.where(F.col("is_command") & F.col("ts").isNotNull())
+    chunks = stamped.groupBy("log_name", F.expr(f"line_no div {width}").alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "ts"))).alias("items")
+    )
+    n = F.size("items")
+    inner = chunks.select(
+        "log_name",
+        F.explode(
+            F.zip_with(
+                F.slice("items", 1, F.greatest(n - 1, F.lit(1))),
+                F.slice("items", 2, F.greatest(n - 1, F.lit(1))),
+                lambda a, b: F.struct(
+                    a["line_no"].alias("from_line"), b["line_no"].alias("to_line"), (b["ts"] - a["ts"]).alias("gap_ms")
+                ),
+            )
+        ).alias("p"),
+    ).where(F.col("p.to_line").isNotNull())
+    summaries = chunks.select("log_name", "chunk", F.get("items", 0).alias("first"), F.get("items", n - 1).alias("last"))
+    previous_last = F.lag("last").over(Window.partitionBy("log_name").orderBy("chunk"))
+    across = summaries.select(
+        "log_name",
+        F.struct(
+            previous_last["line_no"].alias("from_line"),
+            F.col("first.line_no").alias("to_line"),
+            (F.col("first.ts") - previous_last["ts"]).alias("gap_ms"),
+        ).alias("p"),
+    ).where(F.col("p.from_line").isNotNull())
+    pairs = inner.unionByName(across).select("log_name", "p.from_line", "p.to_line", "p.gap_ms")
+    return pairs.where(F.col("gap_ms") >= int(min_gap_ms))

@@ -70,6 +70,11 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return commands.duration_quantiles(commands.durations(_events(spark, folder)))
 
 
+def command_idle_gaps(spark: SparkSession, folder: str, min_gap_ms: int = commands.IDLE_GAP_MS) -> DataFrame:
+    """Per log, idle periods: consecutive timestamped commands at least ``min_gap_ms`` apart."""
+    return commands.idle_gaps(_events(spark, folder), min_gap_ms)
+
+
 def command_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Command lines without a type or a usable timestamp, with the reason."""
     return commands.quarantine(_events(spark, folder))
