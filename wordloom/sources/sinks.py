@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _render(df: DataFrame, columns: Sequence[str | Column]) -> Column:
+def _render(columns: Sequence[str | Column]) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return F.concat_ws("\t", *[c.cast("string") for c in cols]).alias("value")
 
@@ -38,7 +38,7 @@ def write_kv_text(
             df = df.orderBy(*order_by)
     elif parts:
         df = df.repartition(parts)
-    df.select(_render(df, columns)).write.mode("overwrite").text(path)
+    df.select(_render(columns)).write.mode("overwrite").text(path)
 
 
 def write_report(df: DataFrame, path: str, columns: Sequence[str | Column], order_by: Sequence[Column | str]) -> None:
@@ -48,7 +48,7 @@ def write_report(df: DataFrame, path: str, columns: Sequence[str | Column], orde
     ranges in order into a single part file.  Use it only for aggregated
     results, never for per-row data.
     """
-    df.orderBy(*order_by).coalesce(1).select(_render(df, columns)).write.mode("overwrite").text(path)
+    df.orderBy(*order_by).coalesce(1).select(_render(columns)).write.mode("overwrite").text(path)
 
 
 def write_total(df: DataFrame, path: str, column: str = "total") -> None:
@@ -56,6 +56,6 @@ def write_total(df: DataFrame, path: str, column: str = "total") -> None:
     df.select(F.col(column).cast("string").alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
-def read_text_output(spark, path: str) -> DataFrame:
+def read_text_output(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by these sinks back as ``line`` rows (unordered)."""
     return spark.read.text(path).withColumnRenamed("value", "line")
