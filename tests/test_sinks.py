@@ -91,3 +91,11 @@ def test_bucket_report_per_log(spark, small, scratch):
         assert buckets == sorted(buckets)
         total += sum(int(line.split("\t")[1]) for line in lines)
     assert total == counts.agg({"count": "sum"}).first()[0]
+
+
+def test_null_key_keeps_its_field(spark, scratch):
+    from wordloom.plans.logs import write_command_frequency
+
+    df = spark.createDataFrame([("A", 3), (None, 2)], "key string, count bigint")
+    write_command_frequency(df, f"{scratch}/freq")
+    assert _lines(f"{scratch}/freq") == ["A\t3", "\t2"]

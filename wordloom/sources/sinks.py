@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 
 def _render(columns: Sequence[str | Column]) -> Column:
+    """Columns joined by tabs; a null value is an empty field, so every line
+    keeps all its separators."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return F.concat_ws("\t", *[c.cast("string") for c in cols]).alias("value")
+    return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols]).alias("value")
 
 
 def write_kv_text(
