@@ -44,21 +44,21 @@ def build_session(master: str = "local[*]", app_name: str = "wordloom", shuffle_
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, from the session's ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs locally, a fresh temporary folder is made
-    and registered; on a cluster an unset value is an error.
+    The folder is also registered with the SparkContext when it is not yet,
+    so ``DataFrame.checkpoint`` can use it.  When the setting is missing and
+    Spark runs locally, a fresh temporary folder is made and registered; on
+    a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="wordloom-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="wordloom-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
