@@ -39,6 +39,9 @@ def test_word_counts_survive_restarts(spark, scratch):
     for part in CORPUS_PARTS:
         _append(spark, part, "plot_lines", source)
         counters.start_update_counts(streams.word_counts_stream(_stream(spark, "plot_lines", source)), work).awaitTermination()
+        if part is CORPUS_PARTS[1]:
+            # Fold the change log so far into a snapshot; later batches add to it.
+            assert counters.compact_counts(spark, work, ["term"], ["count"]) is not None
     # A restart with no new input changes nothing.
     counters.start_update_counts(streams.word_counts_stream(_stream(spark, "plot_lines", source)), work).awaitTermination()
     got = rows(counters.current_counts(spark, work, ["term"], ["count"]))

@@ -53,7 +53,57 @@ def start_update_counts(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, work_dir: str) -> int | None:
+    """Highest ``upto`` of a completed snapshot under ``work_dir``, if any."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(f"{work_dir}/snapshots")
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto=") :]))
+    return max(done) if done else None
+
+
 def current_counts(spark: SparkSession, work_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest total of every key logged by ``start_update_counts``."""
-    changes = spark.read.parquet(f"{work_dir}/changes").drop("batch_id")
+    """The latest total of every key logged by ``start_update_counts``.
+
+    Reads the newest completed snapshot (see ``compact_counts``) and only the
+    change files written after it; without a snapshot, all change files.
+    """
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    upto = _latest_snapshot(spark, work_dir)
+    if upto is not None:
+        recent = changes.where(F.col("batch_id") > upto).drop("batch_id")
+        snapshot = spark.read.parquet(f"{work_dir}/snapshots/upto={upto}")
+        changes = snapshot.unionByName(recent)
+    else:
+        changes = changes.drop("batch_id")
     return changes.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+
+
+def compact_counts(spark: SparkSession, work_dir: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Fold all change files up to the newest batch into one snapshot.
+
+    Writes ``snapshots/upto=N`` (N the newest batch id present) and returns
+    N.  Readers switch to it only once its ``_SUCCESS`` marker exists, and a
+    batch committed meanwhile has a larger id, so it is still read from the
+    change files.  Nothing is deleted; old change files can be removed by
+    whoever manages the folder once a snapshot covers them.
+    """
+    ids = spark.read.parquet(f"{work_dir}/changes").agg(F.max("batch_id")).first()[0]
+    if ids is None or ids < 0:
+        return None
+    changes = spark.read.parquet(f"{work_dir}/changes").where(F.col("batch_id") <= ids).drop("batch_id")
+    upto = _latest_snapshot(spark, work_dir)
+    if upto is not None:
+        changes = spark.read.parquet(f"{work_dir}/snapshots/upto={upto}").unionByName(
+            spark.read.parquet(f"{work_dir}/changes").where((F.col("batch_id") > upto) & (F.col("batch_id") <= ids)).drop("batch_id")
+        )
+    totals = changes.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+    totals.write.mode("overwrite").parquet(f"{work_dir}/snapshots/upto={ids}")
+    return int(ids)
