@@ -99,3 +99,37 @@ def test_null_key_keeps_its_field(spark, scratch):
     df = spark.createDataFrame([("A", 3), (None, 2)], "key string, count bigint")
     write_command_frequency(df, f"{scratch}/freq")
     assert _lines(f"{scratch}/freq") == ["A\t3", "\t2"]
+
+
+def test_stop_file_is_read_verbatim(spark, scratch):
+    from wordloom.sources.stoplist import read_stop_file
+
+    with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
+        fh.write("the\nA\nend \n\nthe\n")
+    assert sorted(r.term for r in read_stop_file(spark, f"{scratch}/stop.txt").collect()) == ["", "A", "end ", "the"]
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from wordloom.operators.sizing import broadcast_if_small
+
+    small_side = spark.range(10).withColumnRenamed("id", "k")
+    big_side = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big_side.join(broadcast_if_small(small_side, max_rows=100), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        plain = big_side.join(broadcast_if_small(small_side, max_rows=5), "k")
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert plain.count() == hinted.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_widens_narrow_scans(spark, small):
+    from wordloom.sources.tables import read_table, spread
+
+    narrow = read_table(spark, small, "plot_lines")
+    widened = spread(narrow, min_partitions=6)
+    assert widened.rdd.getNumPartitions() == 6
+    assert sorted(map(tuple, widened.collect())) == sorted(map(tuple, narrow.collect()))
+    assert spread(widened, min_partitions=3) is widened
