@@ -161,3 +161,11 @@ def test_idle_gaps_do_not_depend_on_chunking(spark, small):
     stamped = events.where(F.col("is_command") & F.col("ts").isNotNull())
     per_log = stamped.groupBy("log_name").count().collect()
     assert sum(results[0].values()) == sum(r["count"] - 1 for r in per_log)
+
+
+def test_command_transitions_do_not_depend_on_chunking(spark, small):
+    events = commands.command_events(read_table(spark, small, "editor_log"))
+    results = [rows(commands.command_transitions(events, chunk_lines=c)) for c in (1, 5, 65_536)]
+    assert results[0] == results[1] == results[2]
+    exact = events.where(F.col("is_command_exact")).groupBy("log_name").count().collect()
+    assert sum(r[2] for r in results[0].elements()) == sum(r["count"] - 1 for r in exact)

@@ -237,6 +237,47 @@ def smoothed_duration(
     return per_log.select("log_name", total["m"].alias("durations"), smoothed.alias("smoothed"))
 
 
+def consecutive_pairs(
+    rows: DataFrame, group: str, order: str, value: Column, chunk_lines: int = FOLD_CHUNK_LINES
+) -> DataFrame:
+    """``group, prev_order, next_order, prev, next`` for consecutive rows of a group.
+
+    "Consecutive" is ``order`` within ``group`` (a log and its line
+    numbers).  Pairs inside a chunk of ``chunk_lines`` order values come
+    from that chunk's sorted array (at most ``chunk_lines`` entries, one
+    task); the pair across two chunks joins the last row of one non-empty
+    chunk to the first of the next, found by a window over chunk summaries,
+    which hold one small row per chunk.  No group is ever sorted in one task.
+    """
+    width = int(chunk_lines)
+    chunks = rows.groupBy(group, F.expr(f"{order} div {width}").alias("_chunk")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), value.alias("v")))).alias("_items")
+    )
+    n = F.size("_items")
+    inner = chunks.select(
+        group,
+        F.explode(
+            F.zip_with(
+                F.slice("_items", 1, F.greatest(n - 1, F.lit(1))),
+                F.slice("_items", 2, F.greatest(n - 1, F.lit(1))),
+                lambda a, b: F.struct(a.alias("a"), b.alias("b")),
+            )
+        ).alias("p"),
+    ).where(F.col("p.b").isNotNull())
+    summaries = chunks.select(group, "_chunk", F.get("_items", 0).alias("first"), F.get("_items", n - 1).alias("last"))
+    previous_last = F.lag("last").over(Window.partitionBy(group).orderBy("_chunk"))
+    across = summaries.select(group, F.struct(previous_last.alias("a"), F.col("first").alias("b")).alias("p")).where(
+        F.col("p.a").isNotNull()
+    )
+    return inner.unionByName(across).select(
+        group,
+        F.col("p.a.o").alias("prev_order"),
+        F.col("p.b.o").alias("next_order"),
+        F.col("p.a.v").alias("prev"),
+        F.col("p.b.v").alias("next"),
+    )
+
+
 # Idle gaps worth reporting: ten minutes without a command.
 IDLE_GAP_MS = 600_000
 
@@ -245,40 +286,29 @@ def idle_gaps(events: DataFrame, min_gap_ms: int = IDLE_GAP_MS, chunk_lines: int
     """``log_name, from_line, to_line, gap_ms`` for consecutive timestamped
     commands of a log whose timestamps are at least ``min_gap_ms`` apart.
 
-    "Consecutive" is line order among command lines that have a ``ts``.
-    Pairs inside a chunk of ``chunk_lines`` line numbers come from that
-    chunk's sorted array (at most ``chunk_lines`` entries, one task); the
-    pair across two chunks joins the last command of one non-empty chunk to
-    the first of the next, found by a window over chunk summaries, which
-    hold one small row per chunk.  No log is ever sorted in one task.
+    "Consecutive" is line order among command lines that have a ``ts``; the
+    pairs come from ``consecutive_pairs``.
     """
-    width = int(chunk_lines)
     stamped = events.where(F.col("is_command") & F.col("ts").isNotNull())
-    chunks = stamped.groupBy("log_name", F.expr(f"line_no div {width}").alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "ts"))).alias("items")
-    )
-    n = F.size("items")
-    inner = chunks.select(
-        "log_name",
-        F.explode(
-            F.zip_with(
-                F.slice("items", 1, F.greatest(n - 1, F.lit(1))),
-                F.slice("items", 2, F.greatest(n - 1, F.lit(1))),
-                lambda a, b: F.struct(
-                    a["line_no"].alias("from_line"), b["line_no"].alias("to_line"), (b["ts"] - a["ts"]).alias("gap_ms")
-                ),
-            )
-        ).alias("p"),
-    ).where(F.col("p.to_line").isNotNull())
-    summaries = chunks.select("log_name", "chunk", F.get("items", 0).alias("first"), F.get("items", n - 1).alias("last"))
-    previous_last = F.lag("last").over(Window.partitionBy("log_name").orderBy("chunk"))
-    across = summaries.select(
+    pairs = consecutive_pairs(stamped, "log_name", "line_no", F.col("ts"), chunk_lines)
+    return pairs.select(
         "log_name",
-        F.struct(
-            previous_last["line_no"].alias("from_line"),
-            F.col("first.line_no").alias("to_line"),
-            (F.col("first.ts") - previous_last["ts"]).alias("gap_ms"),
-        ).alias("p"),
-    ).where(F.col("p.from_line").isNotNull())
-    pairs = inner.unionByName(across).select("log_name", "p.from_line", "p.to_line", "p.gap_ms")
-    return pairs.where(F.col("gap_ms") >= int(min_gap_ms))
+        F.col("prev_order").alias("from_line"),
+        F.col("next_order").alias("to_line"),
+        (F.col("next") - F.col("prev")).alias("gap_ms"),
+    ).where(F.col("gap_ms") >= int(min_gap_ms))
+
+
+def command_transitions(events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES) -> DataFrame:
+    """``from_key, to_key, count``: how often one command key follows another.
+
+    Keys and counted lines are those of ``command_frequency`` (case-sensitive
+    command lines, ``EclipseCommand`` split by command id, null a key);
+    "follows" is the next such line of the same log.  The pair counts are a
+    partial aggregation over ``consecutive_pairs``.
+    """
+    exact = events.where(F.col("is_command_exact")).select("log_name", "line_no", command_key())
+    pairs = consecutive_pairs(exact, "log_name", "line_no", F.col("key"), chunk_lines)
+    return pairs.groupBy(F.col("prev").alias("from_key"), F.col("next").alias("to_key")).agg(
+        F.count(F.lit(1)).alias("count")
+    )

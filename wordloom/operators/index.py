@@ -57,6 +57,22 @@ def document_frequency(tdc: DataFrame) -> DataFrame:
     return tdc.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def tf_idf(tdc: DataFrame) -> DataFrame:
+    """``term, doc_id, tf, documents, tf_idf`` with ``tf * ln(N / documents)``.
+
+    ``documents`` is the term's document frequency and ``N`` the number of
+    distinct document ids that have a term.  Document frequencies are a
+    second aggregation of the term-document counts keyed by term, so the
+    join back is a co-partitioned sort-merge join; ``N`` is a scalar
+    subquery, computed once and inlined as a value, not joined.
+    """
+    df = tdc.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    n = tdc.select("doc_id").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    return tdc.join(df, "term").select(
+        "term", "doc_id", "tf", "documents", (F.col("tf") * F.log(n / F.col("documents"))).alias("tf_idf")
+    )
+
+
 def lookup_terms(tdc: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Index rows whose term is one of ``terms``, matched exactly.
 

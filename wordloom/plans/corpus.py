@@ -130,6 +130,11 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return index.document_frequency(index.term_doc_counts(_terms(spark, folder)))
 
 
+def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """``term, doc_id, tf, documents, tf_idf`` for every term-document pair."""
+    return index.tf_idf(index.term_doc_counts(_terms(spark, folder)))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document id: lines, tokens, terms and distinct terms."""
     return corpus.document_token_counts(_docs(spark, folder))

@@ -75,6 +75,11 @@ def command_idle_gaps(spark: SparkSession, folder: str, min_gap_ms: int = comman
     return commands.idle_gaps(_events(spark, folder), min_gap_ms)
 
 
+def command_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """``from_key, to_key, count``: command keys that follow each other within a log."""
+    return commands.command_transitions(_events(spark, folder))
+
+
 def command_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Command lines without a type or a usable timestamp, with the reason."""
     return commands.quarantine(_events(spark, folder))
