@@ -148,7 +148,8 @@ def test_results_do_not_depend_on_partitioning(spark, small):
 def test_bucketed_postings_hold_the_same_pairs(spark, small):
     tdc = corpus_jobs.term_document_counts(spark, small)
     whole = {(r.term, p.doc_id, p.tf) for r in index.postings(tdc).collect() for p in r.postings}
-    parts = index.postings(tdc, buckets=4).collect()
+    parts = corpus_jobs.bucketed_inverted_index(spark, small, buckets=4).collect()
+    assert all(0 <= r.bucket < 4 for r in parts)
     split = [(r.term, p.doc_id, p.tf) for r in parts for p in r.postings]
     assert len(split) == len(set(split)) and set(split) == whole
     assert all(list(r.postings) == sorted(r.postings) for r in parts)

@@ -114,6 +114,20 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.postings(index.term_doc_counts(_terms(spark, folder)))
 
 
+# Rows per term in the bucketed index; a term's postings are split among them.
+INDEX_BUCKETS = 16
+
+
+def bucketed_inverted_index(spark: SparkSession, folder: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """``term, bucket, postings``: the inverted index with each term's postings
+    split into ``buckets`` rows by a hash of doc_id, each sorted by doc_id.
+
+    The form for corpora where a term found in most documents would not fit
+    in one row: the hot term is spread over ``buckets`` tasks and rows.
+    """
+    return index.postings(index.term_doc_counts(_terms(spark, folder)), buckets=buckets)
+
+
 def inverted_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``term, line``: the rendered postings line of every term."""
     return index.render_postings(inverted_index(spark, folder))
