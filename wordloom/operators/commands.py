@@ -32,8 +32,8 @@ def command_events(log: DataFrame) -> DataFrame:
 
     The trimmed and upper-cased line are computed once, in projections of
     their own that Catalyst keeps separate because they are referenced
-    several times; the attribute expressions then read those columns, which
-    keeps the generated code small enough for whole-stage code generation.
+    several times; the attribute expressions then read those columns instead
+    of re-deriving them from the raw line.
     """
     trimmed = log.select("line_no", "log_name", "line", trim_leading("line").alias("_t"))
     upper = trimmed.select("line_no", "log_name", "line", "_t", F.upper("_t").alias("_u"))

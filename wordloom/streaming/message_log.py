@@ -72,7 +72,7 @@ def _release(rows: pd.DataFrame, next_seq: int, cut_seq: int | None, sentinel: s
     gaps = np.nonzero(seqs != next_seq + np.arange(len(seqs)))[0]
     end = next_seq + (int(gaps[0]) if len(gaps) else len(seqs))
     in_run = rest[rest["seq"] < end]
-    hits = in_run.loc[in_run["message"].str.contains(sentinel, regex=False), "seq"]
+    hits = in_run.loc[in_run["message"].str.contains(sentinel, regex=False, na=False), "seq"]
     if len(hits):
         cut_seq = int(hits.min())
         released = pd.concat([late, in_run[in_run["seq"] < cut_seq]])
