@@ -57,19 +57,27 @@ def document_frequency(tdc: DataFrame) -> DataFrame:
     return tdc.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
 
 
-def tf_idf(tdc: DataFrame) -> DataFrame:
-    """``term, doc_id, tf, documents, tf_idf`` with ``tf * ln(N / documents)``.
-
-    ``documents`` is the term's document frequency and ``N`` the number of
-    distinct document ids that have a term.  Document frequencies are a
-    second aggregation of the term-document counts keyed by term, so the
-    join back is a co-partitioned sort-merge join; ``N`` is a scalar
-    subquery, computed once and inlined as a value, not joined.
+def tf_idf(tdc: DataFrame, docs: DataFrame) -> DataFrame:
+    """``term, doc_id, tf, documents, count, tf_idf`` with ``tf * ln(N / documents)``.
+
+    ``documents`` is the term's document frequency, ``count`` its occurrences
+    in the corpus, and ``N`` the number of distinct document ids in ``docs``.
+    Both per-term numbers come from one aggregation of the term-document
+    counts, keyed by term, so Spark computes those counts once and the join
+    back is co-partitioned.  ``N`` is a scalar subquery over the parsed
+    documents (no tokenizing), computed once and inlined as a value.
     """
-    df = tdc.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    n = tdc.select("doc_id").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
-    return tdc.join(df, "term").select(
-        "term", "doc_id", "tf", "documents", (F.col("tf") * F.log(n / F.col("documents"))).alias("tf_idf")
+    per_term = tdc.groupBy("term").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("tf").cast("bigint").alias("count")
+    )
+    n = docs.select("doc_id").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    return tdc.join(per_term, "term").select(
+        "term",
+        "doc_id",
+        "tf",
+        "documents",
+        "count",
+        (F.col("tf") * F.log(n / F.col("documents"))).alias("tf_idf"),
     )
 
 

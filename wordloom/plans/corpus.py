@@ -145,8 +145,9 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    """``term, doc_id, tf, documents, tf_idf`` for every term-document pair."""
-    return index.tf_idf(index.term_doc_counts(_terms(spark, folder)))
+    """``term, doc_id, tf, documents, count, tf_idf`` for every term-document pair."""
+    docs = _docs(spark, folder)
+    return index.tf_idf(index.term_doc_counts(corpus.term_occurrences(docs)), docs)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

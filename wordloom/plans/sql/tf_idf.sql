@@ -17,10 +17,10 @@ tdc AS (
     SELECT term, doc_id, count(*)::BIGINT AS tf FROM terms GROUP BY term, doc_id
 ),
 df AS (
-    SELECT term, count(*)::BIGINT AS documents FROM tdc GROUP BY term
+    SELECT term, count(*)::BIGINT AS documents, sum(tf)::BIGINT AS count FROM tdc GROUP BY term
 ),
 n AS (
-    SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM tdc
+    SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM docs
 )
-SELECT t.term, t.doc_id, t.tf, d.documents, t.tf * ln(n.n / d.documents) AS tf_idf
+SELECT t.term, t.doc_id, t.tf, d.documents, d.count, t.tf * ln(n.n / d.documents) AS tf_idf
 FROM tdc t JOIN df d ON t.term = d.term, n
