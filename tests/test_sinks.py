@@ -133,3 +133,12 @@ def test_spread_only_widens_narrow_scans(spark, small):
     assert widened.rdd.getNumPartitions() == 6
     assert sorted(map(tuple, widened.collect())) == sorted(map(tuple, narrow.collect()))
     assert spread(widened, min_partitions=3) is widened
+
+
+def test_command_line_jobs_write_their_outputs(spark, small, scratch):
+    from wordloom.__main__ import JOBS, main
+
+    for job in sorted(JOBS):
+        assert main([job, small, f"{scratch}/{job}", "--parts", "2"]) == 0
+        assert glob.glob(f"{scratch}/{job}/**/part-*", recursive=True)
+    assert _lines(f"{scratch}/corpus_token_total") == [str(corpus_jobs.corpus_token_total(spark, small).first().total)]
