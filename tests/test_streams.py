@@ -129,17 +129,18 @@ def test_message_log_ingest_and_subscribers(spark, scratch):
 
 
 def test_release_waits_for_earlier_lines():
-    import pandas as pd
-
-    frame = pd.DataFrame(
-        {"msg_id": [1, 2, 3], "session_id": [1, 1, 1], "seq": [0, 2, 3], "producer": ["p"] * 3, "message": ["p:a", "p:b", "p:.bye"]}
-    )
-    released, waiting, next_seq, cut = message_log._release(frame, 0, None, ".bye")
-    assert released["seq"].tolist() == [0] and waiting["seq"].tolist() == [2, 3] and (next_seq, cut) == (1, None)
-    more = pd.concat([waiting, frame.iloc[0:0].assign()]).reset_index(drop=True)
-    gap = pd.DataFrame({"msg_id": [9], "session_id": [1], "seq": [1], "producer": ["p"], "message": ["p:z"]})
-    released, waiting, next_seq, cut = message_log._release(pd.concat([more, gap]), next_seq, cut, ".bye")
-    assert sorted(released["seq"].tolist()) == [1, 2] and waiting.empty and (next_seq, cut) == (3, 3)
+    import numpy as np
+
+    seq = np.array([0, 2, 3])
+    hit = np.array([False, False, True])
+    released, waiting, next_seq, cut = message_log._release(seq, hit, 0, None)
+    assert seq[released].tolist() == [0] and seq[waiting].tolist() == [2, 3] and (next_seq, cut) == (1, None)
+    seq2 = np.array([2, 3, 1, 0])
+    hit2 = np.array([False, True, False, False])
+    released, waiting, next_seq, cut = message_log._release(seq2, hit2, next_seq, cut)
+    assert sorted(seq2[released].tolist()) == [0, 1, 2] and len(waiting) == 0 and (next_seq, cut) == (3, 3)
+    released, waiting, next_seq, cut = message_log._release(np.array([1, 4]), np.array([False, False]), next_seq, cut)
+    assert released.tolist() == [0] and len(waiting) == 0 and (next_seq, cut) == (3, 3)
 
 
 def _write_session(root, producer, name, lines, trailing_newline=True):

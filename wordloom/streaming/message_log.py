@@ -56,28 +56,32 @@ LOG_ORDER = ("ingest_ts", "session_id", "seq")
 _COLUMNS = ["msg_id", "session_id", "seq", "producer", "message"]
 
 
-def _release(rows: pd.DataFrame, next_seq: int, cut_seq: int | None, sentinel: str):
-    """Split a session's known rows into released rows and pending rows.
+_NONE = np.empty(0, dtype=np.int64)
 
-    Returns ``(released, pending, next_seq, cut_seq)``.  Rows below
-    ``next_seq`` were already judged and are late copies: released unless
-    the cut precedes them.  Otherwise the contiguous run of seqs starting at
-    ``next_seq`` is released up to the first message holding the sentinel.
+
+def _release(seq: np.ndarray, hit: np.ndarray, next_seq: int, cut_seq: int | None):
+    """Decide which of a session's known rows to release and which to hold.
+
+    ``seq`` and ``hit`` (message holds the sentinel) describe the rows.
+    Returns ``(released, pending, next_seq, cut_seq)`` with ``released`` and
+    ``pending`` as row indexes.  Rows below ``next_seq`` were already judged
+    and are late copies: released unless the cut precedes them.  Otherwise
+    the contiguous run of seqs from ``next_seq`` is released up to the first
+    sentinel; rows after a gap wait for the missing line.
     """
     if cut_seq is not None:
-        return rows[rows["seq"] < cut_seq], rows.iloc[0:0], next_seq, cut_seq
-    late = rows[rows["seq"] < next_seq]
-    rest = rows[rows["seq"] >= next_seq]
-    seqs = np.unique(rest["seq"].to_numpy())
-    gaps = np.nonzero(seqs != next_seq + np.arange(len(seqs)))[0]
+        return np.flatnonzero(seq < cut_seq), _NONE, next_seq, cut_seq
+    late = seq < next_seq
+    rest = ~late
+    seqs = np.unique(seq[rest])
+    gaps = np.flatnonzero(seqs != next_seq + np.arange(len(seqs)))
     end = next_seq + (int(gaps[0]) if len(gaps) else len(seqs))
-    in_run = rest[rest["seq"] < end]
-    hits = in_run.loc[in_run["message"].str.contains(sentinel, regex=False, na=False), "seq"]
-    if len(hits):
-        cut_seq = int(hits.min())
-        released = pd.concat([late, in_run[in_run["seq"] < cut_seq]])
-        return released, rest.iloc[0:0], cut_seq, cut_seq
-    return pd.concat([late, in_run]), rest[rest["seq"] >= end], end, None
+    in_run = rest & (seq < end)
+    hit_seqs = seq[in_run & hit]
+    if len(hit_seqs):
+        cut_seq = int(hit_seqs.min())
+        return np.flatnonzero(late | (in_run & (seq < cut_seq))), _NONE, cut_seq, cut_seq
+    return np.flatnonzero(late | in_run), np.flatnonzero(rest & (seq >= end)), end, None
 
 
 def _cut_function(sentinel: str, timeout_ms: int | None):
@@ -85,32 +89,44 @@ def _cut_function(sentinel: str, timeout_ms: int | None):
         if state.hasTimedOut:
             state.remove()
             return
+        frames = [b[_COLUMNS] for b in batches]
         if state.exists:
             next_seq, cut_seq, p_id, p_seq, p_prod, p_msg = state.get
             next_seq = int(next_seq)
             cut_seq = None if cut_seq is None else int(cut_seq)
+            if p_seq:
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            "msg_id": np.asarray(p_id, dtype=np.int64),
+                            "session_id": np.full(len(p_seq), key[0], dtype=np.int64),
+                            "seq": np.asarray(p_seq, dtype=np.int64),
+                            "producer": p_prod,
+                            "message": p_msg,
+                        }
+                    )
+                )
         else:
-            next_seq, cut_seq, p_id, p_seq, p_prod, p_msg = 0, None, [], [], [], []
-        pending = pd.DataFrame(
-            {"msg_id": p_id or [], "session_id": key[0], "seq": p_seq or [], "producer": p_prod or [], "message": p_msg or []}
-        )
-        frames = [b[_COLUMNS] for b in batches] + [pending[_COLUMNS]]
-        rows = pd.concat(frames, ignore_index=True).astype({"msg_id": "int64", "session_id": "int64", "seq": "int64"})
-        released, waiting, next_seq, cut_seq = _release(rows, next_seq, cut_seq, sentinel)
+            next_seq, cut_seq = 0, None
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seq = rows["seq"].to_numpy(dtype=np.int64)
+        hit = np.fromiter((m is not None and sentinel in m for m in rows["message"]), dtype=bool, count=len(rows))
+        released, waiting, next_seq, cut_seq = _release(seq, hit, next_seq, cut_seq)
+        held = rows.take(waiting) if len(waiting) else None
         state.update(
             (
                 next_seq,
                 cut_seq,
-                waiting["msg_id"].tolist(),
-                waiting["seq"].tolist(),
-                waiting["producer"].tolist(),
-                waiting["message"].tolist(),
+                held["msg_id"].tolist() if held is not None else [],
+                held["seq"].tolist() if held is not None else [],
+                held["producer"].tolist() if held is not None else [],
+                held["message"].tolist() if held is not None else [],
             )
         )
         if timeout_ms:
             state.setTimeoutDuration(timeout_ms)
         if len(released):
-            yield released.sort_values("seq", kind="stable")
+            yield rows.take(released)
 
     return cut
 
