@@ -11,6 +11,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+
 from wordloom.functions.text import profile_tokens
 from wordloom.operators.corpus import parse_corpus
 
