@@ -49,7 +49,7 @@ def read_session_files(spark: SparkSession, root: str) -> DataFrame:
     return _lines_of_files(files)
 
 
-def stream_session_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_session_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Session lines of files as they appear under ``root`` (stream)."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:

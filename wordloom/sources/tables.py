@@ -64,10 +64,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Files per micro-batch when a table is streamed: a large backlog is worked
+# off in bounded batches (also under ``availableNow``) instead of one batch.
+STREAM_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Read input table ``name`` from ``folder`` as a stream, declared schema."""
+    """Read input table ``name`` from ``folder`` as a stream, declared schema.
+
+    New files are picked up in modification order, at most
+    ``max_files_per_trigger`` per micro-batch (``None`` for no bound).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -192,7 +192,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
-def stream_log(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_log(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """The log as a stream: committed files only, in commit order."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
@@ -208,7 +208,7 @@ def start_subscriber(
     text_path: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Deliver the whole log history, then each new message, to one subscriber.
 
