@@ -6,10 +6,13 @@ from wordloom.functions.text import (
     CORPUS_PREFIX_PATTERN,
     DELIMITERS,
     PROFILES,
+    TERM_PATTERN,
     TOKEN_PATTERN,
     profile_tokens,
+    raw_terms,
     raw_words,
     stripped_text,
+    terms,
     terms_text,
     token_count,
     tokens,
@@ -19,14 +22,17 @@ __all__ = [
     "CORPUS_PREFIX_PATTERN",
     "DELIMITERS",
     "PROFILES",
+    "TERM_PATTERN",
     "TOKEN_PATTERN",
     "attribute_after_last",
     "format_two_decimals",
     "int_attribute_after_last",
     "parse_int64",
     "profile_tokens",
+    "raw_terms",
     "raw_words",
     "stripped_text",
+    "terms",
     "terms_text",
     "token_count",
     "tokens",

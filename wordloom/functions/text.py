@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 DELIMITERS = " \t\n\r\f"
 DELIMITER_CLASS = r"[ \t\n\r\f]"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+# Normalised terms: the same runs, with ``,`` ``-`` and ``.`` as extra separators.
+TERM_PATTERN = r"[^ \t\n\r\f,.\-]+"
 
 # The start of a corpus line: optional leading delimiters, the document id
 # (first token) and at most one delimiter that separates it from the text.
@@ -51,6 +53,26 @@ def terms_text(c: Column | str) -> Column:
     return F.lower(F.translate(_col(c), ",-.", "   "))
 
 
+def raw_terms(c: Column | str) -> Column:
+    """The normalised terms of ``c`` before lowercasing.
+
+    Splitting at the delimiters and at ``,`` ``-`` ``.`` yields the same
+    runs as replacing those marks by spaces first, without rewriting the
+    text.
+    """
+    return F.regexp_extract_all(_col(c), F.lit(TERM_PATTERN), 0)
+
+
+def terms(c: Column | str) -> Column:
+    """Normalised terms: ``raw_terms`` lowercased one by one.
+
+    Lowercasing each term equals lowercasing the rewritten text: the only
+    context-sensitive mapping without a locale (final sigma) looks across
+    case-ignorable characters, and none of the separators is one.
+    """
+    return F.transform(raw_terms(c), lambda t: F.lower(t))
+
+
 def raw_words(c: Column | str) -> Column:
     """Split at every U+0020 the way ``String.split(" ")`` does.
 
@@ -74,7 +96,7 @@ def profile_tokens(c: Column | str, profile: str) -> Column:
     if profile == "stripped":
         return tokens(stripped_text(c))
     if profile == "terms":
-        return tokens(terms_text(c))
+        return terms(c)
     if profile == "raw":
         return raw_words(c)
     raise ValueError(f"unknown tokenizer profile {profile!r}; expected one of {PROFILES}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import profile_tokens
+from wordloom.functions.text import raw_terms
 from wordloom.operators.ranking import by_count_desc, top_k
 
 # Relative standard deviation of the HyperLogLog++ sketches; results must
@@ -25,7 +25,7 @@ def vocabulary_size(docs: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     documents without terms still count toward ``documents``; null terms
     are ignored by the term sketch.  An empty corpus gives 0 and 0.
     """
-    exploded = docs.select("doc_id", F.explode_outer(profile_tokens("text", "terms")).alias("term"))
+    exploded = docs.select("doc_id", F.lower(F.explode_outer(raw_terms("text"))).alias("term"))
     return exploded.agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("terms"),
         F.approx_count_distinct("doc_id", rsd).cast("double").alias("documents"),

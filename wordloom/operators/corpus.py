@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import (
     CORPUS_PREFIX_PATTERN,
     DELIMITER_CLASS,
+    TERM_PATTERN,
     TOKEN_PATTERN,
     profile_tokens,
+    raw_terms,
     stripped_text,
-    terms_text,
 )
 
 
@@ -49,8 +50,15 @@ def tokenize(docs: DataFrame, profile: str = "terms", column: str = "text", keep
 
 
 def term_occurrences(docs: DataFrame) -> DataFrame:
-    """Normalised term occurrences: ``line_no, doc_id, position, term``."""
-    return tokenize(docs, "terms", keep=("line_no", "doc_id")).withColumnRenamed("token", "term")
+    """Normalised term occurrences: ``line_no, doc_id, position, term``.
+
+    Terms are cut from the text as it is and lowercased after the explode,
+    as an ordinary projection inside the generated code.
+    """
+    exploded = docs.select("line_no", "doc_id", F.posexplode(raw_terms("text")).alias("position", "raw"))
+    return exploded.select(
+        "line_no", "doc_id", F.col("position").cast("bigint").alias("position"), F.lower("raw").alias("term")
+    )
 
 
 def token_total(docs: DataFrame, profile: str = "whitespace") -> DataFrame:
@@ -64,7 +72,9 @@ def token_total(docs: DataFrame, profile: str = "whitespace") -> DataFrame:
     elif profile == "stripped":
         text = stripped_text("text")
     elif profile == "terms":
-        text = terms_text("text")
+        return docs.agg(
+            F.coalesce(F.sum(F.regexp_count("text", F.lit(TERM_PATTERN)).cast("bigint")), F.lit(0)).cast("bigint").alias("total")
+        )
     else:
         raise ValueError(f"token totals are defined for whitespace, stripped and terms, not {profile!r}")
     per_row = F.regexp_count(text, F.lit(TOKEN_PATTERN)).cast("bigint")
@@ -84,11 +94,11 @@ def document_token_counts(docs: DataFrame) -> DataFrame:
     lines = docs.select(
         "doc_id",
         F.regexp_count("text", F.lit(TOKEN_PATTERN)).cast("bigint").alias("line_tokens"),
-        profile_tokens("text", "terms").alias("terms"),
+        raw_terms("text").alias("terms"),
     )
     exploded = lines.select(
-        "doc_id", "line_tokens", F.posexplode_outer("terms").alias("position", "term")
-    )
+        "doc_id", "line_tokens", F.posexplode_outer("terms").alias("position", "raw")
+    ).select("doc_id", "line_tokens", "position", F.lower("raw").alias("term"))
     first = F.coalesce(F.col("position"), F.lit(0)) == 0
     per_term = exploded.groupBy("doc_id", "term").agg(
         F.count("term").alias("n"),
