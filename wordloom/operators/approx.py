@@ -25,7 +25,9 @@ def vocabulary_size(docs: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     documents without terms still count toward ``documents``; null terms
     are ignored by the term sketch.  An empty corpus gives 0 and 0.
     """
-    exploded = docs.select("doc_id", F.lower(F.explode_outer(raw_terms("text"))).alias("term"))
+    exploded = docs.select("doc_id", F.explode_outer(raw_terms("text")).alias("raw")).select(
+        "doc_id", F.lower("raw").alias("term")
+    )
     return exploded.agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("terms"),
         F.approx_count_distinct("doc_id", rsd).cast("double").alias("documents"),
