@@ -38,8 +38,9 @@ def test_smoothed_fold_matches_sequential_fold_across_chunks(spark):
         expected.setdefault(log, []).append(d)
     lines.append((600, "empty", "<Events>"))
     events = commands.command_events(spark.createDataFrame(lines, "line_no bigint, log_name string, line string"))
-    for chunk_lines in (1, 4, 16, 65_536):
-        got = {r.log_name: (r.durations, r.smoothed) for r in commands.smoothed_duration(events, chunk_lines).collect()}
+    logs = events.select("log_name")
+    for chunk_lines, listed in ((1, None), (4, logs), (16, None), (65_536, logs)):
+        got = {r.log_name: (r.durations, r.smoothed) for r in commands.smoothed_duration(events, chunk_lines, logs=listed).collect()}
         assert got["empty"] == (0, None)
         for log, values in expected.items():
             n, value = got[log]

@@ -53,6 +53,20 @@ def command_events(log: DataFrame) -> DataFrame:
     )
 
 
+def parsed_once(events: DataFrame) -> DataFrame:
+    """``events`` behind a generator, so later filters stay above the parse.
+
+    Catalyst pushes a filter below the projections that compute it by
+    inlining their expressions; for a filter on timestamps that means the
+    whole line is parsed in the filter and again in the projection.  A
+    filter on the output of a generator cannot be pushed below it, so the
+    parse runs once per line.  Cheap tests on the raw line (such as the
+    case-sensitive command prefix) are better left without this barrier,
+    where their pushdown skips parsing lines that do not match.
+    """
+    return events.select(F.inline(F.array(F.struct(*events.columns))))
+
+
 EVENT_COLUMNS = ("line_no", "log_name", "is_command", "is_command_exact", "ts", "ts2", "type", "command_id")
 
 
@@ -69,7 +83,7 @@ def durations(events: DataFrame) -> DataFrame:
     Negative durations are kept.
     """
     dur = F.try_subtract("ts2", "ts")
-    return events.where(
+    return parsed_once(events).where(
         F.col("is_command") & F.col("mentions_ts2") & F.col("ts").isNotNull() & F.col("ts2").isNotNull()
     ).select("line_no", "log_name", "type", dur.alias("duration")).where(F.col("duration").isNotNull())
 
@@ -159,8 +173,11 @@ def quarantine(events: DataFrame) -> DataFrame:
         .when(~F.col("has_ts"), F.lit("no_timestamp"))
         .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
     )
-    return events.where(F.col("is_command")).select("line_no", "log_name", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    return (
+        parsed_once(events)
+        .where(F.col("is_command"))
+        .select("line_no", "log_name", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -194,7 +211,10 @@ def _combine_summaries(summaries: Column) -> Column:
 
 
 def smoothed_duration(
-    events: DataFrame, chunk_lines: int = FOLD_CHUNK_LINES, seed: float | None = None
+    events: DataFrame,
+    chunk_lines: int = FOLD_CHUNK_LINES,
+    seed: float | None = None,
+    logs: DataFrame | None = None,
 ) -> DataFrame:
     """``log_name, durations, smoothed``: durations folded in line order with
     ``acc = (acc + d) / 2``, seeded with the first duration.
@@ -212,6 +232,12 @@ def smoothed_duration(
     duration, so every duration is averaged in (``seed=-1.0`` gives the value
     of a fold whose accumulator starts at -1); a log without durations then
     gives the seed.
+
+    ``logs`` (one ``log_name`` column) lists the logs to report.  When it is
+    given, only duration lines enter the array aggregations and the logs
+    without durations are added by a join; a distinct scan of the log-name
+    column alone is far cheaper than carrying every line through them.
+    Without it, every line is grouped so that each log appears.
     """
     is_dur = (
         F.col("is_command") & F.col("mentions_ts2") & F.col("ts").isNotNull() & F.col("ts2").isNotNull()
@@ -219,7 +245,8 @@ def smoothed_duration(
     dur = F.try_subtract("ts2", "ts")
     item = F.when(is_dur & dur.isNotNull(), F.struct(F.col("line_no").alias("n"), dur.cast("double").alias("d")))
     width = int(chunk_lines)
-    chunks = events.groupBy("log_name", F.expr(f"line_no div {width}").alias("chunk")).agg(
+    source = events if logs is None else parsed_once(events).where(is_dur & dur.isNotNull())
+    chunks = source.groupBy("log_name", F.expr(f"line_no div {width}").alias("chunk")).agg(
         F.sort_array(F.collect_list(item)).alias("items")
     )
     level1 = chunks.select("log_name", "chunk", _fold_chunk(F.col("items")).alias("s"))
@@ -230,11 +257,15 @@ def smoothed_duration(
     )
     per_log = level2.groupBy("log_name").agg(F.sort_array(F.collect_list(F.struct("block", "s"))).alias("parts"))
     total = _combine_summaries(F.transform("parts", lambda p: p["s"]))
+    folded = per_log.select("log_name", total["m"].alias("durations"), total["h"].alias("_h"), total["f"].alias("_f"))
+    if logs is not None:
+        folded = logs.select("log_name").distinct().join(folded, "log_name", "left")
+    count = F.coalesce(F.col("durations"), F.lit(0)).cast("bigint")
     if seed is None:
-        smoothed = total["f"]
+        smoothed = F.col("_f")
     else:
-        smoothed = F.lit(float(seed)) * F.pow(F.lit(2.0), -total["m"].cast("double")) + total["h"]
-    return per_log.select("log_name", total["m"].alias("durations"), smoothed.alias("smoothed"))
+        smoothed = F.lit(float(seed)) * F.pow(F.lit(2.0), -count.cast("double")) + F.coalesce(F.col("_h"), F.lit(0.0))
+    return folded.select("log_name", count.alias("durations"), smoothed.alias("smoothed"))
 
 
 def consecutive_pairs(
@@ -289,7 +320,7 @@ def idle_gaps(events: DataFrame, min_gap_ms: int = IDLE_GAP_MS, chunk_lines: int
     "Consecutive" is line order among command lines that have a ``ts``; the
     pairs come from ``consecutive_pairs``.
     """
-    stamped = events.where(F.col("is_command") & F.col("ts").isNotNull())
+    stamped = parsed_once(events).where(F.col("is_command") & F.col("ts").isNotNull())
     pairs = consecutive_pairs(stamped, "log_name", "line_no", F.col("ts"), chunk_lines)
     return pairs.select(
         "log_name",

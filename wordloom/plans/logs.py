@@ -31,8 +31,13 @@ def average_time_per_command(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoothed_command_duration(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log: durations folded in line order with ``acc = (acc + d) / 2``."""
-    return commands.smoothed_duration(_events(spark, folder))
+    """Per log: durations folded in line order with ``acc = (acc + d) / 2``.
+
+    Every log is listed from the log-name column alone; only duration lines
+    are folded.
+    """
+    logs = read_table(spark, folder, "editor_log").select("log_name")
+    return commands.smoothed_duration(_events(spark, folder), logs=logs)
 
 
 def command_counts_per_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:
