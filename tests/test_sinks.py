@@ -142,3 +142,23 @@ def test_command_line_jobs_write_their_outputs(spark, small, scratch):
         assert main([job, small, f"{scratch}/{job}", "--parts", "2"]) == 0
         assert glob.glob(f"{scratch}/{job}/**/part-*", recursive=True)
     assert _lines(f"{scratch}/corpus_token_total") == [str(corpus_jobs.corpus_token_total(spark, small).first().total)]
+
+
+def test_fail_mode_stops_on_real_invalid_lines(spark, data_root):
+    import pytest
+
+    folder = f"{data_root}/sf0.1"
+    assert movie_jobs.movie_rejects(spark, folder).count() > 0
+    with pytest.raises(Exception, match="invalid line"):
+        movie_jobs.movie_titles(spark, folder, on_error="fail").count()
+
+
+def test_smoothed_and_top_word_reports(spark, small, scratch):
+    smoothed = log_jobs.smoothed_command_duration(spark, small)
+    log_jobs.write_smoothed_report(smoothed, f"{scratch}/smoothed")
+    lines = _lines(f"{scratch}/smoothed")
+    assert len(lines) == smoothed.count() and all(len(line.split("\t")) == 2 for line in lines)
+    corpus_jobs.write_top_words(corpus_jobs.top_raw_words(spark, small), f"{scratch}/top")
+    top = [line.split("\t") for line in _lines(f"{scratch}/top")]
+    assert len(top) == 10
+    assert [int(c) for _, c in top] == sorted((int(c) for _, c in top), reverse=True)
