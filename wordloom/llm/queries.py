@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hosts, licenses, mixing, quality, secrets, simhash
+from wordloom.llm import hosts, licenses, mixing, quality, repeats, secrets, simhash, suffixes
 from wordloom.sources.tables import table_path
 
 
@@ -69,3 +69,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by SimHash fingerprints of three-word shingles, two bits apart at most."""
     return simhash.link_near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages that an earlier place has too, and a digest of the rest."""
+    kept = repeats.remove_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document are in strings that an earlier document has too, and a digest of the rest."""
+    kept = suffixes.remove_repeated_strings(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

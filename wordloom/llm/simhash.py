@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.batches import as_batch, whole_runs
 from wordloom.llm.components import connect
 from wordloom.session import checkpoint_root, ship_package
 
@@ -135,21 +136,10 @@ def _linker(distance: int):
         return left, right
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, codes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        done = False
-        while not done:
-            batch = next(batches, None)
-            if done := batch is None:
-                whole = len(keys)
-            else:
-                keys = np.concatenate([keys, batch.column("key").to_numpy()])
-                codes = np.concatenate([codes, batch.column("code").to_numpy().view(np.uint64)])
-                whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last key may go on
-            left, right = stars(keys[:whole], codes[:whole]) if whole else ([], [])
+        for rows in whole_runs(batches, "key"):
+            left, right = stars(rows["key"], rows["code"].view(np.uint64))
             if left:
-                ends = [np.concatenate(side).view(np.int64) for side in (left, right)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["a", "b"])
-            keys, codes = keys[whole:], codes[whole:]
+                yield as_batch(a=np.concatenate(left).view(np.int64), b=np.concatenate(right).view(np.int64))
 
     return link
 
