@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hosts, licenses, mixing, quality, repeats, secrets, simhash, suffixes
+from wordloom.llm import contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
 from wordloom.sources.tables import table_path
 
 
@@ -81,3 +81,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document are in strings that an earlier document has too, and a digest of the rest."""
     kept = suffixes.remove_repeated_strings(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, one row for each of their items."""
+    found = contamination.find_leaks(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document under word counts and under a language model, a fifth of the documents held out."""
+    return scoring.score_documents(read(spark, folder, "documents"))
