@@ -35,9 +35,6 @@ FREQUENT = 1 << 17
 #: Each training document trains the attention model with its first window and every so many-th after it.
 TRAINED_WINDOWS = 64
 
-#: The weight of the word's own count in the model's probability.
-COUNT_WEIGHT = 0.95
-
 RANKS = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -224,18 +221,20 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
     taught = docs.where(~is_held_out(F.col("doc_id"))).select("text")
     counts = taught.mapInArrow(_count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).first()
     tokens, smoothed = totals["tokens"], totals["tokens"] + 0.5 * (totals["words"] + 1)
+    # As likely as a new word among the training tokens was one that came only once (Good-Turing).
+    new = (totals["once"] + 1) / (tokens + 2)
     model = context.broadcast(train_model(taught, counts, path))
     frequent = {r["word"].encode(): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toLocalIterator()}
     base_of = lambda n: np.log10((np.maximum(n, 0) + 0.5) / smoothed)
-    score_of = lambda n, spelled: np.log10(np.maximum(COUNT_WEIGHT * np.maximum(n, 0) / max(1, tokens) + (1 - COUNT_WEIGHT) * spelled, 1e-300))
+    score_of = lambda n, spelled: np.log10(np.maximum((1 - new) * np.maximum(n, 0) / max(1, tokens) + new * spelled, 1e-300))
     scored = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
         _scorer(model, context.broadcast(frequent), path, base_of, score_of),
         "row_key bigint, doc_id bigint, word string, texts bigint, n_tokens bigint, n_known bigint, base double, score double, spelled double",
     )
     rare, n = F.col("texts") == 0, F.coalesce("n", F.lit(0))
-    mixed = F.greatest(COUNT_WEIGHT * n / max(1, tokens) + (1 - COUNT_WEIGHT) * F.col("spelled"), F.lit(1e-300))
+    mixed = F.greatest((1 - new) * n / max(1, tokens) + new * F.col("spelled"), F.lit(1e-300))
     by_text = (
         scored.join(counts, "word", "left")
         .groupBy("row_key", "doc_id")
