@@ -34,8 +34,20 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 #: The longest anchor that a full window holds at each of PERIOD successive offsets.
 ANCHOR = WINDOW - PERIOD + 1
 
-#: Stands for a null doc_id, which comes after all others.
+#: Stands for a null doc_id, which comes after all others, until the result is put together.
 LAST_ID = 2**63 - 1
+UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
+GIVEN_ID = f"nullif(doc_id, {LAST_ID}) as doc_id"
+
+
+def named_texts(docs: DataFrame) -> DataFrame:
+    """Rows of doc_id, version and text; ``version`` tells texts with the same doc_id apart.
+
+    The two name a row in everything that is shuffled about its words.  Ids
+    that are near each other compress there, unlike hashes of whole rows.
+    """
+    version = F.xxhash64("text").bitwiseAND(F.lit(0x7FFF)).cast("smallint")
+    return docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), version.alias("version"), "text")
 
 
 class Words:
@@ -72,9 +84,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = again | np.append(again[1:], False)
         known, later = np.empty(len(at), bool), np.empty(len(at), bool)
         known[order], later[order] = twice, again
-        row_key = piece.column("row_key").to_numpy()[words.row[at]]
-        key = np.where(later, mixed(key ^ row_key.view(np.uint64) + at.astype(np.uint64)), key)
-        yield as_batch(key=key.view(np.int64), row_key=row_key, at=words.number[at].astype(np.int32), known=known)
+        doc_id, version = row_names(piece, words.row[at])
+        key = np.where(later, mixed(key ^ doc_id.view(np.uint64) + at.astype(np.uint64)), key)
+        yield as_batch(key=key.view(np.int64), at=words.number[at].astype(np.int32), doc_id=doc_id, version=version, known=known)
 
 
 def repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +94,7 @@ def repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for rows in whole_runs(batches, "key"):
         same = rows["key"][1:] == rows["key"][:-1]
         found = rows["known"] | np.append(False, same) | np.append(same, False)
-        yield as_batch(row_key=rows["row_key"][found], at=rows["at"][found])
+        yield as_batch(**{name: rows[name][found] for name in ("doc_id", "version", "at")})
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,27 +116,35 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (words.left >= WINDOW))
         if not len(start):
             continue
+        # 96 bits, as many as 10^14 windows need to have none in common by chance.
         one, two = (window_hashes(words.hashes, start, WINDOW, which) for which in (0, 1))
+        two &= UPPER_HALF
         row, number = words.row[start], words.number[start]
-        doc_id = piece.column("doc_id").to_numpy()[row]
+        doc_id, version = row_names(piece, row)
         order = np.lexsort((number, doc_id, two, one))
         lost = np.empty(len(start), bool)
         lost[order] = _later(*(x[order] for x in (one, two, doc_id, number)))
-        row_key = piece.column("row_key").to_numpy()
         sent = ~lost
-        yield _window_rows(one[sent], two[sent], doc_id[sent], row_key[row[sent]], number[sent], np.ones(sent.sum()), False)
+        yield _window_rows(one[sent], two[sent], doc_id[sent], version[sent], number[sent], np.ones(sent.sum()), False)
         gone = start[lost]
         if len(gone):
             begin = np.flatnonzero(np.append(True, (np.diff(gone) != 1) | (np.diff(words.row[gone]) != 0)))
             n, row, number = np.diff(np.append(begin, len(gone))), words.row[gone[begin]], words.number[gone[begin]]
             spread = mixed(gone[begin].astype(np.uint64))
-            yield _window_rows(spread, spread, doc_id[:1].repeat(len(n)), row_key[row], number, n, True)
+            yield _window_rows(spread, spread, *row_names(piece, row), number, n, True)
+
+
+def row_names(piece: pa.RecordBatch, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What names each of ``rows``: its doc_id and version."""
+    return piece.column("doc_id").to_numpy()[rows], piece.column("version").to_numpy()[rows]
 
 
-def _window_rows(one, two, doc_id, row_key, start, n, lost: bool) -> pa.RecordBatch:
+def _window_rows(one, two, doc_id, version, start, n, lost: bool) -> pa.RecordBatch:
+    """Rows of what tells windows apart first and what successive rows have in common last, which compresses best."""
+    rest = (two & UPPER_HALF) | start.astype(np.uint64)
     return as_batch(
-        one=one.view(np.int64), two=two.view(np.int64), doc_id=doc_id, row_key=row_key,
-        start=start.astype(np.int32), n=n.astype(np.int32), lost=np.full(len(n), lost),
+        one=one.view(np.int64), rest=rest.view(np.int64), doc_id=doc_id, version=version,
+        n=n.astype(np.int32), lost=np.full(len(n), lost),
     )
 
 
@@ -136,14 +156,16 @@ def _later(one: np.ndarray, two: np.ndarray, doc_id: np.ndarray, start: np.ndarr
 
 
 def _losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of window starts that have an equal window earlier, from rows sorted by hash and place."""
+    """Runs of window starts that have an equal window earlier, from rows sorted by hash."""
     for rows in whole_runs(batches, "one"):
-        lost = rows["lost"]
-        out = lost.copy()
-        playing = np.flatnonzero(~lost)
+        out, playing = rows["lost"].copy(), np.flatnonzero(~rows["lost"])
+        rest = rows["rest"].view(np.uint64)
+        two, start = rest & UPPER_HALF, (rest & ~UPPER_HALF).astype(np.int32)
         if len(playing):
-            out[playing] = _later(*(rows[c][playing] for c in ("one", "two", "doc_id", "start")))
-        yield as_batch(row_key=rows["row_key"][out], start=rows["start"][out], n=rows["n"][out])
+            columns = [x[playing] for x in (rows["one"], two, rows["doc_id"], start)]
+            order = np.lexsort(columns[::-1])
+            out[playing[order]] = _later(*(x[order] for x in columns))
+        yield as_batch(doc_id=rows["doc_id"][out], version=rows["version"][out], start=start[out], n=rows["n"][out])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,23 +199,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     that is repeated as a whole isn't a repeat of itself, and both stay.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    anchors = texts.select("row_key", "text").mapInArrow(_anchors, "key bigint, row_key bigint, at int, known boolean")
+    texts = named_texts(docs)
+    anchors = texts.mapInArrow(_anchors, "key bigint, at int, doc_id bigint, version smallint, known boolean")
     hits = (
         anchors.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(repeated_places, "row_key bigint, at int")
-        .groupBy("row_key").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
+        .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
-    windows = (
-        texts.join(hits, "row_key")
-        .select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "row_key", "text", "anchors")
-        .mapInArrow(_windows, "one bigint, two bigint, doc_id bigint, row_key bigint, start int, n int, lost boolean")
+    windows = texts.join(hits, ["doc_id", "version"]).mapInArrow(
+        _windows, "one bigint, rest bigint, doc_id bigint, version smallint, n int, lost boolean"
     )
     runs = (
-        windows.repartition("one").sortWithinPartitions("one", "two", "doc_id", "start")
-        .mapInArrow(_losers, "row_key bigint, start int, n int")
-        .groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+        windows.repartition("one").sortWithinPartitions("one")
+        .mapInArrow(_losers, "doc_id bigint, version smallint, start int, n int")
+        .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     )
-    return texts.join(runs, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(
+    return texts.join(runs, ["doc_id", "version"], "left").select(F.expr(GIVEN_ID), "text", "runs").mapInArrow(
         _without, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.batches import as_batch, pieces, whole_runs
 from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
-from wordloom.llm.repeats import LAST_ID, repeated_places
+from wordloom.llm.repeats import GIVEN_ID, named_texts, repeated_places, row_names
 from wordloom.session import ship_package
 
 #: Bytes of a string that counts as a repeat.
@@ -93,10 +93,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.append(False, ordered[1:] == ordered[:-1])
         known, later = np.empty(len(order), bool), np.empty(len(order), bool)
         known[order], later[order] = again | np.append(again[1:], False), again
-        row_key = piece.column("row_key").to_numpy()[found.row]
-        key = np.where(later, mixed(found.key ^ row_key.view(np.uint64) + found.start.astype(np.uint64)), found.key)
+        doc_id, version = row_names(piece, found.row)
+        key = np.where(later, mixed(found.key ^ doc_id.view(np.uint64) + found.start.astype(np.uint64)), found.key)
         at = (found.anchor - found.begins[found.row]).astype(np.int32)
-        yield as_batch(key=key.view(np.int64), row_key=row_key, at=at, known=known)
+        yield as_batch(key=key.view(np.int64), at=at, doc_id=doc_id, version=version, known=known)
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +115,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         start, n, row = found.start[chosen], found.n[chosen], found.row[chosen]
         end, before = start + n + LENGTH - 1, found.anchor[chosen] - start
-        doc_id = piece.column("doc_id").to_numpy()[row]
+        doc_id, version = row_names(piece, row)
         values = BYTE_VALUES[found.text]
         one, two = (span_hashes(values, start, end, which) for which in (0, 1))
         order = np.lexsort((doc_id, before, two, one))
@@ -128,11 +128,11 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = np.where(lost, mixed(one + start.astype(np.uint64)), found.key[chosen])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(piece.column("row_key").to_numpy()[row]),
+                pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(version),
                 pa.array((start - found.begins[row]).astype(np.int32)), pa.array(n.astype(np.int32)),
                 pa.array(before.astype(np.int32)), pa.array(body, pa.binary()),
             ],
-            ["key", "doc_id", "row_key", "start", "n", "before", "body"],
+            ["key", "doc_id", "version", "start", "n", "before", "body"],
         )
 
 
@@ -173,13 +173,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in whole_runs(batches, "key", MOST_ROWS):
         gone = np.array([b is None for b in rows["body"]])
         if gone.any():
-            yield _strings(rows["row_key"][gone], rows["start"][gone], rows["n"][gone])
+            yield _strings(rows["doc_id"][gone], rows["version"][gone], rows["start"][gone], rows["n"][gone])
         keys = rows["key"]
         same = keys[1:] == keys[:-1]
         playing = np.flatnonzero(~gone & (rows["in_parts"] | np.append(False, same) | np.append(same, False)))
         if not len(playing):
             continue
-        keys, doc_id, start, n, before = (rows[c][playing] for c in ("key", "doc_id", "start", "n", "before"))
+        keys, doc_id, version, start, n, before = (
+            rows[c][playing] for c in ("key", "doc_id", "version", "start", "n", "before")
+        )
         symbols = _lined_up(rows["body"][playing], before)
         group = np.cumsum(np.append(0, np.diff(keys) != 0))
         first = PLACES - 1 - before
@@ -197,19 +199,19 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(row):
             begin = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(column) != 1)))
             of, length = row[begin], np.diff(np.append(begin, len(row)))
-            yield _strings(rows["row_key"][playing][of], start[of] + column[begin] - first[of], length)
+            yield _strings(doc_id[of], version[of], start[of] + column[begin] - first[of], length)
         row, column = np.nonzero(strings & ~lost & rows["in_parts"][playing][:, None])
         if len(row):
             values = BYTE_VALUES[symbols & 255].ravel()
             hashes = [window_hashes(values, row * COLUMNS + column, LENGTH, which).view(np.int64) for which in (0, 1)]
-            yield _strings(rows["row_key"][playing][row], start[row] + column - first[row], np.ones(len(row)), doc_id[row], *hashes)
+            yield _strings(doc_id[row], version[row], start[row] + column - first[row], np.ones(len(row)), *hashes)
 
 
-def _strings(row_key, start, n, doc_id=None, one=None, two=None) -> pa.RecordBatch:
+def _strings(doc_id, version, start, n, one=None, two=None) -> pa.RecordBatch:
     none = pa.nulls(len(n), pa.int64())
-    columns = [pa.array(row_key), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
-    columns += [none if x is None else pa.array(x) for x in (doc_id, one, two)]
-    return pa.RecordBatch.from_arrays(columns, ["row_key", "start", "n", "doc_id", "one", "two"])
+    columns = [pa.array(doc_id), pa.array(version), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
+    columns += [none if x is None else pa.array(x) for x in (one, two)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "start", "n", "one", "two"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,28 +244,27 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     are one document and don't remove each other's bytes.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    texts = named_texts(docs)
     hits = (
-        texts.select("row_key", "text").mapInArrow(_anchors, "key bigint, row_key bigint, at int, known boolean")
+        texts.mapInArrow(_anchors, "key bigint, at int, doc_id bigint, version smallint, known boolean")
         .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(repeated_places, "row_key bigint, at int")
-        .groupBy("row_key").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
+        .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
     compared = (
-        texts.join(hits, "row_key")
-        .select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "row_key", "text", "anchors")
-        .mapInArrow(_fragments, "key bigint, doc_id bigint, row_key bigint, start int, n int, before int, body binary")
+        texts.join(hits, ["doc_id", "version"])
+        .mapInArrow(_fragments, "key bigint, doc_id bigint, version smallint, start int, n int, before int, body binary")
         .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_compared, "row_key bigint, start int, n int, doc_id bigint, one bigint, two bigint")
+        .mapInArrow(_compared, "doc_id bigint, version smallint, start int, n int, one bigint, two bigint")
     )
     open_strings = compared.where("one is not null")
     least = open_strings.groupBy("one", "two").agg(F.min("doc_id").alias("least"))
     late = open_strings.join(least, ["one", "two"]).where("doc_id > least")
+    places = ("doc_id", "version", "start", "n")
     runs = (
-        compared.where("one is null").select("row_key", "start", "n")
-        .union(late.select("row_key", "start", "n"))
-        .groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("runs"))
+        compared.where("one is null").select(*places).union(late.select(*places))
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("runs"))
     )
-    return texts.join(runs, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(
+    return texts.join(runs, ["doc_id", "version"], "left").select(F.expr(GIVEN_ID), "text", "runs").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
