@@ -140,7 +140,7 @@ def _finder(table, rows, kind: str):
                 out += _leaks_of(items, table.value, texts.iloc[at : at + 256].tolist())
             yield pd.Series(out, dtype=object)
 
-    return leaks
+    return leaks.asNondeterministic()  # else a filter on the result would run it once more
 
 
 def _leaks_of(items: Items, table: np.ndarray, texts: list[str | None]) -> list[list[dict]]:

@@ -119,22 +119,21 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         .alias("_n_repeat_words"),
     )
     n = F.col("_n_words")
-    return counted.select(
-        *docs.columns,
-        F.struct(
-            n.alias("n_words"),
-            F.col("_word_chars").alias("word_chars"),
-            F.col("_n_symbols").alias("n_symbols"),
-            F.col("_n_dup_lines").alias("n_dup_lines"),
-            F.col("_n_repeat_words").alias("n_repeat_words"),
-            share(100 * F.col("_n_repeat_words"), n).alias("repeat_word_percent"),
-            share(F.col("_word_chars"), n).alias("mean_word_chars"),
-            share(F.col("_n_symbols"), n).alias("symbols_per_word"),
-            share(F.col("_exclamations"), n).alias("exclamations_per_word"),
-            share(F.col("_n_dup_lines"), F.col("_n_lines")).alias("dup_line_share"),
-            share(F.col("_stops"), n).alias("stop_word_share"),
-        ).alias("measures"),
+    measures = F.struct(
+        n.alias("n_words"),
+        F.col("_word_chars").alias("word_chars"),
+        F.col("_n_symbols").alias("n_symbols"),
+        F.col("_n_dup_lines").alias("n_dup_lines"),
+        F.col("_n_repeat_words").alias("n_repeat_words"),
+        share(100 * F.col("_n_repeat_words"), n).alias("repeat_word_percent"),
+        share(F.col("_word_chars"), n).alias("mean_word_chars"),
+        share(F.col("_n_symbols"), n).alias("symbols_per_word"),
+        share(F.col("_exclamations"), n).alias("exclamations_per_word"),
+        share(F.col("_n_dup_lines"), F.col("_n_lines")).alias("dup_line_share"),
+        share(F.col("_stops"), n).alias("stop_word_share"),
     )
+    # A filter on what a generator gives stays above it.  Pushed down, it would hold all of these expressions, nested.
+    return counted.select(*docs.columns, F.explode(F.array(measures)).alias("measures"))
 
 
 def failed(rules: Sequence[Rule], measures: str = "measures") -> Column:
