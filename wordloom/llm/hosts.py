@@ -53,8 +53,9 @@ def _prior_weight(rate: Column) -> Column:
     n, good = F.sum("n"), F.sum("good")
     p = good / n
     spread = F.sum(F.col("n") * rate * rate) - n * p * p
-    between = (spread - p * (1 - p) * (F.count("*") - 1)) / (n - F.sum(F.col("n") * F.col("n")) / n)
-    weight = p * (1 - p) / between - 1
+    pairs = n - F.sum(F.col("n") * F.col("n")) / n  # 0 if there is one group only
+    between = F.try_divide(spread - p * (1 - p) * (F.count("*") - 1), pairs)
+    weight = F.try_divide(p * (1 - p), between) - 1
     return F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), weight))).otherwise(F.lit(1000.0))
 
 
