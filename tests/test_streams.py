@@ -177,3 +177,30 @@ def test_session_files_publish_and_resubscribe(spark, scratch):
 
     batch = sessions.cut_at_sentinel(sessions.session_messages(read_session_files(spark, root)))
     assert sorted(r.message for r in batch.collect()) == expected
+
+
+def test_session_in_many_batches_out_of_order():
+    """The cut function gives the same rows however a session's lines are dealt out over batches."""
+    import random
+
+    import pandas as pd
+
+    from wordloom.streaming import message_log
+
+    class State:
+        """Keeps what the function stores between micro-batches."""
+
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    lines = ["p:hello"] * 30 + ["p:.bye"] + ["p:after"] * 9
+    rows = [(i, 7, i, "p", m) for i, m in enumerate(lines)]
+    random.Random(2).shuffle(rows)
+    state, released = State(), []
+    cut = message_log._cut_function(".bye")
+    for at in range(0, len(rows), 8):
+        frames = [pd.DataFrame(rows[k : k + 2], columns=message_log._COLUMNS) for k in range(at, min(at + 8, len(rows)), 2)]
+        released += [seq for out in cut((7,), iter(frames), state) for seq in out["seq"]]
+    assert sorted(released) == list(range(30))

@@ -84,49 +84,34 @@ def _release(seq: np.ndarray, hit: np.ndarray, next_seq: int, cut_seq: int | Non
     return np.flatnonzero(late | in_run), np.flatnonzero(rest & (seq >= end)), end, None
 
 
-def _cut_function(sentinel: str, timeout_ms: int | None):
+def _cut_function(sentinel: str):
     def cut(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b[_COLUMNS] for b in batches]
+        next_seq, cut_seq, held = 0, None, None
         if state.exists:
             next_seq, cut_seq, p_id, p_seq, p_prod, p_msg = state.get
             next_seq = int(next_seq)
             cut_seq = None if cut_seq is None else int(cut_seq)
             if p_seq:
-                frames.append(
-                    pd.DataFrame(
-                        {
-                            "msg_id": np.asarray(p_id, dtype=np.int64),
-                            "session_id": np.full(len(p_seq), key[0], dtype=np.int64),
-                            "seq": np.asarray(p_seq, dtype=np.int64),
-                            "producer": p_prod,
-                            "message": p_msg,
-                        }
-                    )
+                held = pd.DataFrame(
+                    {
+                        "msg_id": np.asarray(p_id, dtype=np.int64),
+                        "session_id": np.full(len(p_seq), key[0], dtype=np.int64),
+                        "seq": np.asarray(p_seq, dtype=np.int64),
+                        "producer": p_prod,
+                        "message": p_msg,
+                    }
                 )
-        else:
-            next_seq, cut_seq = 0, None
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seq = rows["seq"].to_numpy(dtype=np.int64)
-        hit = np.fromiter((m is not None and sentinel in m for m in rows["message"]), dtype=bool, count=len(rows))
-        released, waiting, next_seq, cut_seq = _release(seq, hit, next_seq, cut_seq)
-        held = rows.take(waiting) if len(waiting) else None
-        state.update(
-            (
-                next_seq,
-                cut_seq,
-                held["msg_id"].tolist() if held is not None else [],
-                held["seq"].tolist() if held is not None else [],
-                held["producer"].tolist() if held is not None else [],
-                held["message"].tolist() if held is not None else [],
-            )
-        )
-        if timeout_ms:
-            state.setTimeoutDuration(timeout_ms)
-        if len(released):
-            yield rows.take(released)
+        # One batch at a time: only rows that wait for an earlier line are carried on.
+        for batch in batches:
+            rows = batch[_COLUMNS] if held is None else pd.concat([batch[_COLUMNS], held], ignore_index=True)
+            seq = rows["seq"].to_numpy(dtype=np.int64)
+            hit = np.fromiter((m is not None and sentinel in m for m in rows["message"]), dtype=bool, count=len(rows))
+            released, waiting, next_seq, cut_seq = _release(seq, hit, next_seq, cut_seq)
+            held = rows.take(waiting) if len(waiting) else None
+            if len(released):
+                yield rows.take(released)
+        waits = [] if held is None else [held[c].tolist() for c in ("msg_id", "seq", "producer", "message")]
+        state.update((next_seq, cut_seq, *(waits or ([], [], [], []))))
 
     return cut
 
@@ -138,19 +123,16 @@ def tag_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def cut_sessions(messages: DataFrame, sentinel: str = SENTINEL, state_timeout_ms: int | None = None) -> DataFrame:
+def cut_sessions(messages: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
     """Release streaming messages that precede their session's sentinel.
 
-    State is one small record per session (plus rows still waiting for an
-    earlier line).  With ``state_timeout_ms`` a session's state is dropped
-    after that much processing time without new rows; later rows of it
-    would then be judged as a new session, so set it well above the
-    largest expected lateness.
+    State is two numbers per session, kept for good, plus the rows that
+    still wait for an earlier line.  Nothing is dropped after some time: a
+    session whose missing line arrives late is released as a whole.
     """
     ship_package(messages.sparkSession)
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if state_timeout_ms else GroupStateTimeout.NoTimeout
     return messages.groupBy("session_id").applyInPandasWithState(
-        _cut_function(sentinel, state_timeout_ms), MESSAGE_SCHEMA, SESSION_STATE, "append", timeout
+        _cut_function(sentinel), MESSAGE_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -161,7 +143,6 @@ def start_ingest(
     sentinel: str = SENTINEL,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_timeout_ms: int | None = None,
 ) -> StreamingQuery:
     """Append the released messages of streaming ``lines`` to the log at ``log_path``.
 
@@ -171,9 +152,7 @@ def start_ingest(
     log, so a restart with the same ``checkpoint`` neither loses nor repeats
     rows.
     """
-    released = cut_sessions(tag_stream(lines), sentinel, state_timeout_ms).withColumn(
-        "ingest_ts", F.current_timestamp()
-    )
+    released = cut_sessions(tag_stream(lines), sentinel).withColumn("ingest_ts", F.current_timestamp())
     writer = (
         released.writeStream.format("parquet")
         .outputMode("append")
@@ -192,12 +171,13 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
-def stream_log(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """The log as a stream: committed files only, in commit order."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(log_path)
+def stream_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log as a stream: committed files only, in commit order.
+
+    There is no limit on files per micro-batch: it could split one ingest
+    batch over two deliveries, whose rows would then be out of order.
+    """
+    return spark.readStream.schema(LOG_SCHEMA).parquet(log_path)
 
 
 def start_subscriber(
@@ -208,7 +188,6 @@ def start_subscriber(
     text_path: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Deliver the whole log history, then each new message, to one subscriber.
 
@@ -225,7 +204,7 @@ def start_subscriber(
             ordered.select("message").write.mode("overwrite").text(f"{text_path}/batch_id={batch_id}")
 
     writer = (
-        stream_log(spark, log_path, max_files_per_trigger)
+        stream_log(spark, log_path)
         .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
     )
