@@ -1,8 +1,9 @@
 """A small causal self-attention model over subword ids, in numpy.
 
-An id below DIGIT ** 3 is predicted as three digits, each given those before
-it, so a step chooses among a few values instead of all ids.  The model
-starts from the ids' frequencies and learns what the ids before add to them.
+Ids are numbered by how often they come, the most frequent first.  Attention
+over the ids before a place decides in which shares TOPICS distributions
+over all ids are mixed there.  So every id has a probability that depends on
+its context, at the price of a choice among TOPICS instead of all ids.
 """
 
 from __future__ import annotations
@@ -11,59 +12,65 @@ from collections.abc import Iterator
 
 import numpy as np
 
-DIGIT = 37
-WIDTH = 32
+WIDTH = TOPICS = 32
+
+#: Ids with a vector of their own; the rarer ones share the last.
+EMBEDDED = 1024
 
 #: Ids that a window sees; of all windows but a text's first, the first OVERLAP ones are context only.
-WINDOW, OVERLAP = 64, 16
+WINDOW, OVERLAP = 32, 8
+
+#: Windows that are computed at a time, in scoring and for one step of training.
+BATCH, STEP = 48, 32
 
-#: Windows that are computed at a time.
-BATCH = 32
+#: Ids that the distributions given to a training run count for, next to those that it sees.
+PRIOR = 2000.0
 
 Parameters = dict[str, np.ndarray]
 
 
 def start(counts: np.ndarray, seed: int = 5) -> Parameters:
-    """Parameters under which each id has its smoothed share of ``counts``, whatever comes before it."""
+    """Parameters before training: each topic gives the ids their shares of ``counts``, varied at random."""
     random = np.random.default_rng(seed)
-    table = np.full(DIGIT**3, 1e-9)
-    table[: len(counts)] = counts + 0.1
     draw = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
-    out = {
-        "in_upper": draw(DIGIT**2, WIDTH, scale=0.3), "in_lower": draw(DIGIT, WIDTH, scale=0.3), "place": draw(WINDOW, WIDTH, scale=0.1),
-        "query": draw(WIDTH, WIDTH, scale=0.2), "key": draw(WIDTH, WIDTH, scale=0.2), "value": draw(WIDTH, WIDTH, scale=0.2),
+    table = (counts + 0.1)[:, None] * np.exp(draw(len(counts), TOPICS, scale=1))
+    return {
+        "given": draw(EMBEDDED, WIDTH, scale=0.5), "place": draw(WINDOW, WIDTH, scale=0.1),
+        "match": draw(WIDTH, WIDTH, scale=0.02), "value": draw(WIDTH, WIDTH, scale=0.2),
+        "mix": draw(WIDTH, TOPICS, scale=0.1), "bias": np.zeros(TOPICS, np.float32),
+        "table": (table / table.sum(axis=0)).astype(np.float32),
     }
-    for digit in range(3):
-        sums = table.reshape(DIGIT**digit, DIGIT, -1).sum(axis=2)
-        out[f"share{digit}"] = np.log(sums / sums.sum(axis=1, keepdims=True)).astype(np.float32)
-        out[f"out{digit}"] = np.zeros((WIDTH, DIGIT), np.float32)
-    return out
-
-
-def _digits(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each digit: its number, what the digits before it make, and the digit."""
-    for digit in range(3):
-        upto = ids // DIGIT ** (2 - digit)
-        yield digit, upto // DIGIT, upto % DIGIT
 
 
 def _attend(p: Parameters, ids: np.ndarray) -> dict[str, np.ndarray]:
-    """States after each id of ``ids`` (windows x length), from it and those before it in its window."""
-    x = p["in_upper"][ids // DIGIT] + p["in_lower"][ids % DIGIT] + p["place"][: ids.shape[1]]
-    q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-    scores -= scores.max(axis=-1, keepdims=True)
-    weights = np.exp(scores) * np.tri(ids.shape[1], dtype=np.float32) + np.float32(1e-30) * np.eye(ids.shape[1], dtype=np.float32)
-    weights /= weights.sum(axis=-1, keepdims=True)
-    return {"x": x, "q": q, "k": k, "v": v, "weights": weights, "state": x + weights @ v}
+    """States after each id of ``ids`` (windows x length), from it and those before it in its window.
 
-
-def _choices(p: Parameters, state: np.ndarray, digit: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of a digit's values, one row for each target, and the sums of their exponentials."""
-    scores = state @ p[f"out{digit}"]
-    scores += p[f"share{digit}"][before]
-    np.minimum(scores, 80, out=scores)
-    return scores, np.exp(scores).sum(axis=1)
+    ``match`` is the product of the usual query and key matrices.
+    """
+    length = ids.shape[1]
+    x = p["given"][np.minimum(ids, EMBEDDED - 1)]
+    x += p["place"][:length]
+    flat = x.reshape(-1, WIDTH)
+    asked, value = ((flat @ p[name]).reshape(x.shape) for name in ("match", "value"))
+    weights = asked @ np.ascontiguousarray(x.transpose(0, 2, 1))
+    np.exp(np.clip(weights, -40, 40, out=weights), out=weights)
+    weights *= np.tri(length, dtype=np.float32)
+    weights /= _row_sums(weights)
+    return {"x": x, "asked": asked, "value": value, "weights": weights, "state": x + weights @ value}
+
+
+def _row_sums(a: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which is kept; a product is faster than ``sum`` for short rows."""
+    return (a.reshape(-1, a.shape[-1]) @ np.ones((a.shape[-1], 1), np.float32)).reshape(*a.shape[:-1], 1)
+
+
+def _shares(p: Parameters, state: np.ndarray) -> np.ndarray:
+    """The topics' shares after each state."""
+    out = state @ p["mix"]
+    out += p["bias"]
+    np.exp(np.clip(out, -40, 40, out=out), out=out)
+    out /= _row_sums(out)
+    return out
 
 
 def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,66 +86,92 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids[at], ids[at + 1], counts
 
 
-def log_probabilities(p: Parameters, texts: list[np.ndarray]) -> list[np.ndarray]:
-    """The natural log probability of each id of each text but its first, the start mark."""
-    parts = [windows(ids) for ids in texts]
-    given, target, counts = (np.concatenate(x) for x in zip(*parts))
-    out = []
+def log_probabilities(p: Parameters, texts: list[np.ndarray], firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural logs for each id of all texts but the start marks, one text after the other.
+
+    The first array has the probability of the id, the second that of any id
+    of a set at the same place; ``firsts`` is the sum of the set's rows of
+    ``table``.
+    """
+    given, target, counts = (np.concatenate(x) for x in zip(*map(windows, texts)))
+    out, any_first = [], []
     for at in range(0, len(given), BATCH):
         scored = counts[at : at + BATCH]
-        state, wanted = _attend(p, given[at : at + BATCH])["state"][scored], target[at : at + BATCH][scored]
-        logs = np.zeros(len(wanted), np.float32)
-        for digit, before, value in _digits(wanted):
-            scores, total = _choices(p, state, digit, before)
-            logs += scores[np.arange(len(value)), value] - np.log(total)
-        out.append(logs)
-    return np.split(np.concatenate(out), np.cumsum([len(t) - 1 for t in texts])[:-1])
+        shares = _shares(p, _attend(p, given[at : at + BATCH])["state"][scored])
+        out.append(np.einsum("ij,ij->i", shares, p["table"][target[at : at + BATCH][scored]]))
+        any_first.append(shares @ firsts)
+    return np.log(np.concatenate(out)), np.log(np.concatenate(any_first))
+
+
+def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``index``, and for each the sum of its ``rows``."""
+    order = np.argsort(index, kind="stable")
+    ordered = index[order]
+    begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[begin], np.add.reduceat(rows[order], begin, axis=0)
 
 
-def gradients(p: Parameters, given: np.ndarray, target: np.ndarray, counts: np.ndarray) -> tuple[float, Parameters]:
-    """The mean loss over the targets that count, and its gradient."""
+def gradients(p: Parameters, emitted: np.ndarray, given: np.ndarray, counts: np.ndarray) -> tuple[float, Parameters, np.ndarray]:
+    """The mean loss over the targets that count, its gradient, and each topic's part in each target.
+
+    ``emitted`` has the topics' probabilities of those targets.
+    """
     seen = _attend(p, given)
-    state, wanted = seen["state"][counts], target[counts]
-    n, loss, g = max(1, len(wanted)), 0.0, {}
-    d_scored = np.zeros_like(state)
-    for digit, before, value in _digits(wanted):
-        scores, total = _choices(p, state, digit, before)
-        row = np.arange(len(value))
-        loss += float((np.log(total) - scores[row, value]).sum()) / n
-        error = np.exp(scores) / total[:, None]
-        error[row, value] -= 1
-        error /= n
-        g[f"out{digit}"] = state.T @ error
-        g[f"share{digit}"] = np.zeros_like(p[f"share{digit}"])
-        np.add.at(g[f"share{digit}"], before, error)
-        d_scored += error @ p[f"out{digit}"].T
-    d_state = np.zeros_like(seen["state"])
-    d_state[counts] = d_scored
-    flat, turned = lambda x: x.reshape(-1, x.shape[-1]), lambda x: x.transpose(0, 2, 1)
-    weights = seen["weights"]
-    d_weights = d_state @ turned(seen["v"])
-    d_scores = weights * (d_weights - (d_weights * weights).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    d_parts = {"query": d_scores @ seen["k"], "key": turned(d_scores) @ seen["q"], "value": turned(weights) @ d_state}
-    d_x = d_state.copy()
-    for name, d in d_parts.items():
-        g[name] = flat(seen["x"]).T @ flat(d)
-        d_x += d @ p[name].T
-    g["place"] = np.zeros_like(p["place"])
+    state = seen["state"][counts]
+    shares = _shares(p, state)
+    parts = shares * emitted
+    total = _row_sums(parts)
+    parts /= total
+    error = (shares - parts) / np.float32(len(parts))
+    g = {"mix": state.T @ error, "bias": error.sum(axis=0)}
+    x, weights = seen["x"], seen["weights"]
+    d_state = np.zeros_like(x)
+    d_state[counts] = error @ p["mix"].T
+    flat, turned = lambda a: a.reshape(-1, a.shape[-1]), lambda a: np.ascontiguousarray(a.transpose(0, 2, 1))
+    d_scores = d_state @ turned(seen["value"])
+    d_scores *= weights
+    d_scores -= weights * _row_sums(d_scores)
+    d_asked, d_value = d_scores @ x, turned(weights) @ d_state
+    g["match"], g["value"] = flat(x).T @ flat(d_asked), flat(x).T @ flat(d_value)
+    d_x = d_state + turned(d_scores) @ seen["asked"]
+    d_x += (flat(d_asked) @ p["match"].T + flat(d_value) @ p["value"].T).reshape(x.shape)
+    g["place"], g["given"] = np.zeros_like(p["place"]), np.zeros_like(p["given"])
     g["place"][: given.shape[1]] = d_x.sum(0)
-    for name, part in (("in_upper", given // DIGIT), ("in_lower", given % DIGIT)):
-        g[name] = np.zeros_like(p[name])
-        np.add.at(g[name], part.ravel(), flat(d_x))
-    return loss, g
+    ids, sums = _summed(np.minimum(given, EMBEDDED - 1).ravel(), flat(d_x))
+    g["given"][ids] = sums
+    return float(-np.log(total).mean()), g, parts
 
 
-def train(p: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 3e-3) -> tuple[Parameters, int]:
-    """``p`` after one Adam step for each batch of windows, and the number of steps."""
-    p = {name: x.copy() for name, x in p.items()}
+def train(p: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 1e-2) -> tuple[Parameters, int]:
+    """``p`` after one step for each batch of windows, and the number of steps.
+
+    What decides the shares takes Adam steps.  The topics' distributions are
+    re-estimated from their parts in the ids seen (online EM), which count
+    the more the later they are; ``table`` holds these parts, not yet
+    probabilities.
+    """
+    table = p["table"] * np.float32(PRIOR)
+    total = table.sum(axis=0)
+    p = {name: x.copy() for name, x in p.items() if name != "table"}
     mean, square = ({name: np.zeros_like(x) for name, x in p.items()} for _ in range(2))
+    parts_of = np.zeros_like(table)
     step = 0
-    for step, batch in enumerate(batches, 1):
-        for name, g in gradients(p, *batch)[1].items():
+    for step, (given, target, counts) in enumerate(batches, 1):
+        wanted = target[counts]
+        _, gradient, parts = gradients(p, (table[wanted] + parts_of[wanted]) / total, given, counts)
+        parts *= np.float32(step)
+        ids, sums = _summed(wanted, parts)
+        parts_of[ids] += sums
+        total += parts.sum(axis=0)
+        for name, g in gradient.items():
             mean[name] += (g - mean[name]) * np.float32(0.1)
             square[name] += (g * g - square[name]) * np.float32(0.01)
             p[name] -= np.float32(rate / (1 - 0.9**step)) * mean[name] / (np.sqrt(square[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-    return p, step
+    return p | {"table": parts_of}, step
+
+
+def joined(before: Parameters, sums: Parameters, steps: int) -> Parameters:
+    """The parameters after runs that started from ``before``: means over all ``steps``, and shares of the summed ``table``."""
+    p = {name: (x / steps).astype(np.float32) for name, x in sums.items()}
+    table = sums["table"] + 10 * before["table"]
+    return p | {"table": (table / table.sum(axis=0)).astype(np.float32)}

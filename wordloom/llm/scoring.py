@@ -3,15 +3,18 @@
 The model's probability of a word mixes its share of the training words with
 what a causal self-attention model over subword ids gives its spelling after
 the ids before it.  Counts take in every training document.  The attention
-model is trained by all tasks at once, each on windows of its own documents,
-and their parameters are averaged.  Frequent words' counts are sent to all
-tasks as a table of bounded size; the other words' counts are joined.
+model is trained in rounds: all tasks start from the same parameters, each
+learns from chunks of its own documents, and what they learnt is averaged.
+Frequent words' counts are sent to all tasks as a table of bounded size; the
+other words' counts are joined.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import attention
-from wordloom.llm.batches import pieces
+from wordloom.llm.batches import as_batch, pieces
 from wordloom.session import checkpoint_root, ship_package
 
 #: Stands for the end of a text among the words, which have no space.
@@ -32,8 +35,17 @@ END = " "
 #: The most frequent words, whose counts every task holds.
 FREQUENT = 1 << 17
 
-#: Each training document trains the attention model with its first window and every so many-th after it.
-TRAINED_WINDOWS = 64
+#: The attention model learns from one in TRAINED chunks of CHUNK words, spread over all training documents.
+CHUNK, TRAINED = 32, 16
+
+#: Training rounds, after each of which the tasks' parameters are averaged.
+ROUNDS = 2
+
+#: The weight of a word's spelling in its probability; the rest is its share of the training words.
+SPELLED = 0.5
+
+#: Rows of the topics' distributions that travel together.
+STRIP = 1024
 
 RANKS = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,14 +61,18 @@ class Spelling:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
         self.encode = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.mark = len(ranks)  # before the first word and after the last
+        #: True for ids that begin a word or end the text.
+        self.first = np.ones(self.mark + 1, bool)
+        self.first[list(ranks.values())] = [piece.startswith(b" ") for piece in ranks]
         self.known: dict[bytes, list[int]] = {}
 
     def ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text, marks included, and where each word's begin; the last to begin is the end mark."""
         if len(self.known) > 400_000:
             self.known.clear()
-        for word in {*words} - self.known.keys():
-            self.known[word] = self.encode(" " + word.decode())
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.encode(" " + word.decode())
         parts = [self.known[word] for word in words]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         ids = np.fromiter(chain([self.mark], chain.from_iterable(parts), [self.mark]), np.int64, int(sizes.sum()) + 2)
@@ -91,83 +107,122 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield told()
 
 
-def _trainer(start, path: str):
-    """Trains on some windows of each document and gives the parameters, weighted by steps."""
+def _chunks(path: str):
+    """The subword ids of the chunks to learn from, each as if a text began there."""
 
-    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held: list[tuple] = []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
+            found = []
             for words in _texts(piece):
-                given, target, counts = attention.windows(_spelling(path).ids(words)[0])
-                some = slice(0, None, TRAINED_WINDOWS)
-                held.append((given[some], target[some], counts[some]))
-            whole = [np.concatenate(x) for x in zip(*held)]
-            full = len(whole[0]) // attention.BATCH * attention.BATCH
-            for at in range(0, full, attention.BATCH):
-                yield tuple(x[at : at + attention.BATCH] for x in whole)
-            held = [tuple(x[full:] for x in whole)]
+                # Where the first one lies depends on the text, so all parts of texts are learnt from.
+                offset = zlib.crc32(b" ".join(words[:CHUNK])) % TRAINED
+                for at in range(CHUNK * offset, len(words) + 1, CHUNK * TRAINED):
+                    ids = _spelling(path).ids(words[at : at + CHUNK])[0]
+                    found.append((ids if at + CHUNK > len(words) else ids[:-1]).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
+
+    return run
+
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32), minlength=len(total))
+        found[: len(total)] += total
+        total = found
+    used = np.flatnonzero(total)
+    yield as_batch(id=used, n=total[used])
+
+
+def _trainer(start, number: np.ndarray):
+    """Learns from chunks and gives what ``attention.joined`` adds up: parameters times steps, and the table in strips."""
+
+    def steps_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held: list[tuple] = []
+        for batch in batches:
+            held += [attention.windows(number[np.frombuffer(x, np.int32)]) for x in batch.column("ids").to_pylist()]
+            if held:
+                whole = [np.concatenate(x) for x in zip(*held)]
+                full = len(whole[0]) // attention.STEP * attention.STEP
+                for at in range(0, full, attention.STEP):
+                    yield tuple(x[at : at + attention.STEP] for x in whole)
+                held = [tuple(x[full:] for x in whole)]
         if held and len(held[0][0]):
             yield held[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, steps = attention.train(start.value, batches_of(batches))
-        names = list(trained)
-        values = [(trained[name].astype(np.float64) * steps).tobytes() for name in names]
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([steps] * len(names), pa.int64()), pa.array(values, pa.binary())], ["name", "steps", "sums"])
+        trained, steps = attention.train(start.value, steps_of(batches))
+        if steps:
+            table = trained.pop("table")
+            strips = [("table", at, table[at : at + STRIP]) for at in range(0, len(table), STRIP)]
+            rows = [(name, 0, x * np.float64(steps)) for name, x in trained.items()] + [x for x in strips if x[2].any()]
+            yield _sums((name, at, steps, x.astype(np.float64).tobytes()) for name, at, x in rows)
 
     return run
 
 
+def _sums(rows) -> pa.RecordBatch:
+    kinds = {"name": pa.string(), "at": pa.int64(), "steps": pa.int64(), "sums": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds.values())], list(kinds))
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the tasks' parameters by name."""
+    """Sums of the tasks' parameters by name and strip."""
     steps, sums = Counter(), {}
     for batch in batches:
-        for name, n, values in zip(*(batch.column(c).to_pylist() for c in ("name", "steps", "sums"))):
-            steps[name] += n
-            sums[name] = sums.get(name, 0) + np.frombuffer(values)
-    names = list(sums)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.string()), pa.array([steps[n] for n in names], pa.int64()), pa.array([sums[n].tobytes() for n in names], pa.binary())],
-        ["name", "steps", "sums"],
-    )
-
+        for name, at, n, values in zip(*(batch.column(c).to_pylist() for c in ("name", "at", "steps", "sums"))):
+            steps[name, at] += n
+            sums[name, at] = sums.get((name, at), 0) + np.frombuffer(values)
+    if sums:
+        yield _sums((*key, steps[key], values.tobytes()) for key, values in sums.items())
 
-def train_model(texts: DataFrame, counts: DataFrame, path: str) -> attention.Parameters:
-    """The attention model of ``texts`` (text), whose words have ``counts`` (word, n)."""
-
-    def of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = _spelling(path)
-        total = np.zeros(spelling.mark + 1)
-        for batch in batches:
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                if word == END:
-                    total[spelling.mark] += n
-                else:
-                    np.add.at(total, spelling.encode(" " + word), n)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
+def train_model(texts: DataFrame, path: str) -> tuple[attention.Parameters, np.ndarray]:
+    """The attention model of ``texts`` (text), and the numbers under which it knows the subword ids."""
     context = texts.sparkSession.sparkContext
-    by_id = counts.mapInArrow(of_ids, "id bigint, n double").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    chunks = texts.mapInArrow(_chunks(path), "ids binary").checkpoint()
+    by_id = chunks.mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(_spelling(path).mark + 1)
-    frequency[by_id["id"].to_numpy()] = by_id["n"].to_numpy()
-    start = attention.start(frequency)
-    kind = "name string, steps bigint, sums binary"
-    parts = texts.mapInArrow(_trainer(context.broadcast(start), path), kind).repartition("name").mapInArrow(_add_up, kind)
-    for row in parts.where("steps > 0").collect():
-        start[row["name"]] = (np.frombuffer(row["sums"]) / row["steps"]).astype(np.float32).reshape(start[row["name"]].shape)
-    return start
+    frequency[by_id["id"].to_numpy(np.int64)] = by_id["n"].to_numpy()
+    order = np.argsort(-frequency, kind="stable")
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    model = attention.start(frequency[order])
+    kind = "name string, at bigint, steps bigint, sums binary"
+    for _ in range(ROUNDS):
+        parts = chunks.mapInArrow(_trainer(context.broadcast(model), number), kind)
+        sums, steps = {name: np.zeros(x.size) for name, x in model.items()}, 0
+        for row in parts.repartition("name", "at").mapInArrow(_add_up, kind).collect():
+            values = np.frombuffer(row["sums"])
+            begin = row["at"] * attention.TOPICS
+            sums[row["name"]][begin : begin + len(values)] = values
+            steps = max(steps, row["steps"])
+        if steps:
+            model = attention.joined(model, {name: x.reshape(model[name].shape) for name, x in sums.items()}, steps)
+    return model, number
+
+
+def _word_logs(logs: np.ndarray, starts: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Log probabilities of a text's words from those of its ids.
+
+    ``starts`` has the log probability that a word starts at an id's place.
+    That one does is certain at a word's first id, and ends the word before.
+    """
+    out = np.add.reduceat(logs, begins) - starts[begins]
+    out[:-1] += starts[begins[1:]]
+    return out
 
 
-def _scorer(model, frequent, path: str, base_of, score_of):
+def _scorer(model, number: np.ndarray, frequent, path: str, base_of, score_of):
     """A row for each text with what frequent words give, and a row for each other word, to be joined with its count."""
     names = ["row_key", "doc_id", "word", "texts", "n_tokens", "n_known", "base", "score", "spelled"]
 
-    def rows(piece: pa.RecordBatch, texts: list[list[bytes]]) -> pa.RecordBatch:
-        spelling, known = _spelling(path), frequent.value
-        ids, begins = zip(*map(spelling.ids, texts))
-        logs = attention.log_probabilities(model.value, list(ids))
-        spelled = np.exp(np.concatenate([np.add.reduceat(x.astype(np.float64), b) for x, b in zip(logs, begins)]))
+    def rows(piece: pa.RecordBatch, texts: list[list[bytes]], firsts: np.ndarray) -> pa.RecordBatch:
+        known = frequent.value
+        ids, begins = zip(*map(_spelling(path).ids, texts))
+        logs = attention.log_probabilities(model.value, [number[x] for x in ids], firsts)
+        cuts = np.cumsum([len(x) - 1 for x in ids])[:-1]
+        spelled = np.concatenate([_word_logs(*x) for x in zip(*(np.split(x.astype(np.float64), cuts) for x in logs), begins)])
         sizes = np.array([len(w) + 1 for w in texts])
         row = np.repeat(np.arange(len(texts)), sizes)
         tokens = list(chain.from_iterable(chain(w, [END.encode()]) for w in texts))
@@ -192,10 +247,13 @@ def _scorer(model, frequent, path: str, base_of, score_of):
         return pa.RecordBatch.from_arrays(columns, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.zeros(len(number), bool)
+        first[number] = _spelling(path).first
+        firsts = model.value["table"][first].sum(axis=0)
         for piece in pieces(batches):
             texts = _texts(piece)
             for at in range(0, len(texts), 64):
-                yield rows(piece.slice(at, 64), texts[at : at + 64])
+                yield rows(piece.slice(at, 64), texts[at : at + 64], firsts)
 
     return run
 
@@ -221,20 +279,20 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
     taught = docs.where(~is_held_out(F.col("doc_id"))).select("text")
     counts = taught.mapInArrow(_count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).first()
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     tokens, smoothed = totals["tokens"], totals["tokens"] + 0.5 * (totals["words"] + 1)
-    # As likely as a new word among the training tokens was one that came only once (Good-Turing).
-    new = (totals["once"] + 1) / (tokens + 2)
-    model = context.broadcast(train_model(taught, counts, path))
+    model, number = train_model(taught, path)
     frequent = {r["word"].encode(): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toLocalIterator()}
     base_of = lambda n: np.log10((np.maximum(n, 0) + 0.5) / smoothed)
-    score_of = lambda n, spelled: np.log10(np.maximum((1 - new) * np.maximum(n, 0) / max(1, tokens) + new * spelled, 1e-300))
+    score_of = lambda n, spelled: np.log10((1 - SPELLED) * np.maximum(n, 1) / max(1, tokens) + SPELLED * np.exp(spelled))
     scored = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
-        _scorer(model, context.broadcast(frequent), path, base_of, score_of),
+        _scorer(context.broadcast(model), number, context.broadcast(frequent), path, base_of, score_of),
         "row_key bigint, doc_id bigint, word string, texts bigint, n_tokens bigint, n_known bigint, base double, score double, spelled double",
     )
     rare, n = F.col("texts") == 0, F.coalesce("n", F.lit(0))
-    mixed = F.greatest((1 - new) * n / max(1, tokens) + new * F.col("spelled"), F.lit(1e-300))
+    # A new word has its spelling only, which can be too unlikely for anything but its logarithm.
+    new = math.log10(SPELLED) + F.col("spelled") / math.log(10)
+    mixed = F.when(n == 0, new).otherwise(F.log10((1 - SPELLED) * n / max(1, tokens) + SPELLED * F.exp("spelled")))
     by_text = (
         scored.join(counts, "word", "left")
         .groupBy("row_key", "doc_id")
@@ -243,7 +301,7 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
             F.sum(F.when(rare, F.log10((n + 0.5) / smoothed)).otherwise(F.col("base"))).alias("base"),
-            F.sum(F.when(rare, F.log10(mixed)).otherwise(F.col("score"))).alias("score"),
+            F.sum(F.when(rare, mixed).otherwise(F.col("score"))).alias("score"),
         )
     )
     # Equal rows were added up together.
