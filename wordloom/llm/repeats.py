@@ -36,7 +36,15 @@ ANCHOR = WINDOW - PERIOD + 1
 
 #: Stands for a null doc_id, which comes after all others, until the result is put together.
 LAST_ID = 2**63 - 1
-UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
+
+# Rows of anchors and windows go through a shuffle by the million.  Its compression finds repeats of bytes, so what differs
+# from row to row is packed side by side around the hash: numbers with the low byte last before it, doc_id after it.
+ANCHOR_PLACE = np.dtype([("known", "u1"), ("_", "u1"), ("at", ">i4"), ("version", "<i2")])
+ANCHOR_ROWS = "place bigint, key bigint, doc_id bigint"
+WINDOW_RUN = np.dtype([("n", "<i4"), ("lost", "u1"), ("_", "u1"), ("version", "<i2")])
+WINDOW_PLACE = np.dtype([("start", ">i4"), ("two", "<u4")])
+WINDOW_ROWS = "run bigint, place bigint, one bigint, doc_id bigint"
+
 GIVEN_ID = f"nullif(doc_id, {LAST_ID}) as doc_id"
 
 
@@ -66,6 +74,14 @@ class Words:
         self.left = self.count[self.row] - self.number
 
 
+def packed(kind: np.dtype, length: int, **fields: np.ndarray) -> np.ndarray:
+    """``fields`` as one 64-bit number a row, laid out as ``kind``."""
+    out = np.zeros(length, kind)
+    for name, values in fields.items():
+        out[name] = values
+    return out.view(np.int64)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each anchor: its hash, where it stands, and whether the piece has it twice.
 
@@ -86,15 +102,18 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order], later[order] = twice, again
         doc_id, version = row_names(piece, words.row[at])
         key = np.where(later, mixed(key ^ doc_id.view(np.uint64) + at.astype(np.uint64)), key)
-        yield as_batch(key=key.view(np.int64), at=words.number[at].astype(np.int32), doc_id=doc_id, version=version, known=known)
+        place = packed(ANCHOR_PLACE, len(at), at=words.number[at], version=version, known=known)
+        yield as_batch(place=place, key=key.view(np.int64), doc_id=doc_id)
 
 
 def repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places of anchors that occur at least twice, from rows sorted by key."""
     for rows in whole_runs(batches, "key"):
         same = rows["key"][1:] == rows["key"][:-1]
-        found = rows["known"] | np.append(False, same) | np.append(same, False)
-        yield as_batch(**{name: rows[name][found] for name in ("doc_id", "version", "at")})
+        place = rows["place"].view(ANCHOR_PLACE)
+        found = (place["known"] > 0) | np.append(False, same) | np.append(same, False)
+        place = place[found]
+        yield as_batch(doc_id=rows["doc_id"][found], version=place["version"].astype(np.int16), at=place["at"].astype(np.int32))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +137,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         # 96 bits, as many as 10^14 windows need to have none in common by chance.
         one, two = (window_hashes(words.hashes, start, WINDOW, which) for which in (0, 1))
-        two &= UPPER_HALF
+        two >>= np.uint64(32)
         row, number = words.row[start], words.number[start]
         doc_id, version = row_names(piece, row)
         order = np.lexsort((number, doc_id, two, one))
@@ -131,7 +150,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = np.flatnonzero(np.append(True, (np.diff(gone) != 1) | (np.diff(words.row[gone]) != 0)))
             n, row, number = np.diff(np.append(begin, len(gone))), words.row[gone[begin]], words.number[gone[begin]]
             spread = mixed(gone[begin].astype(np.uint64))
-            yield _window_rows(spread, spread, *row_names(piece, row), number, n, True)
+            yield _window_rows(spread, 0, *row_names(piece, row), number, n, True)
 
 
 def row_names(piece: pa.RecordBatch, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,12 +159,10 @@ def row_names(piece: pa.RecordBatch, rows: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _window_rows(one, two, doc_id, version, start, n, lost: bool) -> pa.RecordBatch:
-    """Rows of what tells windows apart first and what successive rows have in common last, which compresses best."""
-    rest = (two & UPPER_HALF) | start.astype(np.uint64)
     return as_batch(
-        one=one.view(np.int64), rest=rest.view(np.int64), doc_id=doc_id, version=version,
-        n=n.astype(np.int32), lost=np.full(len(n), lost),
-    )
+        run=packed(WINDOW_RUN, len(n), n=n, lost=lost, version=version), place=packed(WINDOW_PLACE, len(n), start=start, two=two),
+        one=one.view(np.int64), doc_id=doc_id,
+    )
 
 
 def _later(one: np.ndarray, two: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -158,14 +175,16 @@ def _later(one: np.ndarray, two: np.ndarray, doc_id: np.ndarray, start: np.ndarr
 def _losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of window starts that have an equal window earlier, from rows sorted by hash."""
     for rows in whole_runs(batches, "one"):
-        out, playing = rows["lost"].copy(), np.flatnonzero(~rows["lost"])
-        rest = rows["rest"].view(np.uint64)
-        two, start = rest & UPPER_HALF, (rest & ~UPPER_HALF).astype(np.int32)
+        run, place = rows["run"].view(WINDOW_RUN), rows["place"].view(WINDOW_PLACE)
+        out, start = run["lost"] > 0, place["start"].astype(np.int32)
+        playing = np.flatnonzero(~out)
         if len(playing):
-            columns = [x[playing] for x in (rows["one"], two, rows["doc_id"], start)]
+            columns = [x[playing] for x in (rows["one"], place["two"], rows["doc_id"], start)]
             order = np.lexsort(columns[::-1])
             out[playing[order]] = _later(*(x[order] for x in columns))
-        yield as_batch(doc_id=rows["doc_id"][out], version=rows["version"][out], start=start[out], n=rows["n"][out])
+        yield as_batch(
+            doc_id=rows["doc_id"][out], version=run["version"][out].astype(np.int16), start=start[out], n=run["n"][out].astype(np.int32)
+        )
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,15 +219,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = named_texts(docs)
-    anchors = texts.mapInArrow(_anchors, "key bigint, at int, doc_id bigint, version smallint, known boolean")
+    anchors = texts.mapInArrow(_anchors, ANCHOR_ROWS)
     hits = (
         anchors.repartition("key").sortWithinPartitions("key")
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
-    windows = texts.join(hits, ["doc_id", "version"]).mapInArrow(
-        _windows, "one bigint, rest bigint, doc_id bigint, version smallint, n int, lost boolean"
-    )
+    windows = texts.join(hits, ["doc_id", "version"]).mapInArrow(_windows, WINDOW_ROWS)
     runs = (
         windows.repartition("one").sortWithinPartitions("one")
         .mapInArrow(_losers, "doc_id bigint, version smallint, start int, n int")

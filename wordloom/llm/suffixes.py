@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.batches import as_batch, pieces, whole_runs
 from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
-from wordloom.llm.repeats import GIVEN_ID, named_texts, repeated_places, row_names
+from wordloom.llm.repeats import ANCHOR_PLACE, ANCHOR_ROWS, GIVEN_ID, named_texts, packed, repeated_places, row_names
 from wordloom.session import ship_package
 
 #: Bytes of a string that counts as a repeat.
@@ -95,8 +95,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order], later[order] = again | np.append(again[1:], False), again
         doc_id, version = row_names(piece, found.row)
         key = np.where(later, mixed(found.key ^ doc_id.view(np.uint64) + found.start.astype(np.uint64)), found.key)
-        at = (found.anchor - found.begins[found.row]).astype(np.int32)
-        yield as_batch(key=key.view(np.int64), at=at, doc_id=doc_id, version=version, known=known)
+        at = found.anchor - found.begins[found.row]
+        place = packed(ANCHOR_PLACE, len(at), at=at, version=version, known=known)
+        yield as_batch(place=place, key=key.view(np.int64), doc_id=doc_id)
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +247,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = named_texts(docs)
     hits = (
-        texts.mapInArrow(_anchors, "key bigint, at int, doc_id bigint, version smallint, known boolean")
+        texts.mapInArrow(_anchors, ANCHOR_ROWS)
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
