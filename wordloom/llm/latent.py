@@ -29,8 +29,8 @@ RANK, OVERSAMPLED, RESIDUAL = 32, 48, 96
 LATENT_SHARE = 0.2
 BLOCK = 16
 
-#: Words whose vectors are held at a time.
-_WORDS = 1 << 15
+#: Words whose vectors are held at a time; they should fit in a core's cache.
+_WORDS = 1 << 9
 
 #: Rows of a summed matrix that travel as one row of a DataFrame.
 _ROWS = 256
@@ -103,6 +103,17 @@ def _in_strips(matrix: np.ndarray) -> pa.RecordBatch:
     return _strips((k, matrix[k * _ROWS : (k + 1) * _ROWS]) for k in range(FEATURES // _ROWS))
 
 
+def _once_a_block(blocks: Blocks) -> np.ndarray:
+    """The column numbers of all blocks, each once for a block."""
+    ends = np.append(blocks.begins[1:], len(blocks.columns))
+    at = blocks.begins[:, None] + np.arange(BLOCK)
+    columns = np.where(at < ends[:, None], blocks.columns[np.minimum(at, len(blocks.columns) - 1)], -1).astype(np.int16)
+    columns.sort(axis=1)
+    new = columns >= 0
+    new[:, 1:] &= columns[:, 1:] != columns[:, :-1]
+    return columns[new]
+
+
 def block_weights(docs: DataFrame) -> tuple[np.ndarray, int]:
     """The inverse document frequency of each column over all blocks of ``docs`` (text), and the number of blocks."""
 
@@ -111,8 +122,7 @@ def block_weights(docs: DataFrame) -> tuple[np.ndarray, int]:
         for piece in pieces(batches):
             blocks = blocks_of([plain_text(t) for t in piece.column("text").to_pylist()])
             if len(blocks.begins):
-                of = np.repeat(np.arange(len(blocks.begins)), np.diff(np.append(blocks.begins, len(blocks.columns))))
-                found[:, 0] += np.bincount(np.unique(of * FEATURES + blocks.columns) % FEATURES, minlength=FEATURES)
+                found[:, 0] += np.bincount(_once_a_block(blocks), minlength=FEATURES)
                 found[0, 1] += len(blocks.begins)
         yield _in_strips(found)
 
@@ -144,7 +154,7 @@ def latent_vectors(docs: DataFrame) -> np.ndarray:
                 continue
             images = summed(table, blocks)
             of = np.repeat(np.arange(len(images)), np.diff(np.append(blocks.begins, len(blocks.columns))))
-            order = np.argsort(blocks.columns, kind="stable")
+            order = np.argsort(blocks.columns.astype(np.int16), kind="stable")  # a radix sort, as they have 16 bits
             # The transpose: each column adds the images of the blocks that have it.
             for part in np.array_split(order, -(-len(order) // _WORDS)):
                 columns = blocks.columns[part]
