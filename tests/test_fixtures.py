@@ -297,13 +297,29 @@ def test_nth_row_small_and_large_paths(spark):
     df = spark.createDataFrame([(f"w{i:03d}", i % 7) for i in range(200)], "term string, count bigint")
     order = ranking.by_count_desc("count", "term")
     expected = sorted(((-c, t) for t, c in ((f"w{i:03d}", i % 7) for i in range(200))))
-    before = ranking.TOP_N_LIMIT
-    try:
-        for limit in (before, 1):
-            ranking.TOP_N_LIMIT = limit
-            for n in (1, 37, 200, 500):
-                row = ranking.nth_row(df, order, n).collect()
-                pos = min(n, 200)
-                assert [(r.position, r.term, r["count"]) for r in row] == [(pos, expected[pos - 1][1], -expected[pos - 1][0])]
-    finally:
-        ranking.TOP_N_LIMIT = before
+    for pick in (ranking.nth_row, ranking.nth_row_of_numbered):
+        for n in (1, 37, 200, 500):
+            row = pick(df, order, n).collect()
+            pos = min(n, 200)
+            assert [(r.position, r.term, r["count"]) for r in row] == [(pos, expected[pos - 1][1], -expected[pos - 1][0])]
+
+
+def test_idle_gap_beyond_64_bits_is_kept(spark):
+    from wordloom.operators import commands
+
+    # Timestamps made up for the test: the lowest and highest 64-bit numbers.
+    rows = [("log", 1, -(2**63), True), ("log", 2, 2**63 - 1, True), ("log", 3, 0, True)]
+    events = spark.createDataFrame(rows, "log_name string, line_no long, ts long, is_command boolean")
+    got = [tuple(r) for r in commands.idle_gaps(events).collect()]
+    assert got == [("log", 1, 2, 2**63 - 1)]
+
+
+def test_delivery_summary_by_hand(spark):
+    from wordloom.operators import sessions
+
+    # Messages made up for the test: session 1 is cut at line 1, session 2 never.
+    rows = [(1, 0, "a", "a:x"), (1, 1, "a", "a:.bye"), (1, 2, "a", "a:.bye"), (2, 0, "b", "b:y"), (2, 0, "b", "b:y"), (None, 0, "c", "c:z")]
+    messages = spark.createDataFrame(rows, "session_id long, seq long, producer string, message string")
+    summary = sessions.delivery_summary(messages)
+    assert sorted(map(tuple, summary.collect())) == [(1, "a", 3, 1, 1), (2, "b", 2, 2, None)]
+    assert sorted(map(tuple, sessions.producer_counts(summary).collect())) == [("a", 1, 1, 1), ("b", 1, 0, 2)]

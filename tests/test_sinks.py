@@ -109,22 +109,6 @@ def test_stop_file_is_read_verbatim(spark, scratch):
     assert sorted(r.term for r in read_stop_file(spark, f"{scratch}/stop.txt").collect()) == ["", "A", "end ", "the"]
 
 
-def test_broadcast_only_when_proven_small(spark):
-    from wordloom.operators.sizing import broadcast_if_small
-
-    small_side = spark.range(10).withColumnRenamed("id", "k")
-    big_side = spark.range(1000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big_side.join(broadcast_if_small(small_side, max_rows=100), "k")
-        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-        plain = big_side.join(broadcast_if_small(small_side, max_rows=5), "k")
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert plain.count() == hinted.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_spread_only_widens_narrow_scans(spark, small):
     from wordloom.sources.tables import read_table, spread
 

@@ -153,6 +153,18 @@ def _write_session(root, producer, name, lines, trailing_newline=True):
         fh.write("\n".join(lines) + ("\n" if lines and trailing_newline else ""))
 
 
+def test_producer_names_of_session_files(spark, scratch):
+    from wordloom.sources.sessions import read_session_files, stream_session_files
+
+    root, names = f"{scratch}/sessions", ["007", "C++", "a:b", "p%q"]
+    for name in names:
+        _write_session(root, name, "s.txt", ["hi"])
+    assert sorted(r.producer for r in read_session_files(spark, root).collect()) == names
+    stream = stream_session_files(spark, root).writeStream.format("parquet").trigger(availableNow=True)
+    stream.option("checkpointLocation", f"{scratch}/ck").start(f"{scratch}/out").awaitTermination()
+    assert sorted(r.producer for r in spark.read.parquet(f"{scratch}/out").collect()) == names
+
+
 def test_session_files_publish_and_resubscribe(spark, scratch):
     from wordloom.sources.sessions import read_session_files, stream_session_files
 

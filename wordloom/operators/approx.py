@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import raw_terms
-from wordloom.operators.ranking import by_count_desc, top_k
 
 # Relative standard deviation of the HyperLogLog++ sketches; results must
 # stay within 5% of the exact value, which is five standard deviations.
@@ -52,10 +51,3 @@ def frequent_terms(terms: DataFrame, k: int = 20, tracked: int = DEFAULT_TRACKED
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("count_estimate")
     )
-
-
-def exact_frequent_terms(terms: DataFrame, k: int = 20) -> DataFrame:
-    """``term, count_estimate`` with exact counts: a partially aggregated
-    ``groupBy`` and a bounded top-k, ties broken by term."""
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count_estimate"))
-    return top_k(counts, k, by_count_desc("count_estimate", "term"))

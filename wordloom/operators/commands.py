@@ -318,15 +318,17 @@ def idle_gaps(events: DataFrame, min_gap_ms: int = IDLE_GAP_MS, chunk_lines: int
     commands of a log whose timestamps are at least ``min_gap_ms`` apart.
 
     "Consecutive" is line order among command lines that have a ``ts``; the
-    pairs come from ``consecutive_pairs``.
+    pairs come from ``consecutive_pairs``.  A gap beyond 64 bits is given as
+    the largest 64-bit number.
     """
     stamped = parsed_once(events).where(F.col("is_command") & F.col("ts").isNotNull())
     pairs = consecutive_pairs(stamped, "log_name", "line_no", F.col("ts"), chunk_lines)
+    beyond = F.when(F.col("next") > F.col("prev"), F.lit(2**63 - 1))
     return pairs.select(
         "log_name",
         F.col("prev_order").alias("from_line"),
         F.col("next_order").alias("to_line"),
-        (F.col("next") - F.col("prev")).alias("gap_ms"),
+        F.coalesce(F.try_subtract("next", "prev"), beyond).alias("gap_ms"),
     ).where(F.col("gap_ms") >= int(min_gap_ms))
 
 

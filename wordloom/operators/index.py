@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.sizing import broadcast_if_small
-
 
 def term_doc_counts(terms: DataFrame) -> DataFrame:
     """``term, doc_id, tf``: occurrences of each term in each document id."""
@@ -140,13 +138,10 @@ def read_term_index(spark, path: str, terms: Sequence[str], shards: int = INDEX_
     return stored.where(shard_filter & F.col("term").isin(wanted)).select("term", "doc_id", "tf")
 
 
-def remove_stopwords(terms: DataFrame, stop: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def remove_stopwords(terms: DataFrame, stop: DataFrame) -> DataFrame:
     """Drop rows whose ``term`` equals an entry of ``stop`` code point for code point.
 
-    The stop list is loaded once and shipped to every task as a broadcast
-    hash join when its row count is proven small; otherwise the anti-join is
-    shuffled.
+    A plain anti-join: Spark broadcasts the stop list while its size in bytes
+    is below the broadcast threshold, and shuffles both sides otherwise.
     """
-    entries = stop.select("term").distinct()
-    side = broadcast_if_small(entries) if max_broadcast_rows is None else broadcast_if_small(entries, max_broadcast_rows)
-    return terms.join(side, "term", "left_anti")
+    return terms.join(stop.select("term").distinct(), "term", "left_anti")

@@ -44,26 +44,29 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-# Up to this many rows, picking the n-th row keeps the first n rows per task
-# (a bounded top-n); beyond it rows are numbered by a distributed sort.
-TOP_N_LIMIT = 100_000
-
-
 def nth_row(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The row at 1-based position ``n`` in ``order``, or the last row if fewer.
 
-    For small ``n`` only the first ``n`` rows are kept (a bounded top-n) and
-    numbered.  For large ``n`` every row is numbered with ``number_rows``
-    (range partitioning and per-partition offsets), so no task holds ``n``
-    rows.  The result has a ``position`` column with the position actually
-    returned and no row when ``df`` is empty.
+    Every task keeps its first ``n`` rows only (a bounded top-n), and one
+    numbers the merged ones; for an ``n`` too large for a task's memory use
+    ``nth_row_of_numbered``.  The result has a ``position`` column with the
+    position actually returned and no row when ``df`` is empty.
+    """
+    if n < 1:
+        raise ValueError("n must be a positive integer")
+    head = top_k(df, n, order)
+    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return numbered.orderBy(F.col("position").desc()).limit(1)
+
+
+def nth_row_of_numbered(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The same row as ``nth_row``, for any ``n``.
+
+    All rows are numbered by range partitioning and per-partition offsets, so
+    no task holds ``n`` rows; for a small ``n`` that is more work.
     """
     if n < 1:
         raise ValueError("n must be a positive integer")
-    if n <= TOP_N_LIMIT:
-        head = top_k(df, n, order)
-        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.orderBy(F.col("position").desc()).limit(1)
     numbered = number_rows(df, order)
     wanted = numbered.agg(F.least(F.max("position"), F.lit(int(n))).alias("_wanted"))
     return numbered.join(F.broadcast(wanted), F.col("position") == F.col("_wanted")).drop("_wanted")

@@ -183,10 +183,15 @@ def rendered_name_diff(joined: DataFrame) -> DataFrame:
 
 
 def distinct_actor_estimates(cast: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``key, actors``: HyperLogLog++ estimate of distinct non-empty names per
-    key, plus a row with a null key for the whole table (one ``rollup``)."""
-    return (
-        cast.where(F.col("name") != "")
-        .rollup("key")
-        .agg(F.approx_count_distinct("name", rsd).cast("double").alias("actors"))
-    )
+    """``key, actors``: distinct non-empty names per key, plus a row with a null
+    key for the whole table.
+
+    A movie's cast is small, so it is counted exactly; a sketch for each
+    movie would be larger than the cast.  Only the overall number is a
+    HyperLogLog++ estimate with relative deviation ``rsd``.
+    """
+    named = cast.where(F.col("name") != "").select("key", "name")
+    per_key = named.distinct().groupBy("key").agg(F.count(F.lit(1)).cast("double").alias("actors"))
+    no_key = F.lit(None).cast(cast.schema["key"].dataType).alias("key")
+    overall = named.groupBy(no_key).agg(F.approx_count_distinct("name", rsd).cast("double").alias("actors"))
+    return per_key.unionByName(overall)

@@ -46,11 +46,10 @@ def write_kv_text(
 def write_report(df: DataFrame, path: str, columns: Sequence[str | Column], order_by: Sequence[Column | str]) -> None:
     """Write a small, already aggregated result as one ordered text file.
 
-    The sort runs distributed; ``coalesce(1)`` then concatenates the sorted
-    ranges in order into a single part file.  Use it only for aggregated
-    results, never for per-row data.
+    One task sorts and writes all lines, so their order is certain.  Use it
+    only for aggregated results, never for per-row data.
     """
-    df.orderBy(*order_by).coalesce(1).select(_render(columns)).write.mode("overwrite").text(path)
+    df.repartition(1).sortWithinPartitions(*order_by).select(_render(columns)).write.mode("overwrite").text(path)
 
 
 def write_total(df: DataFrame, path: str, column: str = "total") -> None:
