@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm import contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
+from wordloom.llm import attention, contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -182,6 +184,23 @@ def test_scores(docs):
     assert all(r.train_tokens == total and r.score < 0 for r in rows)
 
 
+def test_model_learns_from_all_text(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(3000))
+    learnt, joined = [], attention.joined
+    monkeypatch.setattr(attention, "joined", lambda p, sums, steps: learnt.append(sums["seen"].sum()) or joined(p, sums, steps))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.RANKS)
+    scoring.train_model(spark.createDataFrame([(text,), ("short",), (None,)], "text string"), path)
+    spelling = scoring.Spelling(path)
+    assert set(learnt) == {sum(len(spelling.ids(t.encode().split())[0]) - 1 for t in (text, "short", ""))}
+
+
+def test_rare_ids_are_told_apart():
+    model = attention.start(np.ones(4000))
+    texts = [np.array([0, rare, 5]) for rare in (2000, 3000)]
+    logs = attention.log_probabilities(model, texts, model["table"].sum(axis=0))[0]
+    assert logs[1] != logs[3]
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for made in (repeats.remove_repeats(none), suffixes.remove_repeated_strings(none), simhash.link_near_duplicates(none), quality.judge_quality(none)):

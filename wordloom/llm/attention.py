@@ -14,11 +14,8 @@ import numpy as np
 
 WIDTH = TOPICS = 32
 
-#: Ids with a vector of their own; the rarer ones share the last.
-EMBEDDED = 1024
-
 #: Ids that a window sees; of all windows but a text's first, the first OVERLAP ones are context only.
-WINDOW, OVERLAP = 32, 8
+WINDOW, OVERLAP = 64, 16
 
 #: Windows that are computed at a time, in scoring and for one step of training.
 BATCH, STEP = 48, 32
@@ -35,7 +32,7 @@ def start(counts: np.ndarray, seed: int = 5) -> Parameters:
     draw = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
     table = (counts + 0.1)[:, None] * np.exp(draw(len(counts), TOPICS, scale=1))
     return {
-        "given": draw(EMBEDDED, WIDTH, scale=0.5), "place": draw(WINDOW, WIDTH, scale=0.1),
+        "given": draw(len(counts), WIDTH, scale=0.5), "place": draw(WINDOW, WIDTH, scale=0.1),
         "match": draw(WIDTH, WIDTH, scale=0.02), "value": draw(WIDTH, WIDTH, scale=0.2),
         "mix": draw(WIDTH, TOPICS, scale=0.1), "bias": np.zeros(TOPICS, np.float32),
         "table": (table / table.sum(axis=0)).astype(np.float32),
@@ -48,7 +45,7 @@ def _attend(p: Parameters, ids: np.ndarray) -> dict[str, np.ndarray]:
     ``match`` is the product of the usual query and key matrices.
     """
     length = ids.shape[1]
-    x = p["given"][np.minimum(ids, EMBEDDED - 1)]
+    x = p["given"][ids]
     x += p["place"][:length]
     flat = x.reshape(-1, WIDTH)
     asked, value = ((flat @ p[name]).reshape(x.shape) for name in ("match", "value"))
@@ -111,10 +108,11 @@ def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ordered[begin], np.add.reduceat(rows[order], begin, axis=0)
 
 
-def gradients(p: Parameters, emitted: np.ndarray, given: np.ndarray, counts: np.ndarray) -> tuple[float, Parameters, np.ndarray]:
-    """The mean loss over the targets that count, its gradient, and each topic's part in each target.
+def gradients(p: Parameters, emitted: np.ndarray, given: np.ndarray, counts: np.ndarray) -> tuple[float, Parameters, np.ndarray, np.ndarray]:
+    """The mean loss over the targets that count, its gradient, the ids given, and each topic's part in each target.
 
-    ``emitted`` has the topics' probabilities of those targets.
+    ``emitted`` has the topics' probabilities of those targets.  The gradient
+    of ``given`` has rows for the ids given only.
     """
     seen = _attend(p, given)
     state = seen["state"][counts]
@@ -135,43 +133,52 @@ def gradients(p: Parameters, emitted: np.ndarray, given: np.ndarray, counts: np.
     g["match"], g["value"] = flat(x).T @ flat(d_asked), flat(x).T @ flat(d_value)
     d_x = d_state + turned(d_scores) @ seen["asked"]
     d_x += (flat(d_asked) @ p["match"].T + flat(d_value) @ p["value"].T).reshape(x.shape)
-    g["place"], g["given"] = np.zeros_like(p["place"]), np.zeros_like(p["given"])
+    g["place"] = np.zeros_like(p["place"])
     g["place"][: given.shape[1]] = d_x.sum(0)
-    ids, sums = _summed(np.minimum(given, EMBEDDED - 1).ravel(), flat(d_x))
-    g["given"][ids] = sums
-    return float(-np.log(total).mean()), g, parts
+    ids, g["given"] = _summed(given.ravel(), flat(d_x))
+    return float(-np.log(total).mean()), g, ids, parts
 
 
 def train(p: Parameters, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 1e-2) -> tuple[Parameters, int]:
-    """``p`` after one step for each batch of windows, and the number of steps.
+    """What one step for each batch of windows changes in ``p``, to be added up for ``joined``, and the number of steps.
 
-    What decides the shares takes Adam steps.  The topics' distributions are
+    What decides the shares takes Adam steps, an id's vector only when the id
+    is given.  Changes count as often as there are steps, those of an id's
+    vector as often as the id was given, which ``seen`` has.  The topics' distributions are
     re-estimated from their parts in the ids seen (online EM), which count
     the more the later they are; ``table`` holds these parts, not yet
     probabilities.
     """
     table = p["table"] * np.float32(PRIOR)
     total = table.sum(axis=0)
-    p = {name: x.copy() for name, x in p.items() if name != "table"}
+    before = {name: x for name, x in p.items() if name != "table"}
+    p = {name: x.copy() for name, x in before.items()}
+    seen = np.zeros(len(table))
     mean, square = ({name: np.zeros_like(x) for name, x in p.items()} for _ in range(2))
     parts_of = np.zeros_like(table)
     step = 0
     for step, (given, target, counts) in enumerate(batches, 1):
         wanted = target[counts]
-        _, gradient, parts = gradients(p, (table[wanted] + parts_of[wanted]) / total, given, counts)
+        _, gradient, rows, parts = gradients(p, (table[wanted] + parts_of[wanted]) / total, given, counts)
         parts *= np.float32(step)
         ids, sums = _summed(wanted, parts)
         parts_of[ids] += sums
         total += parts.sum(axis=0)
+        np.add.at(seen, given[counts], 1)
         for name, g in gradient.items():
-            mean[name] += (g - mean[name]) * np.float32(0.1)
-            square[name] += (g * g - square[name]) * np.float32(0.01)
-            p[name] -= np.float32(rate / (1 - 0.9**step)) * mean[name] / (np.sqrt(square[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-    return p | {"table": parts_of}, step
+            at = rows if name == "given" else slice(None)
+            first, second = mean[name][at], square[name][at]
+            first = first + (g - first) * np.float32(0.1)
+            second = second + (g * g - second) * np.float32(0.01)
+            mean[name][at], square[name][at] = first, second
+            p[name][at] -= np.float32(rate / (1 - 0.9**step)) * first / (np.sqrt(second / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+    changes = {name: (x - before[name]) * (seen[:, None] if name == "given" else np.float64(step)) for name, x in p.items()}
+    return changes | {"table": parts_of, "seen": seen}, step
 
 
 def joined(before: Parameters, sums: Parameters, steps: int) -> Parameters:
-    """The parameters after runs that started from ``before``: means over all ``steps``, and shares of the summed ``table``."""
-    p = {name: (x / steps).astype(np.float32) for name, x in sums.items()}
+    """The parameters after runs that started from ``before``: mean changes, and shares of the summed ``table``."""
+    times = {"given": np.maximum(sums["seen"], 1)[:, None]}
+    p = {name: (x + sums[name] / times.get(name, steps)).astype(np.float32) for name, x in before.items() if name != "table"}
     table = sums["table"] + 10 * before["table"]
     return p | {"table": (table / table.sum(axis=0)).astype(np.float32)}

@@ -2,9 +2,10 @@
 
 The model's probability of a word mixes its share of the training words with
 what a causal self-attention model over subword ids gives its spelling after
-the ids before it.  Counts take in every training document.  The attention
-model is trained in rounds: all tasks start from the same parameters, each
-learns from chunks of its own documents, and what they learnt is averaged.
+the ids before it.  Both take in all text of every training document.  The
+attention model is trained in rounds: all tasks start from the same
+parameters, each learns from its own documents, and what they learnt is
+averaged.
 Frequent words' counts are sent to all tasks as a table of bounded size; the
 other words' counts are joined.
 """
@@ -14,7 +15,6 @@ from __future__ import annotations
 import base64
 import math
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,16 +35,13 @@ END = " "
 #: The most frequent words, whose counts every task holds.
 FREQUENT = 1 << 17
 
-#: The attention model learns from one in TRAINED chunks of CHUNK words, spread over all training documents.
-CHUNK, TRAINED = 32, 16
-
 #: Training rounds, after each of which the tasks' parameters are averaged.
 ROUNDS = 2
 
 #: The weight of a word's spelling in its probability; the rest is its share of the training words.
 SPELLED = 0.5
 
-#: Rows of the topics' distributions that travel together.
+#: Rows of a parameter that travel together.
 STRIP = 1024
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -107,18 +104,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield told()
 
 
-def _chunks(path: str):
-    """The subword ids of the chunks to learn from, each as if a text began there."""
+def _spelled(path: str):
+    """The subword ids of each whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found = []
-            for words in _texts(piece):
-                # Where the first one lies depends on the text, so all parts of texts are learnt from.
-                offset = zlib.crc32(b" ".join(words[:CHUNK])) % TRAINED
-                for at in range(CHUNK * offset, len(words) + 1, CHUNK * TRAINED):
-                    ids = _spelling(path).ids(words[at : at + CHUNK])[0]
-                    found.append((ids if at + CHUNK > len(words) else ids[:-1]).astype(np.int32).tobytes())
+            found = [_spelling(path).ids(words)[0].astype(np.int32).tobytes() for words in _texts(piece)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
 
     return run
@@ -126,7 +117,7 @@ def _chunks(path: str):
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for batch in batches:
+    for batch in pieces(batches, "ids"):
         found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32), minlength=len(total))
         found[: len(total)] += total
         total = found
@@ -135,14 +126,18 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _trainer(start, number: np.ndarray):
-    """Learns from chunks and gives what ``attention.joined`` adds up: parameters times steps, and the table in strips."""
+    """Learns from texts and gives the changes that ``attention.joined`` needs the sums of, in strips."""
 
     def steps_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         held: list[tuple] = []
-        for batch in batches:
+        random = np.random.default_rng(3)
+        for batch in pieces(batches, "ids"):
             held += [attention.windows(number[np.frombuffer(x, np.int32)]) for x in batch.column("ids").to_pylist()]
             if held:
                 whole = [np.concatenate(x) for x in zip(*held)]
+                # A step learns from windows of many texts.
+                mixed = random.permutation(len(whole[0]))
+                whole = [x[mixed] for x in whole]
                 full = len(whole[0]) // attention.STEP * attention.STEP
                 for at in range(0, full, attention.STEP):
                     yield tuple(x[at : at + attention.STEP] for x in whole)
@@ -151,12 +146,10 @@ def _trainer(start, number: np.ndarray):
             yield held[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, steps = attention.train(start.value, steps_of(batches))
+        changes, steps = attention.train(start.value, steps_of(batches))
         if steps:
-            table = trained.pop("table")
-            strips = [("table", at, table[at : at + STRIP]) for at in range(0, len(table), STRIP)]
-            rows = [(name, 0, x * np.float64(steps)) for name, x in trained.items()] + [x for x in strips if x[2].any()]
-            yield _sums((name, at, steps, x.astype(np.float64).tobytes()) for name, at, x in rows)
+            strips = [(name, at, x[at : at + STRIP]) for name, x in changes.items() for at in range(0, len(x), STRIP)]
+            yield _sums((name, at, steps, x.astype(np.float64).tobytes()) for name, at, x in strips if x.any())
 
     return run
 
@@ -167,7 +160,7 @@ def _sums(rows) -> pa.RecordBatch:
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the tasks' parameters by name and strip."""
+    """Sums of the tasks' changes by name and strip."""
     steps, sums = Counter(), {}
     for batch in batches:
         for name, at, n, values in zip(*(batch.column(c).to_pylist() for c in ("name", "at", "steps", "sums"))):
@@ -180,8 +173,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_model(texts: DataFrame, path: str) -> tuple[attention.Parameters, np.ndarray]:
     """The attention model of ``texts`` (text), and the numbers under which it knows the subword ids."""
     context = texts.sparkSession.sparkContext
-    chunks = texts.mapInArrow(_chunks(path), "ids binary").checkpoint()
-    by_id = chunks.mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    spelled = texts.mapInArrow(_spelled(path), "ids binary").checkpoint()
+    by_id = spelled.mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(_spelling(path).mark + 1)
     frequency[by_id["id"].to_numpy(np.int64)] = by_id["n"].to_numpy()
     order = np.argsort(-frequency, kind="stable")
@@ -190,15 +183,14 @@ def train_model(texts: DataFrame, path: str) -> tuple[attention.Parameters, np.n
     model = attention.start(frequency[order])
     kind = "name string, at bigint, steps bigint, sums binary"
     for _ in range(ROUNDS):
-        parts = chunks.mapInArrow(_trainer(context.broadcast(model), number), kind)
-        sums, steps = {name: np.zeros(x.size) for name, x in model.items()}, 0
+        parts = spelled.mapInArrow(_trainer(context.broadcast(model), number), kind)
+        sums, steps = {name: np.zeros(x.shape) for name, x in model.items()} | {"seen": np.zeros(len(number))}, 0
         for row in parts.repartition("name", "at").mapInArrow(_add_up, kind).collect():
-            values = np.frombuffer(row["sums"])
-            begin = row["at"] * attention.TOPICS
-            sums[row["name"]][begin : begin + len(values)] = values
+            strip = sums[row["name"]][row["at"] : row["at"] + STRIP]
+            strip[:] = np.frombuffer(row["sums"]).reshape(strip.shape)
             steps = max(steps, row["steps"])
         if steps:
-            model = attention.joined(model, {name: x.reshape(model[name].shape) for name, x in sums.items()}, steps)
+            model = attention.joined(model, sums, steps)
     return model, number
 
 
