@@ -157,6 +157,26 @@ def test_licenses():
     assert licenses.find_licenses(None)["score"] == 0 and licenses.find_licenses("a commit license")["n_base"] == 0
 
 
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"),
+        ("LGPL 2.1", "lgpl-2.1"),
+        ("AGPL-3.0", "agpl-3.0"),
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("under GPLv3.", "gpl-3.0"),
+        ("the Expat license", "mit"),
+        ("Creative Commons Attribution Non-Commercial ShareAlike", "cc-by-nc-sa"),
+        ("Creative Commons Attribution NoDerivatives", "cc-by-nd"),
+        ("Permission is hereby granted, free of charge, to any person", "mit"),
+        ("Redistribution and use in source and binary forms, with or", "bsd"),
+        ("GNU General Public License as published by the Free Software Foundation; either version 2 of", "gpl-2.0"),
+    ],
+)
+def test_license_is_found_by_short_name_or_wording(text, label):
+    assert label in licenses.find_licenses(f"See below. {text} and more")["labels"]
+
+
 def test_benchmark_leaks(spark, docs):
     texts = [r.text for r in docs.where("doc_id in (10, 11, 12)").orderBy("doc_id").collect()]
     items = [(1, " ".join(texts[0].split()[:30]).upper()), (2, "nothing like it in any of these texts"), (3, None), (4, "")]

@@ -1,8 +1,9 @@
 """Recognise licences by ordered signature rules.
 
-Each licence has the names under which notices mention it, and each name is
-looked for in the phrases that notices use.  Words that every notice of a
-licence has decide first whether its rules are tried at all.  Of detections
+Licence texts and headers are known by their own wording.  Each licence also
+has the names under which notices mention it, and each name is looked for in
+the phrases that notices use.  Plain words, one of which each match has, decide
+first whether a rule is tried at all.  Of detections
 that lie inside one another only the one of the strongest rule counts, so
 "Apache License 2.0" isn't also reported as an unversioned Apache licence.
 """
@@ -27,19 +28,19 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: label | keyword that its notices contain | regular expression of its name in lower-case words.
+#: label | keywords, of which each match of the name has one | regular expression of its name in lower-case words.
 NAMES = """
-agpl-3.0 | affero | (?:gnu )?affero general public licen[cs]e(?: v3| version 3)?|agpl (?:v ?)?3(?: 0)?
-lgpl-2.1 | gnu | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:v|version )?2 1|lgpl (?:v ?)?2 1
-lgpl-3.0 | gnu | (?:gnu )?lesser general public licen[cs]e (?:v|version )?3(?: 0)?|lgpl (?:v ?)?3(?: 0)?
-lgpl | gnu | (?:gnu )?(?:lesser|library) general public licen[cs]e|gnu lgpl
-gpl-2.0 | gnu | (?:gnu )?(?:general public licen[cs]e|gpl) (?:v|version )?2(?: 0)?
-gpl-3.0 | gnu | (?:gnu )?(?:general public licen[cs]e|gpl) (?:v|version )?3(?: 0)?
+agpl-3.0 | affero, agpl | (?:gnu )?affero general public licen[cs]e(?: v3| version 3)?|agpl ?(?:v ?|version )?3(?: 0)?
+lgpl-2.1 | general public, lgpl | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:v ?|version )?2 1|(?:gnu )?lgpl ?(?:v ?|version )?2 1
+lgpl-3.0 | general public, lgpl | (?:gnu )?lesser general public licen[cs]e (?:v ?|version )?3(?: 0)?|(?:gnu )?lgpl ?(?:v ?|version )?3(?: 0)?
+lgpl | general public, lgpl | (?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl
+gpl-2.0 | general public, gpl | (?:gnu )?(?:general public licen[cs]e|gpl) ?(?:v ?|version )?2(?: 0)?
+gpl-3.0 | general public, gpl | (?:gnu )?(?:general public licen[cs]e|gpl) ?(?:v ?|version )?3(?: 0)?
 gfdl-1.3 | gnu | gnu free documentation licen[cs]e(?: version 1 3)?
 apache-2.0 | apache | apache(?: software)? licen[cs]e(?: v| version)? ?2(?: 0)?|apache 2 0
 apache-1.1 | apache | apache(?: software)? licen[cs]e(?: v| version)? ?1 1
-mit-0 | mit | mit no attribution(?: licen[cs]e)?|mit 0 licen[cs]e
-mit | mit | (?:mit|expat) licen[cs]e|mit style licen[cs]e
+mit-0 | mit no, mit 0 | mit no attribution(?: licen[cs]e)?|mit 0(?: licen[cs]e)?
+mit | mit licen, mit style, expat | (?:mit|expat) licen[cs]e|mit style licen[cs]e
 x11 | x11 | x11 licen[cs]e
 bsd-2-clause | bsd | (?:simplified|freebsd|2 clause|two clause) bsd licen[cs]e|bsd 2 clause(?: licen[cs]e)?
 bsd-3-clause | bsd | (?:new|modified|revised|3 clause|three clause) bsd licen[cs]e|bsd 3 clause(?: licen[cs]e)?
@@ -48,7 +49,7 @@ bsd-4-clause | bsd | (?:original|4 clause) bsd licen[cs]e|bsd 4 clause(?: licen[
 bsd | bsd | bsd(?: style)? licen[cs]e
 isc | isc | isc licen[cs]e
 mpl-1.1 | mozilla | mozilla public licen[cs]e(?: v| version)? ?1 1
-mpl-2.0 | mozilla | mozilla public licen[cs]e(?: v| version)? ?2(?: 0)?
+mpl-2.0 | mozilla, mpl | mozilla public licen[cs]e(?: v| version)? ?2(?: 0)?|mpl ?(?:v ?)?2 0
 mpl | mozilla | mozilla public licen[cs]e
 epl-1.0 | eclipse | eclipse public licen[cs]e(?: v| version)? ?1(?: 0)?
 epl-2.0 | eclipse | eclipse public licen[cs]e(?: v| version)? ?2(?: 0)?
@@ -79,12 +80,12 @@ busl-1.1 | business source | business source licen[cs]e(?: 1 1)?
 sspl-1.0 | server side | server side public licen[cs]e(?: version 1)?
 elastic-2.0 | elastic | elastic licen[cs]e(?: 2 0)?
 cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?(?: licen[cs]e)?
-cc-by-nc-nd | nd | cc by nc nd(?: [1-4] [05])?|creative commons attribution non ?commercial no ?deriv(?:ative)?s?
-cc-by-nc-sa | sa | cc by nc sa(?: [1-4] [05])?|creative commons attribution non ?commercial share ?alike
-cc-by-nc | nc | cc by nc(?: [1-4] [05])?
-cc-by-nc | noncommercial | creative commons attribution non ?commercial(?: [1-4] [05])?
-cc-by-nd | nd | cc by nd(?: [1-4] [05])?|creative commons attribution no ?deriv(?:ative)?s?
-cc-by-sa | sa | cc by sa(?: [1-4] [05])?|creative commons attribution share ?alike(?: [1-4] [05])?
+cc-by-nc-nd | cc by, creative commons | cc by nc nd(?: [1-4] [05])?|creative commons attribution non ?commercial no ?deriv(?:ative)?s?
+cc-by-nc-sa | cc by, creative commons | cc by nc sa(?: [1-4] [05])?|creative commons attribution non ?commercial share ?alike
+cc-by-nc | cc by | cc by nc(?: [1-4] [05])?
+cc-by-nc | creative commons | creative commons attribution non ?commercial(?: [1-4] [05])?
+cc-by-nd | cc by, creative commons | cc by nd(?: [1-4] [05])?|creative commons attribution no ?deriv(?:ative)?s?
+cc-by-sa | cc by, creative commons | cc by sa(?: [1-4] [05])?|creative commons attribution share ?alike(?: [1-4] [05])?
 cc-by-4.0 | cc by | cc by 4 0
 cc-by | creative commons | creative commons attribution(?: [1-4] [05])?(?: international)?
 proprietary | all rights | all rights reserved
@@ -101,8 +102,74 @@ FRAMES = (
     (r"(?:{name})", 0.5),
 )
 
-#: Each rule's frame or name has one of these, so texts without any skip all rules.
-HINTS = (b"licen", b"cc ", b"cc0", b"all rights", b"public domain", b"creative commons", b"apache", b"agpl", b"lgpl", b"gpl", b"wtfpl", b"bsd", b"mit no")
+#: label | regular expression of wording that the licence or its usual header has, the more specific first.
+WORDINGS = r"""
+bsl-1.0 | permission is hereby granted free of charge to any person or organization
+ofl-1.1 | permission is hereby granted free of charge to any person obtaining a copy of the font software
+unicode | permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files
+ncsa | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
+x11 | permission is hereby granted free of charge(?: [^ ]+){60,200}? except as contained in this notice the name
+json | permission is hereby granted free of charge(?: [^ ]+){60,200}? the software shall be used for good not evil
+mit-0 | permission is hereby granted free of charge(?: [^ ]+){40,70}? is furnished to do so the software is provided as is
+mit | permission is hereby granted free of charge
+apache-1.1 | redistribution and use in source and binary forms(?: [^ ]+){60,300}? may not be called apache
+openssl | redistribution and use in source and binary forms(?: [^ ]+){60,300}? developed by the openssl project
+bsd-4-clause | redistribution and use in source and binary forms(?: [^ ]+){40,160}? all advertising materials mentioning features or use of this software
+bsd-3-clause | redistribution and use in source and binary forms(?: [^ ]+){40,160}? (?:neither the names? of|the names? of the authors? may not be used to endorse)
+bsd-2-clause | redistribution and use in source and binary forms(?: [^ ]+){40,100}? provided with the distribution this software is provided
+bsd | redistribution and use in source and binary forms
+0bsd | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided
+isc | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+postgresql | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement
+hpnd | permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation for any purpose
+zlib | in no event will the authors? be held liable for any damages arising from the use of this software
+zlib | permission is granted to anyone to use this software for any purpose including commercial applications
+unlicense | this is free and unencumbered software released into the public domain
+wtfpl | do what the fuck you want to
+beerware | as long as you retain this notice you can do whatever you want with this stuff
+apache-2.0 | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[cs]e
+apache-2.0 | unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis
+agpl-3.0 | gnu affero general public licen[cs]e as published by the free software foundation
+agpl-3.0 | the gnu affero general public licen[cs]e is a free copyleft licen[cs]e
+lgpl-2.1 | gnu lesser general public licen[cs]e as published by the free software foundation (?:either )?version 2 1
+lgpl-3.0 | gnu lesser general public licen[cs]e as published by the free software foundation (?:either )?version 3
+lgpl-3.0 | this version of the gnu lesser general public licen[cs]e incorporates the terms and conditions of version 3
+lgpl-2.1 | this is the first released version of the lesser gpl
+lgpl-2.0 | gnu library general public licen[cs]e as published by the free software foundation (?:either )?version 2
+gpl-2.0 | gnu general public licen[cs]e (?:version 2 )?as published by the free software foundation (?:either )?version 2
+gpl-3.0 | gnu general public licen[cs]e (?:version 3 )?as published by the free software foundation (?:either )?version 3
+gpl-2.0 | the gnu general public licen[cs]e is intended to guarantee your freedom to share and change free software
+gpl-3.0 | the gnu general public licen[cs]e is a free copyleft licen[cs]e
+gfdl | the purpose of this licen[cs]e is to make a manual textbook or other functional and useful document free
+mpl-2.0 | this source code form is subject to the terms of the mozilla public licen[cs]e
+mpl-1.1 | the contents of this file are subject to the mozilla public licen[cs]e version 1 1
+cddl-1.0 | the contents of this file are subject to the terms of the common development and distribution licen[cs]e
+epl | the accompanying program is provided under the terms of this eclipse public licen[cs]e
+cpl-1.0 | the accompanying program is provided under the terms of this common public licen[cs]e
+artistic-2.0 | this licen[cs]e establishes the terms under which a given free software package may be copied
+artistic-1.0 | the intent of this document is to state the conditions under which a package may be copied
+ms-rl | this licen[cs]e governs use of the accompanying software(?: [^ ]+){60,500}? reciprocal grants
+ms-pl | this licen[cs]e governs use of the accompanying software if you use the software you accept this licen[cs]e
+psf-2.0 | psf hereby grants licensee a nonexclusive royalty free world wide licen[cs]e
+busl-1.1 | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use
+sspl-1.0 | if you make the functionality of the program or a modified version available to third parties as a service
+elastic-2.0 | you may not provide the software to third parties as a hosted or managed service
+cc0-1.0 | has waived all copyright and related or neighbou?ring rights
+cc0-1.0 | the person who associated a work with this deed has dedicated the work to the public domain
+mit-0 | spdx licen[cs]e identifier mit 0
+mit | spdx licen[cs]e identifier mit
+isc | spdx licen[cs]e identifier isc
+zlib | spdx licen[cs]e identifier zlib
+x11 | spdx licen[cs]e identifier x11
+unlicense | spdx licen[cs]e identifier unlicense
+mpl-1.1 | spdx licen[cs]e identifier mpl 1 1
+epl-1.0 | spdx licen[cs]e identifier epl 1 0
+epl-2.0 | spdx licen[cs]e identifier epl 2 0
+ofl-1.1 | spdx licen[cs]e identifier ofl 1 1
+bsl-1.0 | spdx licen[cs]e identifier bsl 1 0
+cddl-1.0 | spdx licen[cs]e identifier cddl 1 0
+odbl-1.0 | the open database licen[cs]e odbl is a licen[cs]e agreement intended to allow users to freely share
+"""
 
 _KEEP = bytes(c for c in range(256) if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128)
 #: Every byte that isn't part of a lower-case word becomes a space.
@@ -111,7 +178,7 @@ _TO_SPACE = bytes(c if c in _KEEP else 32 for c in range(256))
 
 class Rule(NamedTuple):
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern
     score: float
     rank: int
@@ -119,16 +186,31 @@ class Rule(NamedTuple):
 
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """All rules, the strongest first: by frame, then in the order of NAMES."""
-    names = [[part.strip() for part in line.split(" | ")] for line in NAMES.strip().splitlines()]
+    """All rules, the strongest first: licences' own wording, then names by frame, each in the order listed."""
+    lines = lambda table: [[part.strip() for part in line.split(" | ")] for line in table.strip().splitlines()]
+    # What stands before the first group, set or optional letter is plain text.
+    found = [(label, (re.split(r"[(\[]|.\?", wording)[0],), wording, 1.0) for label, wording in lines(WORDINGS)]
+    found += [
+        (label, tuple(keywords.split(", ")), frame.format(name=name), score)
+        for frame, score in FRAMES
+        for label, keywords, name in lines(NAMES)
+    ]
     return [
-        Rule(label, keyword.encode(), re.compile(rf" (?:{frame.format(name=name)})(?= )".encode()), score, rank)
-        for rank, (frame, score, (label, keyword, name)) in enumerate(
-            (frame, score, name) for frame, score in FRAMES for name in names
-        )
+        Rule(label, tuple(k.encode() for k in keywords), re.compile(rf" (?:{pattern})(?= )".encode()), score, rank)
+        for rank, (label, keywords, pattern, score) in enumerate(found)
     ]
 
 
+@lru_cache(maxsize=1)
+def _by_keyword() -> dict[bytes, list[int]]:
+    """The numbers of the rules that each keyword calls for."""
+    found: dict[bytes, list[int]] = {}
+    for rule in rules():
+        for keyword in rule.keywords:
+            found.setdefault(keyword, []).append(rule.rank)
+    return found
+
+
 def _contained(spans: list[tuple[int, int]], start: int, end: int) -> bool:
     return any(a <= start and end <= b for a, b in spans)
 
@@ -138,8 +220,6 @@ def find_licenses(text: str | None) -> dict:
     words = (text or "").encode().lower().translate(_TO_SPACE).split()
     out = {"n_words": len(words), "n_base": 0, "first_word": None, "last_word": None, "base_labels": [], "labels": [], "score": 0.0}
     line = b" " + b" ".join(words) + b" "
-    if not any(hint in line for hint in HINTS):
-        return out
     places, base = [], set()
     for phrase, label in PHRASES.items():
         wanted, at = f" {phrase} ".encode(), -1
@@ -147,13 +227,13 @@ def find_licenses(text: str | None) -> dict:
             places.append(line.count(b" ", 0, at))
             base.add(label)
     kept, labels = [], set()
-    for rule in rules():
-        if rule.keyword in line:
-            for m in rule.pattern.finditer(line):
-                if not _contained(kept, *m.span()):
-                    kept.append(m.span())
-                    labels.add(rule.label)
-                    out["score"] = max(out["score"], rule.score)
+    called = {rank for keyword, ranks in _by_keyword().items() if keyword in line for rank in ranks}
+    for rule in (rules()[rank] for rank in sorted(called)):
+        for m in rule.pattern.finditer(line):
+            if not _contained(kept, *m.span()):
+                kept.append(m.span())
+                labels.add(rule.label)
+                out["score"] = max(out["score"], rule.score)
     if places:
         out |= {"n_base": len(places), "first_word": min(places), "last_word": max(places), "score": max(out["score"], 0.5)}
     return out | {"base_labels": sorted(base), "labels": sorted(base | labels)}
