@@ -5,6 +5,8 @@ compression finds: a string that stands near a word such as "key" or
 "bearer" is reported if it adds almost its own length to the compressed
 size of the text around it, where the compressor already knows common
 identifiers.  Names and paths compress well there, random strings don't.
+What directly follows such a string, like the next line of a key, stands near
+the word too, and a private key between its BEGIN and END marks is one find.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ SENSITIVE = re.compile(
 )
 BEFORE, AROUND = 48, 256
 
+#: A private key with its marks.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----((?:[^-]|-(?!----))*+)-----END \1-----")
+
 #: The marginal compressed bytes per character from which a candidate counts as random; hex has about 0.5, base64 0.75.
 LEAST_NOVELTY = 0.45
 
@@ -93,15 +98,22 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
         taken = list(found)
+        if "PRIVATE KEY" in text:
+            blocks = [("novel", *m.span()) for m in KEY_BLOCK.finditer(text) if CANDIDATE.search(m[2])]
+            found += blocks
+            taken += blocks
+        sensitive, last = False, 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for _, a, b in taken):
+            over = [kind for kind, a, b in taken if a < end and start < b]
+            follows = sensitive and start - last <= BEFORE and not any(map(str.isalnum, text[last:start]))
+            sensitive = follows or "assign" in over or bool(SENSITIVE.search(text, max(0, start - BEFORE), start))
+            last = end
+            if over or not sensitive:
                 continue
             value = m[0]
             if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
                 continue
-            if not SENSITIVE.search(text, max(0, start - BEFORE), start):
-                continue
             if novelty(value, text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= LEAST_NOVELTY:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
