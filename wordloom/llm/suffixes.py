@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.batches import as_batch, pieces, whole_runs
 from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
 from wordloom.llm.repeats import ANCHOR_PLACE, ANCHOR_ROWS, GIVEN_ID, named_texts, packed, repeated_places, row_names
-from wordloom.session import ship_package
+from wordloom.session import new_work_dir, ship_package
 
 #: Bytes of a string that counts as a repeat.
 LENGTH = 50
@@ -252,12 +252,16 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
-    compared = (
+    # Long groups are cut into parts, which differ if they are made anew.  So they are made once, for all that reads them.
+    path = new_work_dir(docs.sparkSession, "repeated_strings")
+    (
         texts.join(hits, ["doc_id", "version"])
         .mapInArrow(_fragments, "key bigint, doc_id bigint, version smallint, start int, n int, before int, body binary")
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_compared, "doc_id bigint, version smallint, start int, n int, one bigint, two bigint")
+        .write.parquet(path)
     )
+    compared = docs.sparkSession.read.parquet(path)
     open_strings = compared.where("one is not null")
     least = open_strings.groupBy("one", "two").agg(F.min("doc_id").alias("least"))
     late = open_strings.join(least, ["one", "two"]).where("doc_id > least")
