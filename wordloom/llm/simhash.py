@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import as_batch, whole_runs
@@ -155,6 +155,24 @@ def near_fingerprints(codes: DataFrame, distance: int) -> DataFrame:
     return dealt.select("key", "code").mapInArrow(_linker(distance), "a bigint, b bigint").distinct()
 
 
+def _coded(docs: DataFrame, shingle: int, *more: Column) -> DataFrame:
+    """doc_id, the fingerprint ``code`` and ``more`` of each row, computed once."""
+    checkpoint_root(docs.sparkSession)
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("bigint")
+    def code(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+
+    return docs.select("doc_id", code("text").alias("code"), *more).checkpoint()
+
+
+def _rooted(groups: DataFrame, distance: int) -> DataFrame:
+    """``groups``, one row per code, with the ``root`` that all codes linked to one another share."""
+    linked = connect(near_fingerprints(groups, distance)).select(F.col("node").alias("code"), "root")
+    return groups.join(linked, "code", "left").select(*groups.columns, F.coalesce("root", "code").alias("root"))
+
+
 def link_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -164,19 +182,8 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
     words, null ones included, has the fingerprint 0 and is linked like any
     other.  Repeated rows are linked and stay.
     """
-    checkpoint_root(docs.sparkSession)
-    ship_package(docs.sparkSession)
-
-    @F.pandas_udf("bigint")
-    def code(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
-
-    coded = docs.select("doc_id", code("text").alias("code")).checkpoint()
-    groups = coded.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    linked = connect(near_fingerprints(groups, distance))
-    rooted = groups.join(linked.select(F.col("node").alias("code"), "root"), "code", "left").select(
-        "code", "first_id", F.coalesce("root", "code").alias("root")
-    )
+    coded = _coded(docs, shingle)
+    rooted = _rooted(coded.groupBy("code").agg(F.min("doc_id").alias("first_id")), distance)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labelled = rooted.join(firsts, "root").select("code", "component_id")
     return coded.join(labelled, "code").select(
@@ -188,10 +195,15 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     """The rows of ``docs`` with one document of each group of linked ones, that of the smallest doc_id.
 
     Of repeated rows one stays; without any doc_id in a group, one row stays.
+    Rows in different groups all stay, also under the same doc_id or none.
     """
-    groups = link_near_duplicates(docs, shingle, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return (
-        docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-        .dropDuplicates(["doc_id"])
+    text_key = F.xxhash64("text")
+    # The smallest doc_id comes first, a null one last; equal ones are told apart by their text.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    rooted = _rooted(_coded(docs, shingle, text_key.alias("text_key")).groupBy("code").agg(first), distance)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_first"), F.col("first.text_key").alias("_first_key")
     )
+    keyed = docs.withColumn("_text_key", text_key)
+    same = keyed["doc_id"].eqNullSafe(firsts["_first"]) & (keyed["_text_key"] == firsts["_first_key"])
+    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
