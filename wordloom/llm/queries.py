@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
+from wordloom.llm import byte_pairs, contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
 from wordloom.sources.tables import table_path
 
 
@@ -92,3 +92,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of each document under word counts and under a language model, a fifth of the documents held out."""
     return scoring.score_documents(read(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of its token ids and of the text that they decode to."""
+    ranks = byte_pairs.read_ranks(tokenizer_dir)
+    text = F.coalesce("text", F.lit(""))
+    encoded = read(spark, folder, "documents").select("doc_id", byte_pairs.token_ids(spark, text, ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.token_bytes(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
