@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_pairs, contamination, hosts, licenses, mixing, quality, repeats, scoring, secrets, simhash, suffixes
+from wordloom.llm import byte_pairs, contamination, hosts, licenses, merkle, mixing, quality, repeats, scoring, secrets, simhash, suffixes
 from wordloom.sources.tables import table_path
 
 
@@ -105,3 +105,29 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_pairs.token_bytes(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a manifest of all, and whether a later copy still leads to its root.
+
+    In the later copy, one document in seven, by its id, has 1 added to n_chars.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = [F.try_add("n_chars", F.lit(1)) if c == "n_chars" else F.col(c) for c in fields]
+    is_changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    docs = read(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        merkle.record_digest([F.col(c) for c in fields]).alias("original"),
+        F.when(is_changed, merkle.record_digest(changed)).alias("changed"),
+    )
+    manifest = merkle.build_manifest(docs, F.col("lang"), [F.col("doc_id")], F.col("original"))
+    later = F.coalesce("row.changed", "leaf")
+    return manifest.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle.as_hex(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded_root(later, F.col("proof"), F.col("place")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
