@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_pairs, contamination, hosts, licenses, merkle, mixing, quality, repeats, scoring, secrets, simhash, suffixes
+from wordloom.llm import byte_pairs, contamination, hosts, licenses, merkle, mixing, quality, repeats, scoring, secrets, simhash, suffixes, whitening
 from wordloom.sources.tables import table_path
 
 
@@ -131,3 +131,9 @@ def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(merkle.as_hex(F.col("proof")), 256).alias("proof_sha256"),
         merkle.folded_root(later, F.col("proof"), F.col("place")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in their four main directions, each with variance one."""
+    whitened = whitening.whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("embedding"))
+    return whitened.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
