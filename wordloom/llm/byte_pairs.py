@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding of texts, and its way back.
 
-A text is split into pieces by a pattern; each distinct piece of a batch is
-encoded once.  Pieces of similar length stand as rows of one matrix, a token
+A text is split into pieces by a pattern; a piece is encoded once and then
+remembered, until there are too many.  Pieces of similar length stand as rows of one matrix, a token
 id in each cell.  In each round every row merges its leftmost pair of least
 rank and closes the gap, so all rows get shorter by one; rows without a pair
 left are done.  Which pairs merge is looked up for all rows at once in a hash
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +36,19 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to RANKS.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPLIT = regex.compile(PATTERN)
+
+#: The same for texts of ASCII characters only, where the standard library's patterns do and take half the time.
+ASCII_SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\s0-9A-Za-z]+|\s+(?!\S)|\s+", re.ASCII)
+
 #: Where no piece of PATTERN can go on: white space after another character.
 BREAK = regex.compile(r"(?<=\S)\s")
 
 #: Characters that are encoded at a time.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
+
+#: Pieces that are remembered before all are forgotten.
+REMEMBERED = 1 << 18
 
 #: Bytes of the longest piece that shares a matrix with others.
 LONGEST = 256
@@ -104,20 +114,29 @@ class Vocabulary:
             if token[:cut] in self.rank and token[cut:] in self.rank
         }
         self.pairs = PairTable(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int32))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with pieces: each has a number, and its ids are a span of ``ids_known``."""
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.ids_known, self.spans = np.empty(0, np.int32), np.empty((2, 0), np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         if not texts:
             return []
-        number: defaultdict[str, int] = defaultdict()
-        number.default_factory = number.__len__
-        split = regex.compile(PATTERN)
-        found = [np.fromiter(map(number.__getitem__, split.findall(text)), np.int64) for text in texts]
-        ids, starts, sizes = self._encode_pieces(list(number))
-        pieces = np.concatenate([*found, np.empty(0, np.int64)])
-        ends = np.cumsum(sizes[pieces])
-        cuts = np.cumsum([len(f) for f in found])[:-1]
-        return np.split(gather(ids, starts[pieces], sizes[pieces]), np.append(0, ends)[cuts])
+        if len(self.number) > REMEMBERED:
+            self._forget()
+        before = len(self.number)
+        split = ((ASCII_SPLIT if text.isascii() else SPLIT).findall(text) for text in texts)
+        found = [np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces)) for pieces in split]
+        ids, starts, sizes = self._encode_pieces(list(islice(self.number, before, None)))
+        self.spans = np.hstack([self.spans, [starts + len(self.ids_known), sizes]])
+        self.ids_known = np.concatenate([self.ids_known, ids])
+        starts, sizes = self.spans[:, np.concatenate(found)]
+        ends = np.append(0, np.cumsum(sizes))
+        return np.split(gather(self.ids_known, starts, sizes), ends[np.cumsum([len(f) for f in found])[:-1]])
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of all pieces in one array, with the start and the number of each piece's."""
@@ -224,7 +243,7 @@ def blocks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def encode_texts(texts: list[str | None], known: Vocabulary) -> Iterator[bytes | None]:
+def encode_texts(texts: Iterable[str | None], known: Vocabulary) -> Iterator[bytes | None]:
     """The packed token ids of each text, about BLOCK characters at a time."""
     group: list[str] = []
     size = 0
@@ -262,8 +281,8 @@ def token_ids(spark: SparkSession, text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        given = [t.as_buffer() if t.is_valid else None for t in texts.cast(pa.large_binary())]
-        decoded = [None if t is None else t.to_pybytes().decode("utf-8", "replace") for t in given]
+        given = (t.as_buffer() if t.is_valid else None for t in texts.cast(pa.large_binary()))
+        decoded = (None if t is None else t.to_pybytes().decode("utf-8", "replace") for t in given)
         return pa.array(encode_texts(decoded, vocabulary(shared.value)), pa.binary())
 
     return encoded(text)
