@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("plot_lines", "movie_tsv", "character_tsv", "stop_terms", "editor_log", "session_lines")
+TABLES = ("plot_lines", "movie_tsv", "character_tsv", "stop_terms", "editor_log", "session_lines", "feed_lines")
 
 
 def norm(v):

@@ -34,6 +34,17 @@ SESSION_LINES = T.StructType(
         T.StructField("arrived_at", T.TimestampType()),
     ]
 )
+FEED_LINES = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("producer", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("last", T.BooleanType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "plot_lines": PLOT_LINES,
@@ -42,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "stop_terms": STOP_TERMS,
     "editor_log": EDITOR_LOG,
     "session_lines": SESSION_LINES,
+    "feed_lines": FEED_LINES,
 }
 
 
