@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import relational as rel
+from wordloom.operators.separation import separation
 from wordloom.sources.sinks import write_kv_text
 from wordloom.sources.tables import read_table
 
@@ -92,6 +93,11 @@ def approx_distinct_actors(spark: SparkSession, folder: str) -> DataFrame:
     return rel.distinct_actor_estimates(_cast(spark, folder))
 
 
+def actor_separation(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """``name, steps``: shared casts that lead from one actor, by default the busiest, to every other."""
+    return separation(_cast(spark, folder), start)
+
+
 def write_movie_cast_lines(lines: DataFrame, path: str, parts: int | None = None) -> None:
     """``key<TAB>line`` text ordered by key numerically, replacing ``path``."""
     write_kv_text(lines, path, ["key", "line"], order_by=[F.col("key")], parts=parts)
