@@ -9,12 +9,14 @@ may count a row twice.  All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from support import rows
 from wordloom.operators import commands, corpus, index, sessions
-from wordloom.plans import streams
+from wordloom.plans import messages, streams
 from wordloom.sources.tables import SCHEMAS
 from wordloom.streaming import counters, message_log
 
@@ -39,9 +41,8 @@ def test_word_counts_survive_restarts(spark, scratch):
     for part in CORPUS_PARTS:
         _append(spark, part, "plot_lines", source)
         counters.start_update_counts(streams.word_counts_stream(_stream(spark, "plot_lines", source)), work).awaitTermination()
-        if part is CORPUS_PARTS[1]:
-            # Fold the change log so far into a snapshot; later batches add to it.
-            assert counters.compact_counts(spark, work, ["term"], ["count"]) is not None
+        so_far = index.term_counts(corpus.term_occurrences(corpus.parse_corpus(spark.read.schema(SCHEMAS["plot_lines"]).parquet(source))))
+        assert rows(counters.current_counts(spark, work, ["term"], ["count"])) == rows(so_far)
     # A restart with no new input changes nothing.
     counters.start_update_counts(streams.word_counts_stream(_stream(spark, "plot_lines", source)), work).awaitTermination()
     got = rows(counters.current_counts(spark, work, ["term"], ["count"]))
@@ -125,22 +126,40 @@ def test_message_log_ingest_and_subscribers(spark, scratch):
     assert logged.where(F.col("ingest_ts").isNull()).count() == 0
     early = message_log.delivered(spark, early_out).drop("batch_id")
     late = message_log.delivered(spark, late_out).drop("batch_id")
-    assert rows(early) == rows(logged) == rows(late)
+    assert rows(early.drop("position")) == rows(logged)
+    # Both have each message at the same position, in the order of the log.
+    in_order = [tuple(r) for r in logged.orderBy(*message_log.LOG_ORDER).collect()]
+    for received in (early, late):
+        got = received.orderBy("position").select("position", *logged.columns).collect()
+        assert [tuple(r) for r in got] == [(i, *row) for i, row in enumerate(in_order, 1)]
 
 
-def test_release_waits_for_earlier_lines():
-    import numpy as np
+class _Map(dict):
+    """What a processor keeps in its map state, as a dictionary."""
+
+    containsKey, getValue, updateValue, removeKey, iterator = dict.__contains__, dict.get, dict.__setitem__, dict.pop, dict.items
+
+
+def _ordered(sentinel=".bye"):
+    """A processor outside a stream, with the progress of one session."""
+    processor = message_log.ReleasedMessages(sentinel)
+    processor.progress, processor.lines = SimpleNamespace(get=lambda: None), _Map()
+    return processor, processor.figures()
+
+
+def _take(processor, at, *lines):
+    """The numbers of the lines released by (seq, message), one after another."""
+    row = lambda seq, message: {"seq": seq, "msg_id": seq, "producer": "p", "message": message, "arrived_at": None, "last": False}
+    return [released[0] for line in lines for released in processor.take(at, row(*line))]
+
 
-    seq = np.array([0, 2, 3])
-    hit = np.array([False, False, True])
-    released, waiting, next_seq, cut = message_log._release(seq, hit, 0, None)
-    assert seq[released].tolist() == [0] and seq[waiting].tolist() == [2, 3] and (next_seq, cut) == (1, None)
-    seq2 = np.array([2, 3, 1, 0])
-    hit2 = np.array([False, True, False, False])
-    released, waiting, next_seq, cut = message_log._release(seq2, hit2, next_seq, cut)
-    assert sorted(seq2[released].tolist()) == [0, 1, 2] and len(waiting) == 0 and (next_seq, cut) == (3, 3)
-    released, waiting, next_seq, cut = message_log._release(np.array([1, 4]), np.array([False, False]), next_seq, cut)
-    assert released.tolist() == [0] and len(waiting) == 0 and (next_seq, cut) == (3, 3)
+def test_release_waits_for_earlier_lines():
+    processor, at = _ordered()
+    assert _take(processor, at, (0, "p:a"), (2, "p:c"), (3, "p:.bye")) == [0]
+    assert (at["next"], at["cut"], at["held"], at["waiting"]) == (1, 3, 1, 2)
+    assert _take(processor, at, (1, "p:b"), (0, "p:a")) == [1, 2, 0]
+    assert (at["next"], at["cut"], at["held"], processor.lines) == (4, 3, 0, {})
+    assert _take(processor, at, (1, "p:b"), (4, "p:d"), (3, "p:.bye")) == [1]
 
 
 def _write_session(root, producer, name, lines, trailing_newline=True):
@@ -191,28 +210,27 @@ def test_session_files_publish_and_resubscribe(spark, scratch):
     assert sorted(r.message for r in batch.collect()) == expected
 
 
-def test_session_in_many_batches_out_of_order():
-    """The cut function gives the same rows however a session's lines are dealt out over batches."""
-    import random
-
-    import pandas as pd
-
-    from wordloom.streaming import message_log
-
-    class State:
-        """Keeps what the function stores between micro-batches."""
-
-        exists, get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    lines = ["p:hello"] * 30 + ["p:.bye"] + ["p:after"] * 9
-    rows = [(i, 7, i, "p", m) for i, m in enumerate(lines)]
-    random.Random(2).shuffle(rows)
-    state, released = State(), []
-    cut = message_log._cut_function(".bye")
-    for at in range(0, len(rows), 8):
-        frames = [pd.DataFrame(rows[k : k + 2], columns=message_log._COLUMNS) for k in range(at, min(at + 8, len(rows)), 2)]
-        released += [seq for out in cut((7,), iter(frames), state) for seq in out["seq"]]
-    assert sorted(released) == list(range(30))
+def test_session_out_of_order():
+    """A session gives the same rows in the same order however its lines arrive; copies count, too."""
+    lines = [(i, m) for i, m in enumerate(["p:hello"] * 30 + ["p:.bye"] + ["p:after"] * 9)]
+    for seed in range(20):
+        arriving = lines + lines[25:33]
+        random.Random(seed).shuffle(arriving)
+        processor, at = _ordered()
+        released = _take(processor, at, *arriving)
+        assert sorted(released) == sorted([*range(30), *range(25, 30)])
+        assert list(dict.fromkeys(released)) == list(range(30))
+        assert processor.lines == {} and (at["received"], at["delivered"]) == (48, 35)
+
+
+def test_three_subscribers_of_one_log(spark, scratch):
+    """All see one order, whenever they join; session 2 waits for a line that comes in the second half."""
+    lines = [(1, 0, "a", 1), (1, 1, "b", 2), (2, 1, "y", 3), (2, 2, ".bye", 4), (1, 2, "c", 5), (2, 0, "x", 6), (3, 0, "z", 7), (1, 1, "b", 8)]
+    _append(spark, [_msg(10 * s + n, s, f"p{s}", n, line, t) for s, n, line, t in lines], "session_lines", f"{scratch}/session_lines.parquet")
+    got = {}
+    for r in messages.message_log_service(spark, scratch).orderBy("subscriber", "position").collect():
+        got.setdefault(r.subscriber, []).append((r.position, r.message))
+    first, second = ["p1:a", "p1:b"], ["p1:b", "p1:c", "p2:x", "p2:y", "p3:z"]
+    assert set(got) == {"early", "middle", "late"}
+    for received in got.values():
+        assert received == list(enumerate(first + second, 1))

@@ -1,14 +1,9 @@
 """Running counts kept in checkpointed streaming state.
 
 A streaming aggregation keeps its counts in the state store under the
-query's checkpoint.  In ``update`` mode each micro-batch emits only the keys
-that changed, with their new totals, and ``foreachBatch`` writes them to
-``changes/batch_id=N``.  The current result is the largest value per key
-over all change files, because counts never decrease.
-
-This makes restarts safe without any transactional sink: a batch that is
-replayed after a failure overwrites its own ``batch_id`` folder with the
-same totals, and even a duplicate copy could not change a maximum.
+query's checkpoint.  The current totals are read from there, as of the last
+finished batch, so there is no output to keep in step with the state: a
+batch that is replayed after a failure starts from the totals before it.
 """
 
 from __future__ import annotations
@@ -26,26 +21,12 @@ def start_update_counts(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation and log its changed rows under ``work_dir``.
+    """Keep the counts of a streaming ``groupBy(...).agg(...)`` in state under ``work_dir``.
 
-    ``counts`` is a streaming ``groupBy(...).agg(...)`` whose values only
-    grow.  Progress and state live in ``work_dir/checkpoint``; restarting
-    with the same ``work_dir`` resumes exactly where the last committed batch
-    ended.
+    Restarting with the same ``work_dir`` resumes exactly where the last
+    committed batch ended.
     """
-    changes = f"{work_dir}/changes"
-    spark = counts.sparkSession
-    empty = spark.createDataFrame([], counts.schema)
-    empty.write.mode("overwrite").parquet(f"{changes}/batch_id=-1")
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-    )
+    writer = counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{work_dir}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -53,57 +34,8 @@ def start_update_counts(
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, work_dir: str) -> int | None:
-    """Highest ``upto`` of a completed snapshot under ``work_dir``, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{work_dir}/snapshots")
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto=") :]))
-    return max(done) if done else None
-
-
 def current_counts(spark: SparkSession, work_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest total of every key logged by ``start_update_counts``.
-
-    Reads the newest completed snapshot (see ``compact_counts``) and only the
-    change files written after it; without a snapshot, all change files.
-    """
-    changes = spark.read.parquet(f"{work_dir}/changes")
-    upto = _latest_snapshot(spark, work_dir)
-    if upto is not None:
-        recent = changes.where(F.col("batch_id") > upto).drop("batch_id")
-        snapshot = spark.read.parquet(f"{work_dir}/snapshots/upto={upto}")
-        changes = snapshot.unionByName(recent)
-    else:
-        changes = changes.drop("batch_id")
-    return changes.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
-
-
-def compact_counts(spark: SparkSession, work_dir: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
-    """Fold all change files up to the newest batch into one snapshot.
-
-    Writes ``snapshots/upto=N`` (N the newest batch id present) and returns
-    N.  Readers switch to it only once its ``_SUCCESS`` marker exists, and a
-    batch committed meanwhile has a larger id, so it is still read from the
-    change files.  Nothing is deleted; old change files can be removed by
-    whoever manages the folder once a snapshot covers them.
-    """
-    ids = spark.read.parquet(f"{work_dir}/changes").agg(F.max("batch_id")).first()[0]
-    if ids is None or ids < 0:
-        return None
-    changes = spark.read.parquet(f"{work_dir}/changes").where(F.col("batch_id") <= ids).drop("batch_id")
-    upto = _latest_snapshot(spark, work_dir)
-    if upto is not None:
-        changes = spark.read.parquet(f"{work_dir}/snapshots/upto={upto}").unionByName(
-            spark.read.parquet(f"{work_dir}/changes").where((F.col("batch_id") > upto) & (F.col("batch_id") <= ids)).drop("batch_id")
-        )
-    totals = changes.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
-    totals.write.mode("overwrite").parquet(f"{work_dir}/snapshots/upto={ids}")
-    return int(ids)
+    """The latest totals kept by ``start_update_counts``, with the given names for keys and counts in their order."""
+    state = spark.read.format("statestore").load(f"{work_dir}/checkpoint")
+    fields = [(part, field) for part in ("key", "value") for field in state.schema[part].dataType.fieldNames()]
+    return state.select(*[F.col(part)[field].alias(name) for (part, field), name in zip(fields, [*keys, *values], strict=True)])

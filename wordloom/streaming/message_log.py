@@ -1,30 +1,28 @@
 """A durable, append-only message log fed by many producers.
 
 Producers' session lines arrive as a stream, possibly late and possibly
-twice.  ``cut_sessions`` keeps one small state per session and releases a
-row only once every earlier line of its session has arrived, so a row is
-judged by its session's cut whatever its arrival order; rows at or after
-the first sentinel never reach the log.  ``start_ingest`` appends released
-rows, stamped with ``ingest_ts``, to a Parquet log with exactly-once file
-sink semantics.  Subscribers read the log as a stream, each with its own
-checkpoint, so a new subscriber replays the whole history and a restarted
-one resumes where it stopped.
+twice.  They are released in order (see ``wordloom.streaming.ordering``), so
+a row is judged by its session's cut whatever its arrival order.
+``start_ingest`` appends released rows, stamped with ``ingest_ts``, to a
+Parquet log with exactly-once file sink semantics.  Subscribers read the log
+as a stream, each with its own checkpoint, so a new subscriber replays the
+whole history and a restarted one resumes where it stopped.  All of them get
+the rows in one order, and each row with its position in that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wordloom.operators.sessions import SENTINEL
+from wordloom.operators.numbering import number_rows
+from wordloom.operators.sessions import SENTINEL, tag
 from wordloom.session import ship_package
+from wordloom.streaming.ordering import OrderedSessions
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -38,102 +36,39 @@ MESSAGE_SCHEMA = T.StructType(
 
 LOG_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("ingest_ts", T.TimestampType())])
 
-# Per-session state: the next seq not yet released, the cut once known, and
-# rows waiting for an earlier line of their session.
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("next_seq", T.LongType()),
-        T.StructField("cut_seq", T.LongType()),
-        T.StructField("pending_msg_id", T.ArrayType(T.LongType())),
-        T.StructField("pending_seq", T.ArrayType(T.LongType())),
-        T.StructField("pending_producer", T.ArrayType(T.StringType())),
-        T.StructField("pending_message", T.ArrayType(T.StringType())),
-    ]
-)
-
-LOG_ORDER = ("ingest_ts", "session_id", "seq")
-
-_COLUMNS = ["msg_id", "session_id", "seq", "producer", "message"]
+#: The order of the log; rows that are equal in all of these are copies.
+LOG_ORDER = ("ingest_ts", "session_id", "seq", "msg_id")
 
 
-_NONE = np.empty(0, dtype=np.int64)
+class ReleasedMessages(OrderedSessions):
+    """Gives each message as soon as nothing before it in its session is missing."""
 
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        at = self.figures()
+        for row in rows:
+            for seq, msg_id, producer, message, _ in self.take(at, row):
+                yield Row(msg_id=msg_id, session_id=key[0], seq=seq, producer=producer, message=message)
+        self.progress.update(tuple(at.values()))
 
-def _release(seq: np.ndarray, hit: np.ndarray, next_seq: int, cut_seq: int | None):
-    """Decide which of a session's known rows to release and which to hold.
-
-    ``seq`` and ``hit`` (message holds the sentinel) describe the rows.
-    Returns ``(released, pending, next_seq, cut_seq)`` with ``released`` and
-    ``pending`` as row indexes.  Rows below ``next_seq`` were already judged
-    and are late copies: released unless the cut precedes them.  Otherwise
-    the contiguous run of seqs from ``next_seq`` is released up to the first
-    sentinel; rows after a gap wait for the missing line.
-    """
-    if cut_seq is not None:
-        return np.flatnonzero(seq < cut_seq), _NONE, next_seq, cut_seq
-    late = seq < next_seq
-    rest = ~late
-    seqs = np.unique(seq[rest])
-    gaps = np.flatnonzero(seqs != next_seq + np.arange(len(seqs)))
-    end = next_seq + (int(gaps[0]) if len(gaps) else len(seqs))
-    in_run = rest & (seq < end)
-    hit_seqs = seq[in_run & hit]
-    if len(hit_seqs):
-        cut_seq = int(hit_seqs.min())
-        return np.flatnonzero(late | (in_run & (seq < cut_seq))), _NONE, cut_seq, cut_seq
-    return np.flatnonzero(late | in_run), np.flatnonzero(rest & (seq >= end)), end, None
-
-
-def _cut_function(sentinel: str):
-    def cut(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        next_seq, cut_seq, held = 0, None, None
-        if state.exists:
-            next_seq, cut_seq, p_id, p_seq, p_prod, p_msg = state.get
-            next_seq = int(next_seq)
-            cut_seq = None if cut_seq is None else int(cut_seq)
-            if p_seq:
-                held = pd.DataFrame(
-                    {
-                        "msg_id": np.asarray(p_id, dtype=np.int64),
-                        "session_id": np.full(len(p_seq), key[0], dtype=np.int64),
-                        "seq": np.asarray(p_seq, dtype=np.int64),
-                        "producer": p_prod,
-                        "message": p_msg,
-                    }
-                )
-        # One batch at a time: only rows that wait for an earlier line are carried on.
-        for batch in batches:
-            rows = batch[_COLUMNS] if held is None else pd.concat([batch[_COLUMNS], held], ignore_index=True)
-            seq = rows["seq"].to_numpy(dtype=np.int64)
-            hit = np.fromiter((m is not None and sentinel in m for m in rows["message"]), dtype=bool, count=len(rows))
-            released, waiting, next_seq, cut_seq = _release(seq, hit, next_seq, cut_seq)
-            held = rows.take(waiting) if len(waiting) else None
-            if len(released):
-                yield rows.take(released)
-        waits = [] if held is None else [held[c].tolist() for c in ("msg_id", "seq", "producer", "message")]
-        state.update((next_seq, cut_seq, *(waits or ([], [], [], []))))
-
-    return cut
-
-
-def tag_stream(lines: DataFrame) -> DataFrame:
-    """Streaming session lines as tagged messages ``producer:line``."""
-    return lines.select(
-        "msg_id", "session_id", "seq", "producer", F.concat("producer", F.lit(":"), "line").alias("message")
-    )
 
+def cut_sessions(lines: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
+    """Release the messages of streaming session lines that precede their session's sentinel.
 
-def cut_sessions(messages: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
-    """Release streaming messages that precede their session's sentinel.
-
-    State is two numbers per session, kept for good, plus the rows that
-    still wait for an earlier line.  Nothing is dropped after some time: a
-    session whose missing line arrives late is released as a whole.
+    A session keeps a few numbers in state for good, and the rows that wait
+    for an earlier line.  Nothing is dropped after some time: a session whose
+    missing line arrives late is released as a whole.
     """
-    ship_package(messages.sparkSession)
-    return messages.groupBy("session_id").applyInPandasWithState(
-        _cut_function(sentinel), MESSAGE_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
+    ship_package(lines.sparkSession)
+    messages = lines.select(
+        "session_id",
+        "msg_id",
+        "seq",
+        "producer",
+        tag().alias("message"),
+        F.lit(False).alias("last"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
     )
+    return messages.groupBy("session_id").transformWithState(ReleasedMessages(sentinel), MESSAGE_SCHEMA, "append", "none")
 
 
 def start_ingest(
@@ -152,7 +87,7 @@ def start_ingest(
     log, so a restart with the same ``checkpoint`` neither loses nor repeats
     rows.
     """
-    released = cut_sessions(tag_stream(lines), sentinel).withColumn("ingest_ts", F.current_timestamp())
+    released = cut_sessions(lines, sentinel).withColumn("ingest_ts", F.current_timestamp())
     writer = (
         released.writeStream.format("parquet")
         .outputMode("append")
@@ -191,17 +126,27 @@ def start_subscriber(
 ) -> StreamingQuery:
     """Deliver the whole log history, then each new message, to one subscriber.
 
-    Each micro-batch is sorted by ``ingest_ts, session_id, seq`` and written
-    to ``out_path/batch_id=N`` (and, with ``text_path``, as ``producer:line``
-    text lines).  A replayed batch overwrites its own folder, so delivery is
-    exactly once.  A new ``checkpoint`` replays from the start of the log.
+    Each micro-batch is written in the order of the log to
+    ``out_path/batch_id=N`` (and, with ``text_path``, as ``producer:line``
+    text lines).  ``position`` numbers the delivered rows from 1 on; as every
+    subscriber gets whole ingest batches in the order they were committed, a
+    row has the same position for all.  A replayed batch overwrites its own
+    folder, so delivery is exactly once.  A new ``checkpoint`` replays from
+    the start of the log.
     """
 
+    def last_position(batch_id: int) -> str:
+        # Spark leaves out folders with an underscore when it reads ``out_path``.
+        return f"{out_path}/_last_positions/batch_id={batch_id}"
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.orderBy(*LOG_ORDER)
+        before = spark.read.schema("position bigint").parquet(last_position(batch_id - 1)).first()[0] if batch_id else 0
+        ordered = number_rows(batch, [F.col(c) for c in LOG_ORDER]).withColumn("position", F.col("position") + before)
         ordered.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         if text_path:
             ordered.select("message").write.mode("overwrite").text(f"{text_path}/batch_id={batch_id}")
+        last = ordered.agg(F.coalesce(F.max("position"), F.lit(before)).cast("bigint").alias("position"))
+        last.write.mode("overwrite").parquet(last_position(batch_id))
 
     writer = (
         stream_log(spark, log_path)
@@ -216,5 +161,5 @@ def start_subscriber(
 
 
 def delivered(spark: SparkSession, out_path: str) -> DataFrame:
-    """Everything a subscriber has received, with its ``batch_id``."""
+    """Everything a subscriber has received, with its ``position`` and ``batch_id``."""
     return spark.read.parquet(out_path)
