@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import glob
+import math
 import re
 
+import pytest
+
 from wordloom.plans import corpus as corpus_jobs
 from wordloom.plans import logs as log_jobs
 from wordloom.plans import movies as movie_jobs
+from wordloom.sources.sinks import read_parts
 from wordloom.sources.text import read_lines
 
 
@@ -69,7 +73,7 @@ def test_text_file_lines_keep_order(spark, scratch):
 def test_stored_index_reads_only_wanted_shards(spark, small, scratch):
     corpus_jobs.build_term_index(spark, small, f"{scratch}/index")
     terms = ["the", "his", "no-such-term"]
-    got = corpus_jobs.stored_index_lookup(spark, f"{scratch}/index", terms)
+    got = corpus_jobs.lookup_stored_index(spark, f"{scratch}/index", terms)
     want = corpus_jobs.index_term_lookup(spark, small, terms)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
@@ -120,17 +124,22 @@ def test_spread_only_widens_narrow_scans(spark, small):
 
 
 def test_command_line_jobs_write_their_outputs(spark, small, scratch):
-    from wordloom.__main__ import JOBS, main
+    from wordloom.__main__ import JOBS, LINE_JOBS, main
 
     for job in sorted(JOBS):
-        assert main([job, small, f"{scratch}/{job}", "--parts", "2"]) == 0
-        assert glob.glob(f"{scratch}/{job}/**/part-*", recursive=True)
+        parts = ["--parts", "2"]
+        if job not in LINE_JOBS:
+            # A report is one file, so a number of files is refused and not left out of account.
+            with pytest.raises(SystemExit):
+                main([job, small, f"{scratch}/{job}", *parts])
+            parts = []
+        assert main([job, small, f"{scratch}/{job}", *parts]) == 0
+        files = glob.glob(f"{scratch}/{job}/**/part-*", recursive=True)
+        assert len(files) == 2 if parts else files
     assert _lines(f"{scratch}/corpus_token_total") == [str(corpus_jobs.corpus_token_total(spark, small).first().total)]
 
 
 def test_fail_mode_stops_on_real_invalid_lines(spark, data_root):
-    import pytest
-
     folder = f"{data_root}/sf0.1"
     assert movie_jobs.movie_rejects(spark, folder).count() > 0
     with pytest.raises(Exception, match="invalid line"):
@@ -146,3 +155,57 @@ def test_smoothed_and_top_word_reports(spark, small, scratch):
     top = [line.split("\t") for line in _lines(f"{scratch}/top")]
     assert len(top) == 10
     assert [int(c) for _, c in top] == sorted((int(c) for _, c in top), reverse=True)
+
+
+def test_exact_number_of_files_in_one_order(spark, small, scratch):
+    """Any number of parts gives the same lines in the same places, and replaces an earlier run."""
+    words = corpus_jobs.word_frequency_without_stopwords(spark, small)
+    expected = [f"{r['term']}\t{r['count']}" for r in sorted(words.collect(), key=lambda r: (-r["count"], r["term"].encode()))]
+    for parts in (1, 7, 3):
+        corpus_jobs.write_word_frequency(words, f"{scratch}/words", parts)
+        assert len(glob.glob(f"{scratch}/words/part-*")) == parts
+        got = sorted(map(tuple, read_parts(spark, f"{scratch}/words").collect()), key=lambda r: r[1])
+        assert [r[1:] for r in got] == list(enumerate(expected, 1))
+        assert [r[0] for r in got] == sorted(r[0] for r in got) and {r[0] for r in got} == set(range(parts))
+
+
+def test_files_without_lines(spark, scratch):
+    """Two lines in five files, and none in three; a carriage return doesn't end a line."""
+    words = spark.createDataFrame([("b\rc", 1), ("a ", 1)], "term string, count long")
+    corpus_jobs.write_word_frequency(words, f"{scratch}/few", 5)
+    assert len(glob.glob(f"{scratch}/few/part-*")) == 5
+    assert sorted(r[1:] for r in map(tuple, read_parts(spark, f"{scratch}/few").collect())) == [(1, "a \t1"), (2, "b\rc\t1")]
+    corpus_jobs.write_word_frequency(words.where("count = 0"), f"{scratch}/none", 3)
+    assert len(glob.glob(f"{scratch}/none/part-*")) == 3 and read_parts(spark, f"{scratch}/none").isEmpty()
+
+
+def test_stored_index_takes_terms_as_they_are(spark, small):
+    look_up = lambda terms: {r.term: r.postings for r in corpus_jobs.stored_index_lookup(spark, small, terms).collect()}
+    every = {r.term: r.postings for r in corpus_jobs.inverted_index(spark, small).collect()}
+    assert look_up(["the", "His", "his", "his", "", None, "no-such-term"]) == {t: every[t] for t in ("the", "his")}
+    assert look_up([]) == {}
+
+
+def test_genres_and_search_by_hand(spark, scratch):
+    """Made-up plots: movie 1 is a drama and a war film, movie 2 a drama, movie 3 has no usable genres."""
+    tsv = lambda key, title, genres: f"{key}\tx\t{title}" + "\t" * 6 + genres
+    movies = [tsv(1, "One", '{"/m/1": "Drama", "/m/2": "War"}'), tsv("01", "Uno", '{"/m/1": "Drama", "n": 5}'), tsv(2, "Two", '{"a": "Drama"}'), tsv(3, "Three", '{"a": "War"} x')]
+    plots = ["1\tcafé war war", "2\tcafé", "3\tcafé Well-known", "4\twell"]
+    for name, lines in (("movie_tsv", movies), ("plot_lines", plots)):
+        spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").write.parquet(f"{scratch}/{name}.parquet")
+    got = {(r.genre, r.term): (r.tf, r.documents, round(r.lift, 6)) for r in corpus_jobs.genre_vocabulary(spark, scratch).collect()}
+    # Eight words in all: café 3, war 2, well 2, known 1.
+    assert got == {
+        ("Drama", "café"): (2, 2, round((2 / 4) / (3 / 8), 6)),
+        ("Drama", "war"): (2, 1, round((2 / 4) / (2 / 8), 6)),
+        ("War", "café"): (1, 1, round((1 / 3) / (3 / 8), 6)),
+        ("War", "war"): (2, 1, round((2 / 3) / (2 / 8), 6)),
+    }
+    search = lambda query: {r.doc_id: (r.matched, round(r.score, 6), r.titles) for r in corpus_jobs.ranked_movie_search(spark, scratch, query).collect()}
+    assert search("CAFÉ, well. café nowhere") == {
+        "1": (1, round(math.log(4 / 3), 6), ["One", "Uno"]),
+        "2": (1, round(math.log(4 / 3), 6), ["Two"]),
+        "3": (2, round(math.log(4 / 3) + math.log(4 / 2), 6), ["Three"]),
+        "4": (1, round(math.log(4 / 2), 6), []),
+    }
+    assert search(" -. ") == {}

@@ -3,8 +3,8 @@
     python -m wordloom JOB INPUT_FOLDER OUTPUT_PATH [--parts N] [--master URL]
 
 INPUT_FOLDER holds the input tables; OUTPUT_PATH is replaced.  ``--parts``
-sets the number of part files of the line outputs (they stay globally
-ordered).  Under spark-submit the cluster's session is used.
+sets the number of part files of the jobs in LINE_JOBS (they stay globally
+ordered); the other jobs write reports, one file each.  Under spark-submit the cluster's session is used.
 """
 
 from __future__ import annotations
@@ -21,15 +21,15 @@ from wordloom.sources.sinks import write_total
 
 
 def _word_frequency(spark, src, out, parts):
-    corpus.write_word_frequency(corpus.word_frequency(spark, src), out)
+    corpus.write_word_frequency(corpus.word_frequency(spark, src), out, parts)
 
 
 def _word_frequency_without_stopwords(spark, src, out, parts):
-    corpus.write_word_frequency(corpus.word_frequency_without_stopwords(spark, src), out)
+    corpus.write_word_frequency(corpus.word_frequency_without_stopwords(spark, src), out, parts)
 
 
 def _inverted_index(spark, src, out, parts):
-    corpus.write_inverted_index(corpus.inverted_index_lines(spark, src), out)
+    corpus.write_inverted_index(corpus.inverted_index_lines(spark, src), out, parts)
 
 
 def _token_total(spark, src, out, parts):
@@ -78,15 +78,19 @@ JOBS: dict[str, Callable[[SparkSession, str, str, int | None], None]] = {
     "command_frequency": _command_frequency,
 }
 
+LINE_JOBS = ("word_frequency", "word_frequency_without_stopwords", "inverted_index", "movie_cast_lines")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m wordloom", description="Run a wordloom job and write its text output.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder holding the input tables")
     parser.add_argument("output", help="output folder, replaced")
-    parser.add_argument("--parts", type=int, default=None, help="number of part files for line outputs")
+    parser.add_argument("--parts", type=int, default=None, help=f"number of part files of {', '.join(LINE_JOBS)}")
     parser.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
     args = parser.parse_args(argv)
+    if args.parts is not None and (args.parts < 1 or args.job not in LINE_JOBS):
+        parser.error(f"--parts takes a positive number, with one of {', '.join(LINE_JOBS)}")
     active = SparkSession.getActiveSession()
     spark = active if active is not None and args.master is None else build_session(args.master or "local[*]")
     JOBS[args.job](spark, args.input, args.output, args.parts)

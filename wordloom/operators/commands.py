@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.functions.logattrs import attribute_after_last, int_attribute_after_last, trim_leading
 
@@ -210,6 +211,20 @@ def _combine_summaries(summaries: Column) -> Column:
     return F.aggregate(summaries, start, step)
 
 
+def _fold_keys(events: DataFrame, width: int) -> tuple[Column, Column]:
+    """Two levels of grouping of a log's lines that keep their order: chunks, and blocks of chunks.
+
+    Numbered lines go ``width`` to a chunk, and so do chunks to a block.
+    Lines of text files have no numbers, but the file, the start of the split
+    and a place that increases within it: chunks divide up a split, and a
+    split is a block.
+    """
+    if isinstance(events.schema["line_no"].dataType, T.StructType):
+        split = F.struct("line_no.file", "line_no.block")
+        return F.struct(split.alias("split"), F.expr(f"line_no.pos div {width}").alias("number")), F.col("chunk.split")
+    return F.expr(f"line_no div {width}"), F.expr(f"chunk div {width}")
+
+
 def smoothed_duration(
     events: DataFrame,
     chunk_lines: int = FOLD_CHUNK_LINES,
@@ -245,13 +260,14 @@ def smoothed_duration(
     dur = F.try_subtract("ts2", "ts")
     item = F.when(is_dur & dur.isNotNull(), F.struct(F.col("line_no").alias("n"), dur.cast("double").alias("d")))
     width = int(chunk_lines)
+    chunk, block = _fold_keys(events, width)
     source = events if logs is None else parsed_once(events).where(is_dur & dur.isNotNull())
-    chunks = source.groupBy("log_name", F.expr(f"line_no div {width}").alias("chunk")).agg(
+    chunks = source.groupBy("log_name", chunk.alias("chunk")).agg(
         F.sort_array(F.collect_list(item)).alias("items")
     )
     level1 = chunks.select("log_name", "chunk", _fold_chunk(F.col("items")).alias("s"))
     level2 = (
-        level1.groupBy("log_name", F.expr(f"chunk div {width}").alias("block"))
+        level1.groupBy("log_name", block.alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("chunk", "s"))).alias("parts"))
         .select("log_name", "block", _combine_summaries(F.transform("parts", lambda p: p["s"])).alias("s"))
     )

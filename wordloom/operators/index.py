@@ -79,6 +79,23 @@ def tf_idf(tdc: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def group_vocabulary(tdc: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """``group, term, tf, documents, lift`` from the groups that each doc_id belongs to.
+
+    ``lift`` is the term's share of all term occurrences in the group's
+    documents over its share in the whole corpus.  A document counts fully in
+    each of its groups.
+    """
+    used = tdc.join(groups, "doc_id").groupBy(group, "term").agg(
+        F.sum("tf").cast("bigint").alias("tf"), F.count(F.lit(1)).alias("documents")
+    )
+    sizes = used.groupBy(group).agg(F.sum("tf").alias("size"))
+    counts = tdc.groupBy("term").agg(F.sum("tf").alias("count"))
+    total = tdc.agg(F.sum("tf")).scalar()
+    lift = (F.col("tf") / F.col("size")) / (F.col("count") / total)
+    return used.join(sizes, group).join(counts, "term").select(group, "term", "tf", "documents", lift.alias("lift"))
+
+
 def lookup_terms(tdc: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Index rows whose term is one of ``terms``, matched exactly.
 
@@ -117,11 +134,11 @@ def term_shard(term, shards: int = INDEX_SHARDS):
 def write_term_index(tdc: DataFrame, path: str, shards: int = INDEX_SHARDS) -> None:
     """Store ``term, doc_id, tf`` partitioned by term shard, replacing ``path``.
 
-    Rows are clustered by shard before writing, so each task writes few
-    files and a shard folder holds every pair of its terms.
+    Each task writes a range of shards, terms and documents, so it makes few
+    files, and a very frequent term is spread over several tasks.
     """
     stored = tdc.withColumn("shard", term_shard(F.col("term"), shards))
-    stored.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+    stored.repartitionByRange("shard", "term", "doc_id").sortWithinPartitions("shard", "term", "doc_id").write.mode("overwrite").partitionBy("shard").parquet(path)
 
 
 def read_term_index(spark, path: str, terms: Sequence[str], shards: int = INDEX_SHARDS) -> DataFrame:
@@ -129,8 +146,9 @@ def read_term_index(spark, path: str, terms: Sequence[str], shards: int = INDEX_
 
     The shard of each literal term folds to a constant, so the filter prunes
     partitions: only the folders of the wanted shards are listed and read.
+    Null matches nothing.
     """
-    wanted = sorted(set(terms))
+    wanted = sorted({t for t in terms if t is not None})
     stored = spark.read.parquet(path)
     if not wanted:
         return stored.where(F.lit(False)).select("term", "doc_id", "tf")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.setops import flatten, multiset_difference
 from wordloom.sources.text import parse_keyed_tsv, rejected_rows, valid_rows
 
-MOVIE_TITLE_FIELD, MOVIE_MIN_FIELDS = 2, 3
+MOVIE_TITLE_FIELD, MOVIE_MIN_FIELDS, MOVIE_GENRES_FIELD = 2, 3, 8
 CAST_NAME_FIELD, CAST_MIN_FIELDS = 8, 9
 
 
@@ -30,6 +30,20 @@ def movie_titles(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return valid_rows(parsed, "title", on_error)
 
 
+def movie_genres(lines: DataFrame) -> DataFrame:
+    """``key, genre``: the distinct genres of each movie key with valid lines.
+
+    The genres field is a JSON object; its string values are the genres, as
+    they are.  A field that isn't one, or has a key twice, gives none.
+    """
+    parsed = valid_rows(parse_keyed_tsv(lines, MOVIE_GENRES_FIELD, MOVIE_MIN_FIELDS, "genres"), "genres")
+    # The parser stops after the object; as an array's only entry, nothing can follow it.
+    whole = F.json_array_length(F.concat(F.lit("["), "genres", F.lit("]"))) == 1
+    entries = F.map_values(F.try_variant_get(F.try_parse_json(F.when(whole, F.col("genres"))), "$", "map<string,variant>"))
+    names = F.transform(F.filter(entries, lambda v: F.schema_of_variant(v) == "STRING"), lambda v: v.cast("string"))
+    return parsed.select("key", F.explode(names).alias("genre")).distinct()
+
+
 def movie_rejects(lines: DataFrame) -> DataFrame:
     """``line_no, reason`` of movie metadata lines that give no row."""
     return rejected_rows(parse_keyed_tsv(lines, MOVIE_TITLE_FIELD, MOVIE_MIN_FIELDS, "title"))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import raw_words
+from wordloom.functions.text import terms as text_terms
 from wordloom.operators import approx, corpus, index, ranking
-from wordloom.operators.relational import movie_titles
+from wordloom.operators.relational import movie_genres, movie_titles
 from wordloom.functions.numbers import parse_int64
-from wordloom.sources.sinks import write_kv_text, write_report, write_total
+from wordloom.session import new_work_dir
+from wordloom.sources.sinks import read_parts, write_kv_text, write_report, write_total
 from wordloom.sources.stoplist import stop_list as load_stop_list
 from wordloom.sources.tables import read_table, spread
 from wordloom.sources.text import read_lines
@@ -182,6 +184,13 @@ def index_term_lookup(spark: SparkSession, folder: str, terms: Sequence[str] = D
     return index.lookup_terms(index.term_doc_counts(_terms(spark, folder)), terms)
 
 
+def _with_titles(spark: SparkSession, folder: str, found: DataFrame) -> DataFrame:
+    """``found``, few documents with a doc_id, with the titles of their movies."""
+    movies = movie_titles(read_table(spark, folder, "movie_tsv")).select("key", "title")
+    joined = found.withColumn("key", parse_int64("doc_id")).join(movies, "key", "left")
+    return joined.groupBy(*found.columns).agg(F.sort_array(F.collect_list("title")).alias("titles"))
+
+
 def term_search_titles(spark: SparkSession, folder: str, term: str = "his") -> DataFrame:
     """``doc_id, tf, titles``: documents holding ``term`` with their movie titles.
 
@@ -189,9 +198,7 @@ def term_search_titles(spark: SparkSession, folder: str, term: str = "his") -> D
     and only the matching titles are grouped.
     """
     hits = index.term_doc_counts(_terms(spark, folder).where(F.col("term") == term))
-    movies = movie_titles(read_table(spark, folder, "movie_tsv")).select("key", "title")
-    joined = hits.withColumn("key", parse_int64("doc_id")).join(movies, "key", "left")
-    return joined.groupBy("doc_id", "tf").agg(F.sort_array(F.collect_list("title")).alias("titles"))
+    return _with_titles(spark, folder, hits.select("doc_id", "tf"))
 
 
 DEFAULT_SEARCH_TERMS = ("the", "his", "her")
@@ -221,24 +228,81 @@ def build_term_index(spark: SparkSession, folder: str, path: str, shards: int =
     index.write_term_index(index.term_doc_counts(_terms(spark, folder)), path, shards)
 
 
-def stored_index_lookup(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
+def lookup_stored_index(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
     """Inverted-index rows of ``terms`` from a stored index (see ``build_term_index``)."""
     return index.postings(index.read_term_index(spark, path, terms))
 
 
+def stored_index_lookup(spark: SparkSession, folder: str, terms: Sequence[str] = ("his", "love")) -> DataFrame:
+    """Inverted-index rows of ``terms``, after the index of the whole corpus has been stored.
+
+    Jobs that look terms up again keep the index: see ``build_term_index``
+    and ``lookup_stored_index``.
+    """
+    path = f"{new_work_dir(spark, 'term_index')}/index"
+    build_term_index(spark, folder, path)
+    return lookup_stored_index(spark, path, terms)
+
+
+DEFAULT_QUERY = "Well-known café"
+
+
+def ranked_movie_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """``doc_id, matched, score, titles`` of the documents that hold a term of the free text ``query``.
+
+    ``matched`` counts the query's distinct terms in the document, ``score``
+    adds up their tf-idf weights.
+    """
+    wanted = spark.range(1).select(text_terms(F.lit(query))).first()[0] or []
+    docs = _docs(spark, folder)
+    hits = index.term_doc_counts(corpus.term_occurrences(docs).where(F.col("term").isin(sorted(set(wanted)))))
+    scored = index.tf_idf(hits, docs).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("matched"), F.sum("tf_idf").alias("score")
+    )
+    return _with_titles(spark, folder, scored)
+
+
+def genre_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """``genre, term, tf, documents, lift``: how much more often a genre's plots use a term than all plots do."""
+    genres = movie_genres(read_table(spark, folder, "movie_tsv"))
+    docs = _docs(spark, folder).select("doc_id").distinct().withColumn("key", parse_int64("doc_id"))
+    return index.group_vocabulary(index.term_doc_counts(_terms(spark, folder)), docs.join(genres, "key").select("doc_id", "genre"), "genre")
+
+
 def stored_index_all_terms(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
     """``doc_id, total_tf`` of documents holding every one of ``terms``, from a stored index."""
     return index.all_terms(index.read_term_index(spark, path, terms), terms)
 
 
-def write_word_frequency(df: DataFrame, path: str) -> None:
+def write_word_frequency(df: DataFrame, path: str, parts: int | None = None) -> None:
     """``term<TAB>count`` lines, count descending, ties by term bytes."""
-    write_kv_text(df, path, ["term", "count"], order_by=ranking.by_count_desc("count", "term"))
+    write_kv_text(df, path, ["term", "count"], order_by=ranking.by_count_desc("count", "term"), parts=parts)
 
 
-def write_inverted_index(index_lines: DataFrame, path: str) -> None:
+def write_inverted_index(index_lines: DataFrame, path: str, parts: int | None = None) -> None:
     """``term<TAB>postings`` lines ordered by term bytes."""
-    write_kv_text(index_lines, path, ["term", "line"], order_by=[F.col("term")])
+    write_kv_text(index_lines, path, ["term", "line"], order_by=[F.col("term")], parts=parts)
+
+
+def write_corpus_files(spark: SparkSession, folder: str, path: str, parts: int = 1) -> dict[str, str]:
+    """Write word frequencies with and without stop words and the inverted index, ``parts`` files each.
+
+    Returns the folder of each job, below ``path``; an earlier run's output there is replaced.
+    """
+    out = {job: f"{path}/{job}" for job in ("word_frequency", "word_frequency_without_stopwords", "inverted_index")}
+    write_word_frequency(word_frequency(spark, folder), out["word_frequency"], parts)
+    write_word_frequency(word_frequency_without_stopwords(spark, folder), out["word_frequency_without_stopwords"], parts)
+    write_inverted_index(inverted_index_lines(spark, folder), out["inverted_index"], parts)
+    return out
+
+
+def corpus_job_files(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
+    """``job, part, position, line`` of every line that ``write_corpus_files`` writes, read back from the files."""
+    written = None
+    for job, path in write_corpus_files(spark, folder, new_work_dir(spark, "corpus_files"), parts).items():
+        lines = read_parts(spark, path).select(F.lit(job).alias("job"), "part", "position", "line")
+        written = lines if written is None else written.union(lines)
+    return written
 
 
 def write_top_words(df: DataFrame, path: str) -> None:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import format_two_decimals
 from wordloom.operators import commands, ranking
+from wordloom.session import new_work_dir
 from wordloom.sources.sinks import write_report
 from wordloom.sources.tables import read_table, spread
+from wordloom.sources.text import ordered_place
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +113,52 @@ def nth_quarter_hour_bucket(spark: SparkSession, folder: str, log_name: str = DE
     return ranked.select("position", "bucket", "count")
 
 
+def write_logs_as_text(log: DataFrame, path: str) -> None:
+    """Each log of ``log`` (line_no, log_name, line) as one text file, in the order of its lines.
+
+    A log's file is in the folder ``log==<log_name>`` below ``path``, which is
+    replaced.  The second sign keeps an empty name apart from a missing one.
+    """
+    named = log.select(F.concat(F.lit("="), "log_name").alias("log"), "line_no", "line")
+    ordered = named.repartition("log").sortWithinPartitions("log", "line_no")
+    ordered.select("log", "line").write.mode("overwrite").partitionBy("log").text(path)
+
+
+def read_logs_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, log_name, line`` from the files of ``write_logs_as_text``; ``line_no`` orders the lines of a log."""
+    files = spark.read.schema("value string, log string").text(path)
+    return files.select(ordered_place().alias("line_no"), F.substr("log", F.lit(2)).alias("log_name"), F.col("value").alias("line"))
+
+
+def log_statistics(events: DataFrame) -> DataFrame:
+    """``log_name, statistic, item, value``: all four statistics of every log, from its events.
+
+    ``average_time`` and ``smoothed_duration`` have one row a log,
+    ``quarter_hour`` one a bucket and ``command`` one a command key.
+    """
+    row = lambda df, name, item, value: df.select(
+        "log_name", F.lit(name).alias("statistic"), item.cast("string").alias("item"), F.col(value).cast("double").alias("value")
+    )
+    none = F.lit(None)
+    return (
+        row(commands.average_time(events), "average_time", none, "avg_time")
+        .union(row(commands.smoothed_duration(events, logs=events), "smoothed_duration", none, "smoothed"))
+        .union(row(commands.quarter_hour_counts(events), "quarter_hour", F.col("bucket"), "count"))
+        .union(row(commands.command_frequency(events, per_log=True), "command", F.col("key"), "count"))
+    )
+
+
+def log_statistics_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """All statistics of every log, read from text files as editors write them.
+
+    The files are parsed once; the statistics read the typed events.
+    """
+    work = new_work_dir(spark, "log_files")
+    write_logs_as_text(read_table(spark, folder, "editor_log"), f"{work}/logs")
+    commands.command_events(read_logs_from_text(spark, f"{work}/logs")).write.parquet(f"{work}/events")
+    return log_statistics(spark.read.parquet(f"{work}/events"))
+
+
 def write_average_time_report(df: DataFrame, path: str) -> None:
     """``log_name<TAB>avg_time`` per log, the value as ``#.##`` (half-even)."""
     shown = df.select("log_name", F.coalesce(format_two_decimals("avg_time"), F.lit("")).alias("value"))

@@ -10,9 +10,20 @@ from wordloom.functions.numbers import parse_int64
 ON_ERROR = ("drop", "fail")
 
 
-def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+def ordered_place() -> Column:
+    """Where a line of a text scan stands: file, start of the split and a number that increases within it."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, ordered: bool = False, line_sep: str | None = None) -> DataFrame:
     """Scan a text file (or folder of files) as one row per line.
 
+    LF, CR and CRLF end a line, or only ``line_sep`` if given.
+
     With ``ordered=True`` a ``line_no`` column is added that orders lines as
     they appear: the file path, the start of the file split and a
     per-partition increasing id, compared in that order.  The id alone is
@@ -20,17 +31,10 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFra
     column is a struct, so it sorts correctly without any shuffle to number
     lines.
     """
-    df = spark.read.text(path).withColumnRenamed("value", "line")
+    df = spark.read.text(path, lineSep=line_sep).withColumnRenamed("value", "line")
     if not ordered:
         return df
-    return df.select(
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-        ).alias("line_no"),
-        "line",
-    )
+    return df.select(ordered_place().alias("line_no"), "line")
 
 
 def tsv_fields(line: Column | str) -> Column:
