@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from wordloom.llm import suffixes
+import random
+
+from wordloom.llm import repeats, suffixes
 
 
 def test_fragments_are_compared_once(spark, scratch, monkeypatch):
@@ -19,3 +21,20 @@ def test_fragments_are_compared_once(spark, scratch, monkeypatch):
     docs = spark.createDataFrame([(1, text), (2, "more " + text)], "doc_id long, text string")
     kept = {r.doc_id: r.n_removed for r in suffixes.remove_repeated_strings(docs).collect()}
     assert kept == {1: 0, 2: len(text)}
+
+
+def test_texts_without_ids_keep_what_is_not_repeated(spark):
+    """Made-up texts without ids: each passage of 25 words stands in two of them, and only one of the two loses it."""
+    draw = random.Random(11)
+    words = lambda n: " ".join(f"{draw.getrandbits(40):x}" for _ in range(n))
+    texts = []
+    for _ in range(1000):
+        passage = words(25)
+        texts += [f"{words(5)} {passage} {words(5)}", f"{words(3)} {passage} {words(4)}", words(30), words(30)]
+    docs = spark.createDataFrame([(None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, version long").repartition(7)
+    lost = [r.n_removed for r in repeats.remove_repeats(docs).collect()]
+    assert sorted(lost) == [0] * 3000 + [25] * 1000
+    for r in suffixes.remove_repeated_strings(docs).collect():
+        assert r.doc_id is None and (r.n_removed == 0 or r.n_spans == 1)
+        lost.append(r.n_removed)
+    assert sum(n > 0 for n in lost[4000:]) == 1000

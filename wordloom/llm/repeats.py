@@ -34,28 +34,38 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 #: The longest anchor that a full window holds at each of PERIOD successive offsets.
 ANCHOR = WINDOW - PERIOD + 1
 
-#: Stands for a null doc_id, which comes after all others, until the result is put together.
+#: Rows without a doc_id are named by their text, from here downwards, until the result is put together.
 LAST_ID = 2**63 - 1
 
 # Rows of anchors and windows go through a shuffle by the million.  Its compression finds repeats of bytes, so what differs
 # from row to row is packed side by side around the hash: numbers with the low byte last before it, doc_id after it.
-ANCHOR_PLACE = np.dtype([("known", "u1"), ("_", "u1"), ("at", ">i4"), ("version", "<i2")])
+# An anchor's key has 48 bits of its hash, which only chooses where windows are compared, and the row's version.
+ANCHOR_PLACE = np.dtype([("known", "u1"), ("_", "V3"), ("at", ">i4")])
 ANCHOR_ROWS = "place bigint, key bigint, doc_id bigint"
 WINDOW_RUN = np.dtype([("n", "<i4"), ("lost", "u1"), ("_", "u1"), ("version", "<i2")])
 WINDOW_PLACE = np.dtype([("start", ">i4"), ("two", "<u4")])
 WINDOW_ROWS = "run bigint, place bigint, one bigint, doc_id bigint"
-
-GIVEN_ID = f"nullif(doc_id, {LAST_ID}) as doc_id"
+ANCHOR_HASH = "shiftright(key, 16)"
 
 
 def named_texts(docs: DataFrame) -> DataFrame:
-    """Rows of doc_id, version and text; ``version`` tells texts with the same doc_id apart.
+    """Rows of doc_id, version, text and given_id; ``version`` tells texts with the same doc_id apart.
 
     The two name a row in everything that is shuffled about its words.  Ids
     that are near each other compress there, unlike hashes of whole rows.
+    Texts without an id get one of the last 2^48 ids, so that their names
+    have 63 bits of a hash.
     """
-    version = F.xxhash64("text").bitwiseAND(F.lit(0x7FFF)).cast("smallint")
-    return docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), version.alias("version"), "text")
+    hashed = F.xxhash64("text")
+    name = F.coalesce("doc_id", F.lit(LAST_ID) - F.shiftrightunsigned(hashed, 16))
+    version = hashed.bitwiseAND(F.lit(0x7FFF)).cast("smallint")
+    return docs.select(name.alias("doc_id"), version.alias("version"), "text", F.col("doc_id").alias("given_id"))
+
+
+def anchor_rows(key: np.ndarray, at: np.ndarray, known: np.ndarray, doc_id: np.ndarray, version: np.ndarray) -> pa.RecordBatch:
+    """A row for each anchor: its hash, where it stands, and whether it is known to occur twice."""
+    key = key & ~np.uint64(0xFFFF) | version.astype(np.uint64)
+    return as_batch(place=packed(ANCHOR_PLACE, len(at), at=at, known=known), key=key.view(np.int64), doc_id=doc_id)
 
 
 class Words:
@@ -102,18 +112,18 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order], later[order] = twice, again
         doc_id, version = row_names(piece, words.row[at])
         key = np.where(later, mixed(key ^ doc_id.view(np.uint64) + at.astype(np.uint64)), key)
-        place = packed(ANCHOR_PLACE, len(at), at=words.number[at], version=version, known=known)
-        yield as_batch(place=place, key=key.view(np.int64), doc_id=doc_id)
+        yield anchor_rows(key, words.number[at], known, doc_id, version)
 
 
 def repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places of anchors that occur at least twice, from rows sorted by key."""
-    for rows in whole_runs(batches, "key"):
-        same = rows["key"][1:] == rows["key"][:-1]
+    hashed = (b.append_column("hash", pa.array(b.column("key").to_numpy() >> 16)) for b in batches)
+    for rows in whole_runs(hashed, "hash"):
+        same = rows["hash"][1:] == rows["hash"][:-1]
         place = rows["place"].view(ANCHOR_PLACE)
         found = (place["known"] > 0) | np.append(False, same) | np.append(same, False)
-        place = place[found]
-        yield as_batch(doc_id=rows["doc_id"][found], version=place["version"].astype(np.int16), at=place["at"].astype(np.int32))
+        version = (rows["key"][found] & 0xFFFF).astype(np.int16)
+        yield as_batch(doc_id=rows["doc_id"][found], version=version, at=place["at"][found].astype(np.int32))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +138,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_row = np.diff(anchors.offsets.to_numpy())
         # flatten() leaves out what a slice of the batch doesn't show.
         at = anchors.flatten().to_numpy() + np.repeat(words.first, per_row)
+        # Another text of the same name may be longer; its places do no harm here, as whole windows are compared.
+        at = at[at < len(words.hashes)]
         near = np.zeros(len(words.hashes) + 1, np.int32)
         first = words.first[words.row[at]]
         np.add.at(near, np.maximum(at - (WINDOW - ANCHOR), first), 1)
@@ -213,15 +225,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A word goes if a window of WINDOW words that covers it also starts in a
     document with a smaller doc_id, or earlier in the same document.  Windows
     are judged on the texts as given.  ``kept_text`` has the other words,
-    joined by single spaces.  A null text has no words; a null doc_id comes
-    after all others.  Rows with the same doc_id are the same document: a row
-    that is repeated as a whole isn't a repeat of itself, and both stay.
+    joined by single spaces.  A null text has no words.  Texts with a null
+    doc_id come after all others, each as a document of its own.  Rows with
+    the same doc_id are the same document: a row that is repeated as a whole
+    isn't a repeat of itself, and both stay.  Only doc_id and text are read.
     """
     ship_package(docs.sparkSession)
     texts = named_texts(docs)
     anchors = texts.mapInArrow(_anchors, ANCHOR_ROWS)
     hits = (
-        anchors.repartition("key").sortWithinPartitions("key")
+        anchors.repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions("key")
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
@@ -231,6 +244,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .mapInArrow(_losers, "doc_id bigint, version smallint, start int, n int")
         .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     )
-    return texts.join(runs, ["doc_id", "version"], "left").select(F.expr(GIVEN_ID), "text", "runs").mapInArrow(
+    return texts.join(runs, ["doc_id", "version"], "left").select(F.col("given_id").alias("doc_id"), "text", "runs").mapInArrow(
         _without, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
     )

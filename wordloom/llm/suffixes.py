@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import as_batch, pieces, whole_runs
+from wordloom.llm.batches import pieces, whole_runs
 from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
-from wordloom.llm.repeats import ANCHOR_PLACE, ANCHOR_ROWS, GIVEN_ID, named_texts, packed, repeated_places, row_names
+from wordloom.llm.repeats import ANCHOR_HASH, ANCHOR_ROWS, anchor_rows, named_texts, repeated_places, row_names
 from wordloom.session import new_work_dir, ship_package
 
 #: Bytes of a string that counts as a repeat.
@@ -95,9 +95,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order], later[order] = again | np.append(again[1:], False), again
         doc_id, version = row_names(piece, found.row)
         key = np.where(later, mixed(found.key ^ doc_id.view(np.uint64) + found.start.astype(np.uint64)), found.key)
-        at = found.anchor - found.begins[found.row]
-        place = packed(ANCHOR_PLACE, len(at), at=at, version=version, known=known)
-        yield as_batch(place=place, key=key.view(np.int64), doc_id=doc_id)
+        yield anchor_rows(key, found.anchor - found.begins[found.row], known, doc_id, version)
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +108,8 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Fragments(piece)
         anchors = piece.column("anchors")
         marked = np.zeros(len(found.text) + 1, bool)
-        marked[anchors.flatten().to_numpy() + np.repeat(found.begins[:-1], np.diff(anchors.offsets.to_numpy()))] = True
+        places = anchors.flatten().to_numpy() + np.repeat(found.begins[:-1], np.diff(anchors.offsets.to_numpy()))
+        marked[np.minimum(places, len(found.text))] = True  # another text of the same name may be longer
         chosen = np.flatnonzero(marked[found.anchor]) if len(found.anchor) else found.anchor
         if not len(chosen):
             continue
@@ -241,14 +240,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     is also in a document with a smaller doc_id.  Strings are judged on the
     texts as given and never reach over two documents.  ``n_spans`` counts
     the maximal removed runs, ``kept`` has the other bytes.  A null text is
-    empty; a null doc_id comes after all others.  Rows with the same doc_id
+    empty.  Texts with a null doc_id come after all others, each as a
+    document of its own.  Rows with the same doc_id
     are one document and don't remove each other's bytes.
     """
     ship_package(docs.sparkSession)
     texts = named_texts(docs)
     hits = (
         texts.mapInArrow(_anchors, ANCHOR_ROWS)
-        .repartition("key").sortWithinPartitions("key")
+        .repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions("key")
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
@@ -270,6 +270,6 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         compared.where("one is null").select(*places).union(late.select(*places))
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("runs"))
     )
-    return texts.join(runs, ["doc_id", "version"], "left").select(F.expr(GIVEN_ID), "text", "runs").mapInArrow(
+    return texts.join(runs, ["doc_id", "version"], "left").select(F.col("given_id").alias("doc_id"), "text", "runs").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
