@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The ASCII characters that separate words; any other character, also other white space, belongs to a word.
@@ -20,3 +20,11 @@ def words(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, UPPER, LOWER)
+
+
+def free_prefix(docs: DataFrame) -> str:
+    """A start that no column of ``docs`` has, for columns that are added for a while."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    return prefix

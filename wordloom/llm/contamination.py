@@ -164,4 +164,4 @@ def _leaks_of(items: Items, table: np.ndarray, texts: list[str | None]) -> list[
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select([F.col(f"`{c}`") for c in docs.columns])
+    return find_leaks(docs.select(F.struct("*").alias("row"), "text"), benchmark).where(F.size("leaks") == 0).select("row.*")

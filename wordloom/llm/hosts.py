@@ -24,6 +24,13 @@ URL_RULES = (
     ("allow", "org", "/fr/"),
 )
 
+#: Common suffixes of two labels under which sites are registered; any other suffix is one label.
+TWO_PART_SUFFIXES = """
+co.uk org.uk ac.uk gov.uk ltd.uk plc.uk com.au net.au org.au edu.au gov.au co.nz org.nz co.za org.za co.jp ne.jp or.jp
+ac.jp go.jp co.kr or.kr com.br net.br org.br gov.br com.ar com.mx com.co com.pe com.tr com.cn net.cn org.cn gov.cn
+com.hk com.tw com.sg com.my co.id co.th co.in net.in org.in co.il com.ua com.pl com.eg com.sa com.ng co.ke
+""".split()
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://``, up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -59,14 +66,18 @@ def _prior_weight(rate: Column) -> Column:
     return F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), weight))).otherwise(F.lit(1000.0))
 
 
-def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """One row per host of ``pages`` (page_id, host): host, n, good, good_rate, rate_bound.
 
     ``outcomes`` has page_id and the boolean ``good``; pages without an
     outcome, or with a null one, count for nothing.  ``good_rate`` is the mean
     of the host's beta posterior and ``rate_bound`` a bound two standard
-    deviations above it.  Without any outcome both are 1.
+    deviations above it.  Without any outcome both are 1.  The registered
+    domain of a host is one label more than its suffix, which is one of
+    ``suffixes`` (of two labels each) or the last label.
     """
+    two, three = (F.substring_index("host", ".", -n) for n in (2, 3))
+    has_two = two.isin(list(suffixes))
     known = outcomes.where("good is not null and page_id is not null").groupBy("page_id").agg(F.min("good").alias("good"))
     by_host = (
         pages.select("page_id", "host")
@@ -75,8 +86,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
         .agg(F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("good"))
         .select(
             "*",
-            F.substring_index("host", ".", -2).alias("domain"),
-            F.substring_index("host", ".", -1).alias("suffix"),
+            F.when(has_two, three).otherwise(two).alias("domain"),
+            F.when(has_two, two).otherwise(F.substring_index("host", ".", -1)).alias("suffix"),
         )
     )
     by_domain = by_host.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -90,8 +101,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     if stats[0][1] is None:
         return by_host.select("host", "n", "good", F.lit(1.0).alias("good_rate"), F.lit(1.0).alias("rate_bound"))
     shrunk = lambda k, parent: (F.col("good") + stats[k][0] * parent) / (F.col("n") + stats[k][0])
-    suffixes = by_suffix.select("suffix", shrunk(0, F.lit(stats[0][1])).alias("suffix_rate"))
-    domains = by_domain.join(suffixes, "suffix").select("domain", shrunk(1, F.col("suffix_rate")).alias("domain_rate"))
+    suffix_rates = by_suffix.select("suffix", shrunk(0, F.lit(stats[0][1])).alias("suffix_rate"))
+    domains = by_domain.join(suffix_rates, "suffix").select("domain", shrunk(1, F.col("suffix_rate")).alias("domain_rate"))
     rate = F.col("good_rate")
     return (
         by_host.join(domains, "domain")
@@ -105,6 +116,7 @@ def judge_urls(
     outcomes: DataFrame,
     rules: Sequence[tuple[str, str, str]] = URL_RULES,
     least_good: float = 0.5,
+    suffixes: Sequence[str] = TWO_PART_SUFFIXES,
 ) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, good_rate.
 
@@ -117,7 +129,7 @@ def judge_urls(
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.select("*", _fitting(rules, F.col("host"), F.col("path")).alias("found"))
     learned = F.when(F.col("rate_bound") < least_good, "block").otherwise("allow")
-    return judged.join(host_reputation(parts, outcomes), "host", "left").select(
+    return judged.join(host_reputation(parts, outcomes, suffixes), "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", learned).alias("verdict"), "good_rate",
     )

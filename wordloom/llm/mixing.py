@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.columns import free_prefix
+
 #: A higher mean is dealt over several draws; the sum of Poisson numbers is again one.
 MEAN_PER_DRAW = 16.0
 
@@ -81,24 +83,27 @@ def mix_sources(
     empty text of another source is repeated like the rest.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy_no"]
-    rates = repetition_rates(docs, weights, total_chars).select(F.col("source").alias("_source"), "draws", "upto")
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"])).select(
+    free = free_prefix(docs)
+    rates = repetition_rates(docs, weights, total_chars).select(
+        F.col("source").alias(f"{free}source"), F.col("draws").alias(f"{free}draws"), F.col("upto").alias(f"{free}upto")
+    )
+    drawn = docs.join(rates, docs["source"].eqNullSafe(rates[f"{free}source"])).select(
         *columns,
-        "upto",
-        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("_key"),
-        F.explode(F.sequence(F.lit(1).cast("long"), rates["draws"])).alias("_draw"),
+        f"{free}upto",
+        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias(f"{free}key"),
+        F.explode(F.sequence(F.lit(1).cast("long"), f"{free}draws")).alias(f"{free}draw"),
     )
-    uniform = _uniform(F.col("_key"), F.col("_draw"))
-    quantile = F.size(F.filter("upto", lambda p: p <= uniform))
-    first = (F.col("_draw") - 1) * DRAW_COPIES
-    copies = drawn.withColumn("_n", quantile).where("_n > 0").select(
-        *columns, "_key", F.explode(F.sequence(first, first + F.col("_n") - 1)).alias("copy_no")
+    uniform = _uniform(F.col(f"{free}key"), F.col(f"{free}draw"))
+    quantile = F.size(F.filter(f"{free}upto", lambda p: p <= uniform)).alias(f"{free}n")
+    first = (F.col(f"{free}draw") - 1) * DRAW_COPIES
+    copies = drawn.select("*", quantile).where(F.col(f"{free}n") > 0).select(
+        *columns, f"{free}key", F.explode(F.sequence(first, first + F.col(f"{free}n") - 1)).alias("copy_no")
     )
     # Partition and place within it both come from hashes, so any order is equally likely.
-    place = F.xxhash64(F.lit(seed), "_key", "copy_no")
+    place = F.xxhash64(F.lit(seed), f"{free}key", "copy_no").alias(f"{free}place")
     return (
-        copies.withColumn("_place", place)
-        .repartition("_place")
-        .sortWithinPartitions(F.xxhash64("_place"), "_place")
-        .drop("_key", "_place")
+        copies.select("*", place)
+        .repartition(f"{free}place")
+        .sortWithinPartitions(F.xxhash64(f"{free}place"), f"{free}place")
+        .drop(f"{free}key", f"{free}place")
     )

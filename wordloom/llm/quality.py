@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.columns import SPACES, words
+from wordloom.llm.columns import SPACES, free_prefix, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -82,69 +82,76 @@ def _repeated_words(hashes: Column) -> Column:
     return swept["covered"]
 
 
-def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure_text(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with the struct column ``measures``: counts and ratios of each text.
 
     Words are runs of characters other than ASCII white space.  A null or
     empty text has no words, and its ratios are 0.  Lines repeat if they are
-    equal to an earlier line of the text and have a word.
+    equal to an earlier line of the text and have a word.  The share of stop
+    words is null where the column ``lang``, if there is one, names a
+    language that STOP_WORDS doesn't have.
     """
+    free = free_prefix(docs)
+    given = [F.col(f"`{c}`") for c in docs.columns]
     stop_words = sorted({w for group in STOP_WORDS.values() for w in group.split()})
     body = F.coalesce(F.col(text), F.lit(""))
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
-    split = docs.select("*", words(F.col(text)).alias("_words"))
+    split = docs.select("*", words(F.col(text)).alias(f"{free}words"))
     hashed = split.select(
         "*",
-        F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
-        F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACES}]")).alias("_lines"),
+        F.transform(f"{free}words", lambda w: F.xxhash64(w)).alias(f"{free}hashes"),
+        F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACES}]")).alias(f"{free}lines"),
     )
     # Hashes of one word, then of 2, 4 and 8 consecutive ones, each from two of the step before.
     windowed = hashed
-    for have, name, made in ((1, "_hashes", "_pairs"), (2, "_pairs", "_fours"), (4, "_fours", "_windows")):
+    for have, name, made in ((1, f"{free}hashes", f"{free}pairs"), (2, f"{free}pairs", f"{free}fours"), (4, f"{free}fours", f"{free}windows")):
         left = F.slice(name, F.lit(1), F.greatest(F.size(name) - have, F.lit(0)))
         right = F.slice(name, F.lit(have + 1), F.size(name))
         windowed = windowed.select("*", F.zip_with(left, right, lambda x, y: F.xxhash64(x, y)).alias(made))
     counted = windowed.select(
-        *docs.columns,
-        F.size("_words").cast("long").alias("_n_words"),
-        F.length(F.concat_ws("", "_words")).cast("long").alias("_word_chars"),
-        (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("_n_symbols"),
-        (F.length(body) - F.length(F.replace(body, F.lit("!"), F.lit("")))).alias("_exclamations"),
-        F.size("_lines").alias("_n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("_n_dup_lines"),
-        F.size(F.filter("_words", lambda w: w.isin(stop_words))).alias("_stops"),
-        F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), _repeated_words(F.col("_windows")))
+        *given,
+        F.size(f"{free}words").cast("long").alias(f"{free}n_words"),
+        F.length(F.concat_ws("", f"{free}words")).cast("long").alias(f"{free}word_chars"),
+        (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias(f"{free}n_symbols"),
+        (F.length(body) - F.length(F.replace(body, F.lit("!"), F.lit("")))).alias(f"{free}exclamations"),
+        F.size(f"{free}lines").alias(f"{free}n_lines"),
+        (F.size(f"{free}lines") - F.size(F.array_distinct(f"{free}lines"))).cast("long").alias(f"{free}n_dup_lines"),
+        F.size(F.filter(f"{free}words", lambda w: w.isin(stop_words))).alias(f"{free}stops"),
+        F.when(F.size(F.array_distinct(f"{free}windows")) < F.size(f"{free}windows"), _repeated_words(F.col(f"{free}windows")))
         .otherwise(F.lit(0))
         .cast("long")
-        .alias("_n_repeat_words"),
+        .alias(f"{free}n_repeat_words"),
     )
-    n = F.col("_n_words")
+    n = F.col(f"{free}n_words")
+    has_list = F.lit(True)
+    if lang in docs.columns:
+        has_list = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{lang}`"), "^[A-Za-z]+", 0)).isin(list(STOP_WORDS)), F.lit(True))
     measures = F.struct(
         n.alias("n_words"),
-        F.col("_word_chars").alias("word_chars"),
-        F.col("_n_symbols").alias("n_symbols"),
-        F.col("_n_dup_lines").alias("n_dup_lines"),
-        F.col("_n_repeat_words").alias("n_repeat_words"),
-        share(100 * F.col("_n_repeat_words"), n).alias("repeat_word_percent"),
-        share(F.col("_word_chars"), n).alias("mean_word_chars"),
-        share(F.col("_n_symbols"), n).alias("symbols_per_word"),
-        share(F.col("_exclamations"), n).alias("exclamations_per_word"),
-        share(F.col("_n_dup_lines"), F.col("_n_lines")).alias("dup_line_share"),
-        share(F.col("_stops"), n).alias("stop_word_share"),
+        F.col(f"{free}word_chars").alias("word_chars"),
+        F.col(f"{free}n_symbols").alias("n_symbols"),
+        F.col(f"{free}n_dup_lines").alias("n_dup_lines"),
+        F.col(f"{free}n_repeat_words").alias("n_repeat_words"),
+        share(100 * F.col(f"{free}n_repeat_words"), n).alias("repeat_word_percent"),
+        share(F.col(f"{free}word_chars"), n).alias("mean_word_chars"),
+        share(F.col(f"{free}n_symbols"), n).alias("symbols_per_word"),
+        share(F.col(f"{free}exclamations"), n).alias("exclamations_per_word"),
+        share(F.col(f"{free}n_dup_lines"), F.col(f"{free}n_lines")).alias("dup_line_share"),
+        F.when(has_list, share(F.col(f"{free}stops"), n)).alias("stop_word_share"),
     )
     # A filter on what a generator gives stays above it.  Pushed down, it would hold all of these expressions, nested.
-    return counted.select(*docs.columns, F.explode(F.array(measures)).alias("measures"))
+    return counted.select(*given, F.explode(F.array(measures)).alias("measures"))
 
 
 def failed(rules: Sequence[Rule], measures: str = "measures") -> Column:
-    """True where any of ``rules`` fails; the table becomes one boolean expression."""
+    """True where any of ``rules`` fails; the table becomes one boolean expression.  A null measure doesn't fail."""
     out = F.lit(False)
     for rule in rules:
         value = F.col(f"{measures}.{rule.measure}")
         if rule.least is not None:
-            out = out | (value < rule.least)
+            out = out | F.coalesce(value < rule.least, F.lit(False))
         if rule.most is not None:
-            out = out | (value > rule.most)
+            out = out | F.coalesce(value > rule.most, F.lit(False))
     return out
 
 
@@ -160,3 +167,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     return measure_text(rest, text).select(
         "*", failed(BASE_RULES).alias("base_failed"), (~failed([*BASE_RULES, *rules])).alias("kept")
     )
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns as they are."""
+    judged = [c for c in ("text", "lang") if c in docs.columns]
+    return judge_quality(docs.select(F.struct("*").alias("row"), *judged), rules).where("kept").select("row.*")

@@ -12,6 +12,8 @@ the word too, and a private key between its BEGIN and END marks is one find.
 from __future__ import annotations
 
 import re
+from collections import deque
+from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
@@ -42,8 +44,20 @@ BEFORE, AROUND = 48, 256
 #: A private key with its marks.
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----((?:[^-]|-(?!----))*+)-----END \1-----")
 
-#: The marginal compressed bytes per character from which a candidate counts as random; hex has about 0.5, base64 0.75.
-LEAST_NOVELTY = 0.45
+#: Stands before every measured text, as the letters of a short one alone are too few to compress any string well.
+USUAL = """Most settings are kept in one place, where each of them has a name and a value. A job reads them once, checks
+what it has found, and writes down why it stops if anything is missing; 24 of 30 runs between 2016 and 2019 went well.
+Quick fixes, by contrast, often just move the question to another week, so we prefer to explain every unusual number.
+Travellers who crossed the valley in July of 1987 found bridges of rope, jars of honey and seven kinds of apple at the
+farms; by evening, thick fog would hide both the village and its lamps. "Why hurry?" asked an old fisherman, who mended
+nets below the quay: grey herons, he knew, always come back, and a dozen big waves never sank anyone with good oars."""
+
+#: Bytes that the compressor spends on any new string, random or not.
+OVERHEAD = 8
+
+#: From so many further bytes a character a candidate counts as random.  Of made-up names of 20 and more characters, 1 to
+#: 6 in a hundred have more; of random strings of 20 to 64 letters and digits, one in a hundred has less.
+LEAST_NOVELTY = 0.52
 
 #: What the compressor knows beforehand: words of code, configuration and addresses.
 IDENTIFIERS = """
@@ -80,9 +94,28 @@ def _compressor():
 
 
 def novelty(candidate: str, around: str) -> float:
-    """Bytes that ``candidate`` adds to the compressed ``around``, per character."""
-    compress = _compressor().compress
-    return (len(compress((around + candidate).encode())) - len(compress(around.encode()))) / len(candidate)
+    """Bytes beyond OVERHEAD that ``candidate`` adds to the compressed ``around``, per character."""
+    compress, around = _compressor().compress, USUAL + around
+    return (len(compress((around + candidate).encode())) - len(compress(around.encode())) - OVERHEAD) / len(candidate)
+
+
+def kinds_between(found: list[tuple[str, int, int]]) -> Callable[[int, int], list[str]]:
+    """A function that names the kinds of ``found`` with a find in (start, end), for places asked from left to right.
+
+    Finds of one kind don't overlap, so those that end before a place are
+    passed once and for all.
+    """
+    ahead: dict[str, deque[tuple[int, int]]] = {}
+    for kind, start, end in sorted(found, key=lambda x: x[1]):
+        ahead.setdefault(kind, deque()).append((start, end))
+
+    def between(start: int, end: int) -> list[str]:
+        for spans in ahead.values():
+            while spans and spans[0][1] <= start:
+                spans.popleft()
+        return [kind for kind, spans in ahead.items() if spans and spans[0][0] < end]
+
+    return between
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -97,15 +130,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if max(map(len, text.split()), default=0) >= 20:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
-        taken = list(found)
         if "PRIVATE KEY" in text:
-            blocks = [("novel", *m.span()) for m in KEY_BLOCK.finditer(text) if CANDIDATE.search(m[2])]
-            found += blocks
-            taken += blocks
+            found += [("novel", *m.span()) for m in KEY_BLOCK.finditer(text) if CANDIDATE.search(m[2])]
+        taken = kinds_between(found)
         sensitive, last = False, 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            over = [kind for kind, a, b in taken if a < end and start < b]
+            over = taken(start, end)
             follows = sensitive and start - last <= BEFORE and not any(map(str.isalnum, text[last:start]))
             sensitive = follows or "assign" in over or bool(SENSITIVE.search(text, max(0, start - BEFORE), start))
             last = end

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import as_batch, whole_runs
+from wordloom.llm.columns import free_prefix
 from wordloom.llm.components import connect
 from wordloom.session import checkpoint_root, ship_package
 
@@ -204,6 +205,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select(
         F.col("first.doc_id").alias("_first"), F.col("first.text_key").alias("_first_key")
     )
-    keyed = docs.withColumn("_text_key", text_key)
-    same = keyed["doc_id"].eqNullSafe(firsts["_first"]) & (keyed["_text_key"] == firsts["_first_key"])
-    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    key = f"{free_prefix(docs)}text_key"
+    keyed = docs.withColumn(key, text_key)
+    same = keyed["doc_id"].eqNullSafe(firsts["_first"]) & (keyed[key] == firsts["_first_key"])
+    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
