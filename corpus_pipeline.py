@@ -16,7 +16,7 @@ from wordloom.session import new_work_dir
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the thresholds on length, symbols, stop words and repetition."""
-    return quality.judge_quality(docs).where("kept").select(docs.columns)
+    return quality.keep_good(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
