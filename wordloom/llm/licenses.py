@@ -3,9 +3,9 @@
 Licence texts and headers are known by their own wording.  Each licence also
 has the names under which notices mention it, and each name is looked for in
 the phrases that notices use.  Plain words, one of which each match has, decide
-first whether a rule is tried at all.  Of detections
-that lie inside one another only the one of the strongest rule counts, so
-"Apache License 2.0" isn't also reported as an unversioned Apache licence.
+first whether a rule is tried at all.  A detection that begins inside one of a
+stronger rule doesn't count, so "GNU Affero General Public License" isn't also
+reported as the General Public License.
 """
 
 from __future__ import annotations
@@ -88,7 +88,6 @@ cc-by-nd | cc by, creative commons | cc by nd(?: [1-4] [05])?|creative commons a
 cc-by-sa | cc by, creative commons | cc by sa(?: [1-4] [05])?|creative commons attribution share ?alike(?: [1-4] [05])?
 cc-by-4.0 | cc by | cc by 4 0
 cc-by | creative commons | creative commons attribution(?: [1-4] [05])?(?: international)?
-proprietary | all rights | all rights reserved
 public-domain | public domain | (?:released into|dedicated to) the public domain
 """
 
@@ -211,10 +210,6 @@ def _by_keyword() -> dict[bytes, list[int]]:
     return found
 
 
-def _contained(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(a <= start and end <= b for a, b in spans)
-
-
 def find_licenses(text: str | None) -> dict:
     """Counts, places and labels of one text; see ``scan_licenses``."""
     words = (text or "").encode().lower().translate(_TO_SPACE).split()
@@ -222,16 +217,19 @@ def find_licenses(text: str | None) -> dict:
     line = b" " + b" ".join(words) + b" "
     places, base = [], set()
     for phrase, label in PHRASES.items():
-        wanted, at = f" {phrase} ".encode(), -1
+        wanted, at, before, number = f" {phrase} ".encode(), -1, 0, 0
         while (at := line.find(wanted, at + 1)) >= 0:
-            places.append(line.count(b" ", 0, at))
+            number += line.count(b" ", before, at)
+            before = at
+            places.append(number)
             base.add(label)
-    kept, labels = [], set()
+    # Where a find begins inside a stronger one, it is a part of that one's name or wording.
+    taken, labels = bytearray(len(line)), set()
     called = {rank for keyword, ranks in _by_keyword().items() if keyword in line for rank in ranks}
     for rule in (rules()[rank] for rank in sorted(called)):
         for m in rule.pattern.finditer(line):
-            if not _contained(kept, *m.span()):
-                kept.append(m.span())
+            if not taken[m.start()]:
+                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 labels.add(rule.label)
                 out["score"] = max(out["score"], rule.score)
     if places:
