@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # coalesces partitions from runtime sizes and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -24,7 +28,7 @@ RECOMMENDED_CONF = {
     # Streaming state (per-term, per-document and per-session counts) can
     # outgrow executor memory; RocksDB keeps it on local disk with
     # incremental checkpoints to the shared checkpoint folder.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -61,6 +65,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, as stateful processors need, whatever the session has set."""
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, RECOMMENDED_CONF[STATE_PROVIDER])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/wordloom/{name}/{uuid.uuid4().hex}"

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators.numbering import number_rows
 from wordloom.operators.sessions import SENTINEL, tag
-from wordloom.session import ship_package
+from wordloom.session import rocksdb_state, ship_package
 from wordloom.streaming.ordering import OrderedSessions
 
 MESSAGE_SCHEMA = T.StructType(
@@ -98,7 +98,8 @@ def start_ingest(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with rocksdb_state(lines.sparkSession):
+        return writer.start()
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
