@@ -36,7 +36,7 @@ def start(counts: np.ndarray, seed: int = 5) -> Parameters:
         "match": draw(WIDTH, WIDTH, scale=0.02), "value": draw(WIDTH, WIDTH, scale=0.2),
         "mix": draw(WIDTH, TOPICS, scale=0.1), "bias": np.zeros(TOPICS, np.float32),
         "table": (table / table.sum(axis=0)).astype(np.float32),
-    }
+    }
 
 
 def _attend(p: Parameters, ids: np.ndarray) -> dict[str, np.ndarray]:

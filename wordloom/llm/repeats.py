@@ -174,7 +174,7 @@ def _window_rows(one, two, doc_id, version, start, n, lost: bool) -> pa.RecordBa
     return as_batch(
         run=packed(WINDOW_RUN, len(n), n=n, lost=lost, version=version), place=packed(WINDOW_PLACE, len(n), start=start, two=two),
         one=one.view(np.int64), doc_id=doc_id,
-    )
+    )
 
 
 def _later(one: np.ndarray, two: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
