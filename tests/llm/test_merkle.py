@@ -95,3 +95,30 @@ def test_no_rows_and_one_row(spark):
     assert build(one.where("doc_id = 2")) == []
     (row,) = build(one)
     assert row.leaf == row.subroot == row.root == digest("1:1") and row.proof == b""
+
+
+@pytest.mark.parametrize("arity", [2, 3])
+def test_trees_of_many_blocks(spark, monkeypatch, arity):
+    monkeypatch.setattr(merkle, "BLOCK", 4)
+    rows = made_up_rows(75)
+    leaf = merkle.record_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    manifest = merkle.build_manifest(spark.createDataFrame(rows, SCHEMA), F.col("lang"), [F.col("doc_id")], leaf, arity)
+    folded = merkle.folded_root(F.col("leaf"), F.col("proof"), F.col("place"), arity)
+    got = manifest.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.as_hex(F.col("proof")), 256), folded)
+    assert sorted(map(tuple, got.collect()), key=str) == expected(rows, arity)
+
+
+def test_deep_trees_take_few_jobs(spark):
+    """Each job leaves plans and generated code in the driver's memory, so a level mustn't need jobs of its own."""
+
+    def jobs(n: int) -> int:
+        context = spark.sparkContext
+        context.setJobGroup(f"manifest of {n}", "")
+        try:
+            rows = spark.range(n).select("id", F.lit("a").alias("lang"))
+            merkle.build_manifest(rows, F.col("lang"), [F.col("id")], merkle.record_digest([F.col("id")])).collect()
+            return len(context.statusTracker().getJobIdsForGroup(f"manifest of {n}"))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs(1000) <= jobs(4) + 2
