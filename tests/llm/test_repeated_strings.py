@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from wordloom.llm import repeats, suffixes
 
 
@@ -38,3 +40,38 @@ def test_texts_without_ids_keep_what_is_not_repeated(spark):
         assert r.doc_id is None and (r.n_removed == 0 or r.n_spans == 1)
         lost.append(r.n_removed)
     assert sum(n > 0 for n in lost[4000:]) == 1000
+
+
+def near_copies() -> list[str]:
+    """Made-up texts: copies of three long ones, each with a few letters changed."""
+    draw = random.Random(5)
+    texts = []
+    for _ in range(3):
+        base = "".join(draw.choice("abcdefgh ") for _ in range(6000))
+        for _ in range(4):
+            at = sorted(draw.sample(range(len(base)), 5))
+            texts.append("".join(base[a:b] + "X" for a, b in zip([0, *at], [*at, len(base)])))
+    draw.shuffle(texts)
+    return texts
+
+
+def test_near_copies_lose_what_an_earlier_one_has(spark):
+    texts, seen, want = near_copies(), set(), {}
+    for i, text in enumerate(texts):
+        strings = [text[a : a + suffixes.LENGTH] for a in range(len(text) - suffixes.LENGTH + 1)]
+        lost = {b for a, s in enumerate(strings) if s in seen for b in range(a, a + suffixes.LENGTH)}
+        seen.update(strings)
+        want[i] = "".join(c for b, c in enumerate(text) if b not in lost)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    assert {r.doc_id: r.kept.decode() for r in suffixes.remove_repeated_strings(docs).collect()} == want
+
+
+def test_long_repeats_are_not_sent_in_fragments():
+    texts = near_copies()
+    columns = {"doc_id": pa.array(range(len(texts))), "version": pa.array([0] * len(texts), pa.int16()), "text": pa.array(texts)}
+    piece = pa.RecordBatch.from_pydict(columns)
+    lost = [r for batch in suffixes._runs(iter([piece])) for r in batch.to_pylist() if r["one"] is None]
+    gone = [[{"start": r["start"], "n": r["n"]} for r in lost if r["doc_id"] == i] for i in range(len(texts))]
+    kind = pa.list_(pa.struct({"start": pa.int32(), "n": pa.int32()}))
+    left = suffixes._left_over(pa.RecordBatch.from_pydict(columns | {"gone": pa.array(gone, kind)}))
+    assert len(left.start) < 0.7 * len(suffixes.Fragments(piece).start)

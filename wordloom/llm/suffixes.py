@@ -7,6 +7,11 @@ strings have equal anchors at the same place.  Successive strings with the
 same anchor form a fragment of up to 84 bytes, and the fragments of one
 anchor meet in one task, lined up at the anchor.
 
+Most repeats are long, such as pages that differ in a few lines.  So runs of
+fragments, which end where the text itself says so, are first compared as a
+whole, by hash.  All strings of a run that a smaller document has too are
+lost; only the other fragments go on.
+
 There the collection's suffixes are sorted from the last column to the
 first.  Each round adds one symbol of every fragment: the symbols, read in
 the order so far, are the next column of the Burrows-Wheeler transform; a
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.batches import pieces, whole_runs
 from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
 from wordloom.llm.repeats import ANCHOR_HASH, ANCHOR_ROWS, anchor_rows, named_texts, repeated_places, row_names
-from wordloom.session import new_work_dir, ship_package
+from wordloom.session import ship_package
 
 #: Bytes of a string that counts as a repeat.
 LENGTH = 50
@@ -44,6 +49,9 @@ COLUMNS = PLACES - 1 + LENGTH
 #: Text looked at at a time; positions in it fit in PLACE_BITS.
 BLOCK, PLACE_BITS = 1 << 21, 22
 
+#: One fragment in so many ends a run that is compared as a whole.
+RUN = 16
+
 #: Fragments of one anchor that are sorted together.  Of more, parts are sorted, and what is left of each part is compared by hash.
 MOST_ROWS = 200_000
 
@@ -82,10 +90,82 @@ class Fragments:
         return start[first] + at, n, anchor[first] + at, hashes[anchor[first]]
 
 
+    def of(self, chosen: np.ndarray) -> Fragments:
+        """Only the ``chosen`` fragments."""
+        for name in ("start", "n", "anchor", "key", "row"):
+            setattr(self, name, getattr(self, name)[chosen])
+        return self
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of fragments with hashes of their bytes; without, if a smaller document of the same piece has the run too."""
+    for piece in pieces(batches):
+        found = Fragments(piece)
+        if not len(found.start):
+            continue
+        last = np.flatnonzero(((found.key >> np.uint64(32)) % np.uint64(RUN) == 0) | np.append(np.diff(found.row) != 0, True))
+        first = np.append(0, last[:-1] + 1)
+        start, row = found.start[first], found.row[first]
+        n = found.start[last] + found.n[last] - start
+        doc_id, version = row_names(piece, row)
+        values = BYTE_VALUES[found.text]
+        one, two = (span_hashes(values, start, start + n + LENGTH - 1, which).view(np.int64) for which in (0, 1))
+        order = np.lexsort((doc_id, two, one))
+        new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
+        lost = np.empty(len(order), bool)
+        lost[order] = doc_id[order] != doc_id[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        start -= found.begins[row]
+        yield _strings(*(x[lost] for x in (doc_id, version, start, n)))
+        yield _strings(*(x[~lost] for x in (doc_id, version, start, n, one, two)))
+
+
+def _late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is lost: rows without hashes, and those whose hashes a smaller document has, from rows sorted by hashes and doc_id."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        known = batch.column("one").is_null().to_numpy(zero_copy_only=False)
+        one, two = (batch.column(c).fill_null(0).to_numpy() for c in ("one", "two"))
+        doc_id = batch.column("doc_id").to_numpy()
+        new = np.append(True, (np.diff(one) != 0) | (np.diff(two) != 0) | (known[1:] != known[:-1]))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(one)), 0))
+        least = doc_id[first]
+        if before and before[:3] == (known[0], one[0], two[0]):
+            least[first == 0] = before[3]
+        before = known[-1], one[-1], two[-1], least[-1]
+        yield batch.filter(pa.array(known | (doc_id > least))).select(["doc_id", "version", "start", "n"])
+
+
+def _lost(strings: DataFrame, name: str) -> DataFrame:
+    """The lost ones of ``strings`` by text, as the column ``name``."""
+    dealt = strings.repartition(F.coalesce("one", F.xxhash64("doc_id", "start"))).sortWithinPartitions("one", "two", "doc_id")
+    late = dealt.mapInArrow(_late, "doc_id bigint, version smallint, start int, n int")
+    return late.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias(name))
+
+
+def _left_over(piece: pa.RecordBatch) -> Fragments:
+    """The fragments that have a string outside the lost runs."""
+    found = Fragments(piece)
+    runs = piece.column("gone")
+    sizes = np.diff(runs.offsets.to_numpy())
+    flat = runs.flatten()
+    if not len(flat) or not len(found.start):
+        return found
+    start = flat.field("start").to_numpy() + np.repeat(found.begins[:-1], sizes)
+    end = start + flat.field("n").to_numpy()
+    turns = np.zeros(len(found.text) + 1, np.int32)
+    # Another text of the same name may be longer.
+    np.add.at(turns, np.minimum(start, len(found.text)), 1)
+    np.add.at(turns, np.minimum(end, len(found.text)), -1)
+    lost = np.append(0, np.cumsum(np.cumsum(turns) > 0))
+    return found.of(lost[found.start + found.n] - lost[found.start] < found.n)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each anchor; of equal ones in a piece, all but the first are known to repeat and dealt out anywhere."""
     for piece in pieces(batches):
-        found = Fragments(piece)
+        found = _left_over(piece)
         if not len(found.start):
             continue
         order = np.argsort(found.key, kind="stable")
@@ -105,7 +185,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     already; it is given without its bytes and dealt out anywhere.
     """
     for piece in pieces(batches):
-        found = Fragments(piece)
+        found = _left_over(piece)
         anchors = piece.column("anchors")
         marked = np.zeros(len(found.text) + 1, bool)
         places = anchors.flatten().to_numpy() + np.repeat(found.begins[:-1], np.diff(anchors.offsets.to_numpy()))
@@ -208,6 +288,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings(doc_id, version, start, n, one=None, two=None) -> pa.RecordBatch:
+    """Runs of ``n`` strings, lost if they have no hashes."""
     none = pa.nulls(len(n), pa.int64())
     columns = [pa.array(doc_id), pa.array(version), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
     columns += [none if x is None else pa.array(x) for x in (one, two)]
@@ -220,7 +301,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for text, runs in zip(piece.column("text").cast("binary").to_pylist(), piece.column("runs").to_pylist()):
             text, parts, at, spans = text or b"", [], 0, 0
-            for run in runs or ():  # by start
+            for run in runs:  # by start
                 begin, end = run["start"], run["start"] + run["n"] - 1 + LENGTH
                 if begin > at or not spans:
                     parts.append(text[at:begin])
@@ -245,31 +326,25 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     are one document and don't remove each other's bytes.
     """
     ship_package(docs.sparkSession)
-    texts = named_texts(docs)
+    strings = "doc_id bigint, version smallint, start int, n int, one bigint, two bigint"
+    none = F.array().cast("array<struct<start:int,n:int>>")
+    name = ["doc_id", "version"]
+    whole = named_texts(docs)
+    gone = _lost(whole.mapInArrow(_runs, strings), "gone")
+    texts = whole.join(gone, name, "left").withColumn("gone", F.coalesce("gone", none))
     hits = (
         texts.mapInArrow(_anchors, ANCHOR_ROWS)
         .repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions("key")
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
-        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
+        .groupBy(name).agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
-    # Long groups are cut into parts, which differ if they are made anew.  So they are made once, for all that reads them.
-    path = new_work_dir(docs.sparkSession, "repeated_strings")
-    (
-        texts.join(hits, ["doc_id", "version"])
+    compared = (
+        texts.join(hits, name)
         .mapInArrow(_fragments, "key bigint, doc_id bigint, version smallint, start int, n int, before int, body binary")
         .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_compared, "doc_id bigint, version smallint, start int, n int, one bigint, two bigint")
-        .write.parquet(path)
-    )
-    compared = docs.sparkSession.read.parquet(path)
-    open_strings = compared.where("one is not null")
-    least = open_strings.groupBy("one", "two").agg(F.min("doc_id").alias("least"))
-    late = open_strings.join(least, ["one", "two"]).where("doc_id > least")
-    places = ("doc_id", "version", "start", "n")
-    runs = (
-        compared.where("one is null").select(*places).union(late.select(*places))
-        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("runs"))
+        .mapInArrow(_compared, strings)
     )
-    return texts.join(runs, ["doc_id", "version"], "left").select(F.col("given_id").alias("doc_id"), "text", "runs").mapInArrow(
+    runs = F.sort_array(F.concat("gone", F.coalesce("runs", none))).alias("runs")
+    return texts.join(_lost(compared, "runs"), name, "left").select(F.col("given_id").alias("doc_id"), "text", runs).mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
