@@ -75,3 +75,24 @@ def test_long_repeats_are_not_sent_in_fragments():
     kind = pa.list_(pa.struct({"start": pa.int32(), "n": pa.int32()}))
     left = suffixes._left_over(pa.RecordBatch.from_pydict(columns | {"gone": pa.array(gone, kind)}))
     assert len(left.start) < 0.7 * len(suffixes.Fragments(piece).start)
+
+
+def test_texts_travel_compressed():
+    texts = [*near_copies(), None, "", "é" * 3_000_000]
+    columns = {"doc_id": pa.array(range(len(texts))), "version": pa.array([0] * len(texts), pa.int16()), "text": pa.array(texts)}
+    closed = list(suffixes._closed(iter([pa.RecordBatch.from_pydict(columns)])))
+    size = lambda batches: sum(len(t) for b in batches for t in b.column("text").cast("binary").to_pylist())
+    opened = list(suffixes._opened(iter(closed)))
+    assert [t.decode() for b in opened for t in b.column("text").to_pylist()] == [t or "" for t in texts]
+    assert size(closed) < 0.6 * size(opened)
+
+
+def test_fragments_do_not_end_with_a_block(monkeypatch):
+    texts = near_copies()
+    piece = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    whole = suffixes.Fragments(piece)
+    monkeypatch.setattr(suffixes, "BLOCK", 1000)
+    cut = suffixes.Fragments(piece)
+    assert whole.n.sum() == sum(len(t) - suffixes.LENGTH + 1 for t in texts)
+    for name in ("start", "n", "row", "anchor", "key"):
+        assert (getattr(whole, name) == getattr(cut, name)).all()

@@ -39,13 +39,14 @@ LAST_ID = 2**63 - 1
 
 # Rows of anchors and windows go through a shuffle by the million.  Its compression finds repeats of bytes, so what differs
 # from row to row is packed side by side around the hash: numbers with the low byte last before it, doc_id after it.
-# An anchor's key has 48 bits of its hash, which only chooses where windows are compared, and the row's version.
+# An anchor's key has 48 bits of its hash, which only chooses where windows are compared, below the row's version: so the version
+# stands next to doc_id, and both are found as one repeat.
 ANCHOR_PLACE = np.dtype([("known", "u1"), ("_", "V3"), ("at", ">i4")])
 ANCHOR_ROWS = "place bigint, key bigint, doc_id bigint"
 WINDOW_RUN = np.dtype([("n", "<i4"), ("lost", "u1"), ("_", "u1"), ("version", "<i2")])
 WINDOW_PLACE = np.dtype([("start", ">i4"), ("two", "<u4")])
 WINDOW_ROWS = "run bigint, place bigint, one bigint, doc_id bigint"
-ANCHOR_HASH = "shiftright(key, 16)"
+ANCHOR_HASH = "shiftleft(key, 16)"
 
 
 def named_texts(docs: DataFrame) -> DataFrame:
@@ -64,8 +65,12 @@ def named_texts(docs: DataFrame) -> DataFrame:
 
 def anchor_rows(key: np.ndarray, at: np.ndarray, known: np.ndarray, doc_id: np.ndarray, version: np.ndarray) -> pa.RecordBatch:
     """A row for each anchor: its hash, where it stands, and whether it is known to occur twice."""
-    key = key & ~np.uint64(0xFFFF) | version.astype(np.uint64)
-    return as_batch(place=packed(ANCHOR_PLACE, len(at), at=at, known=known), key=key.view(np.int64), doc_id=doc_id)
+    return as_batch(place=packed(ANCHOR_PLACE, len(at), at=at, known=known), key=versioned(key, version), doc_id=doc_id)
+
+
+def versioned(key: np.ndarray, version: np.ndarray) -> np.ndarray:
+    """The high 48 bits of ``key`` below ``version``."""
+    return (key >> np.uint64(16) | version.astype(np.uint64) << np.uint64(48)).view(np.int64)
 
 
 class Words:
@@ -116,13 +121,13 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of anchors that occur at least twice, from rows sorted by key."""
-    hashed = (b.append_column("hash", pa.array(b.column("key").to_numpy() >> 16)) for b in batches)
+    """The places of anchors that occur at least twice, from rows sorted by ANCHOR_HASH."""
+    hashed = (b.append_column("hash", pa.array(b.column("key").to_numpy() << 16)) for b in batches)
     for rows in whole_runs(hashed, "hash"):
         same = rows["hash"][1:] == rows["hash"][:-1]
         place = rows["place"].view(ANCHOR_PLACE)
         found = (place["known"] > 0) | np.append(False, same) | np.append(same, False)
-        version = (rows["key"][found] & 0xFFFF).astype(np.int16)
+        version = (rows["key"][found] >> 48).astype(np.int16)
         yield as_batch(doc_id=rows["doc_id"][found], version=version, at=place["at"][found].astype(np.int32))
 
 
@@ -234,7 +239,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = named_texts(docs)
     anchors = texts.mapInArrow(_anchors, ANCHOR_ROWS)
     hits = (
-        anchors.repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions("key")
+        anchors.repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions(F.expr(ANCHOR_HASH))
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )

@@ -31,9 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import pieces, whole_runs
-from wordloom.llm.hashing import BYTE_VALUES, mixed, span_hashes, window_hashes
-from wordloom.llm.repeats import ANCHOR_HASH, ANCHOR_ROWS, anchor_rows, named_texts, repeated_places, row_names
+from wordloom.llm.batches import PIECE_BYTES, pieces, whole_runs
+from wordloom.llm.hashing import BASES, BYTE_VALUES, mixed, span_hashes, window_hashes
+from wordloom.llm.repeats import ANCHOR_HASH, ANCHOR_ROWS, anchor_rows, named_texts, packed, repeated_places, row_names, versioned
 from wordloom.session import ship_package
 
 #: Bytes of a string that counts as a repeat.
@@ -46,8 +46,8 @@ PLACES = LENGTH - ANCHOR + 1
 #: Columns of lined-up fragments; the anchor starts in column PLACES - 1.
 COLUMNS = PLACES - 1 + LENGTH
 
-#: Text looked at at a time; positions in it fit in PLACE_BITS.
-BLOCK, PLACE_BITS = 1 << 21, 22
+#: Text looked at at a time, so that its hashes fit in a core's cache; positions in it fit in PLACE_BITS.
+BLOCK, PLACE_BITS = 1 << 15, 16
 
 #: One fragment in so many ends a run that is compared as a whole.
 RUN = 16
@@ -55,6 +55,32 @@ RUN = 16
 #: Fragments of one anchor that are sorted together.  Of more, parts are sorted, and what is left of each part is compared by hash.
 MOST_ROWS = 200_000
 
+#: Where a fragment stands, as one number: a shuffle of millions of rows is much smaller with few columns.
+FRAGMENT_PLACE = np.dtype([("_", "V2"), ("start", ">i4"), ("n", "u1"), ("before", "u1")])
+
+
+def _closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with each text compressed, for the shuffle, and its ``size``."""
+    for piece in pieces(batches):
+        texts = [x.as_buffer() if x.is_valid else b"" for x in piece.column("text").cast("binary")]
+        closed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        piece = piece.set_column(piece.schema.get_field_index("text"), "text", closed)
+        yield piece.append_column("size", pa.array([len(t) for t in texts], pa.int32()))
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``_closed`` gave with their texts as bytes, at most PIECE_BYTES of them at a time, or a single row."""
+    for batch in batches:
+        sizes = batch.column("size").to_pylist()
+        begin = held = 0
+        for end, size in enumerate([*sizes, PIECE_BYTES + 1]):
+            if end > begin and held + size > PIECE_BYTES:
+                piece = batch.slice(begin, end - begin)
+                texts = [pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(piece.column("text"), sizes[begin:end])]
+                yield piece.set_column(piece.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+                begin, held = end, 0
+            held += size
+
 
 class Fragments:
     """The fragments of a piece of rows: first string, number of strings, anchor and its hash."""
@@ -63,32 +89,38 @@ class Fragments:
         texts = [x.as_buffer() if x.is_valid else b"" for x in piece.column("text").cast("binary")]
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.begins = np.cumsum([0, *map(len, texts)])
-        found = [self._block(at) for at in range(0, max(0, len(self.text) - LENGTH + 1), BLOCK)]
-        self.start, self.n, self.anchor, self.key = (
-            np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else [()] * 4)
-        )
-        self.row = np.searchsorted(self.begins, self.start, "right") - 1
+        strings = max(0, len(self.text) - LENGTH + 1)
+        found = [self._block(at) for at in range(0, strings, BLOCK)]
+        start, anchor, key = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else [()] * 3))
+        # Fragments end with their text, not with a block.
+        new = np.append(True, np.diff(anchor) != 0)[: len(start)]
+        start, anchor, key = start[new], anchor[new], key[new]
+        cuts = np.sort(np.append(start, self.begins[:-1][self.begins[:-1] < strings]), kind="stable")
+        of = np.searchsorted(start, cuts, "right") - 1
+        row = np.searchsorted(self.begins, cuts, "right") - 1
+        n = np.minimum(np.append(cuts[1:], strings)[: len(cuts)], self.begins[row + 1] - LENGTH + 1) - cuts
+        some = n > 0
+        self.start, self.n, self.row, self.anchor, self.key = cuts[some], n[some], row[some], anchor[of[some]], key[of[some]]
 
     def _block(self, at: int) -> tuple[np.ndarray, ...]:
+        """Where the anchor changes from one string to the next, with the new anchors and their hashes."""
         text = self.text[at : at + BLOCK + LENGTH - 1]
-        hashes = window_hashes(BYTE_VALUES[text], np.arange(len(text) - ANCHOR + 1), ANCHOR)
+        count = len(text) - ANCHOR + 1
+        # An anchor is two numbers of 8 bytes.
+        eights = np.ndarray(count + 8, "<u8", text, strides=(1,))
+        hashes = eights[:count] * np.uint64(BASES[0])
+        hashes += eights[8:] * np.uint64(BASES[1])
         # The high bits decide, then the place, so the leftmost of equal hashes is the least.
         places = np.uint64((1 << PLACE_BITS) - 1)
-        least = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64)
+        least = (hashes & ~places) | np.arange(count, dtype=np.uint64)
         width = 1
         while width < PLACES:
             step = min(width, PLACES - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         anchor = (least & places).astype(np.int64)
-        start = np.arange(len(anchor))
-        row = np.searchsorted(self.begins, start + at, "right") - 1
-        inside = start + at + LENGTH <= self.begins[row + 1]
-        start, anchor, row = start[inside], anchor[inside], row[inside]
-        first = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(row) != 0))[: len(start)])
-        n = np.diff(np.append(first, len(start)))
-        return start[first] + at, n, anchor[first] + at, hashes[anchor[first]]
-
+        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        return first + at, anchor[first] + at, mixed(hashes[anchor[first]])
 
     def of(self, chosen: np.ndarray) -> Fragments:
         """Only the ``chosen`` fragments."""
@@ -164,7 +196,7 @@ def _left_over(piece: pa.RecordBatch) -> Fragments:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each anchor; of equal ones in a piece, all but the first are known to repeat and dealt out anywhere."""
-    for piece in pieces(batches):
+    for piece in _opened(batches):
         found = _left_over(piece)
         if not len(found.start):
             continue
@@ -174,7 +206,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, later = np.empty(len(order), bool), np.empty(len(order), bool)
         known[order], later[order] = again | np.append(again[1:], False), again
         doc_id, version = row_names(piece, found.row)
-        key = np.where(later, mixed(found.key ^ doc_id.view(np.uint64) + found.start.astype(np.uint64)), found.key)
+        # Neighbours may go to the same place, as equal keys take less room.
+        key = np.where(later, mixed(doc_id.view(np.uint64) + (found.start >> 10).astype(np.uint64)), found.key)
         yield anchor_rows(key, found.anchor - found.begins[found.row], known, doc_id, version)
 
 
@@ -184,7 +217,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     One that a smaller document of the same piece has as a whole is lost
     already; it is given without its bytes and dealt out anywhere.
     """
-    for piece in pieces(batches):
+    for piece in _opened(batches):
         found = _left_over(piece)
         anchors = piece.column("anchors")
         marked = np.zeros(len(found.text) + 1, bool)
@@ -208,11 +241,10 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = np.where(lost, mixed(one + start.astype(np.uint64)), found.key[chosen])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(version),
-                pa.array((start - found.begins[row]).astype(np.int32)), pa.array(n.astype(np.int32)),
-                pa.array(before.astype(np.int32)), pa.array(body, pa.binary()),
+                pa.array(packed(FRAGMENT_PLACE, len(n), start=start - found.begins[row], n=n, before=before)),
+                pa.array(versioned(key, version)), pa.array(doc_id), pa.array(body, pa.binary()),
             ],
-            ["key", "doc_id", "version", "start", "n", "before", "body"],
+            ["place", "key", "doc_id", "body"],
         )
 
 
@@ -250,17 +282,21 @@ def _lined_up(body: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings that a smaller document has; and, with hashes, strings that other parts of a large group may have."""
-    for rows in whole_runs(batches, "key", MOST_ROWS):
+    hashed = (b.append_column("hash", pa.array(b.column("key").to_numpy() << 16)) for b in batches)
+    for rows in whole_runs(hashed, "hash", MOST_ROWS):
+        place = rows["place"].view(FRAGMENT_PLACE)
+        rows |= {name: place[name].astype(np.int64) for name in ("start", "n", "before")}
+        rows["version"] = (rows["key"] >> 48).astype(np.int16)
         gone = np.array([b is None for b in rows["body"]])
         if gone.any():
             yield _strings(rows["doc_id"][gone], rows["version"][gone], rows["start"][gone], rows["n"][gone])
-        keys = rows["key"]
+        keys = rows["hash"]
         same = keys[1:] == keys[:-1]
         playing = np.flatnonzero(~gone & (rows["in_parts"] | np.append(False, same) | np.append(same, False)))
         if not len(playing):
             continue
         keys, doc_id, version, start, n, before = (
-            rows[c][playing] for c in ("key", "doc_id", "version", "start", "n", "before")
+            rows[c][playing] for c in ("hash", "doc_id", "version", "start", "n", "before")
         )
         symbols = _lined_up(rows["body"][playing], before)
         group = np.cumsum(np.append(0, np.diff(keys) != 0))
@@ -297,7 +333,7 @@ def _strings(doc_id, version, start, n, one=None, two=None) -> pa.RecordBatch:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with the bytes of lost strings taken out."""
-    for piece in pieces(batches):
+    for piece in _opened(batches):
         out = []
         for text, runs in zip(piece.column("text").cast("binary").to_pylist(), piece.column("runs").to_pylist()):
             text, parts, at, spans = text or b"", [], 0, 0
@@ -331,20 +367,21 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     name = ["doc_id", "version"]
     whole = named_texts(docs)
     gone = _lost(whole.mapInArrow(_runs, strings), "gone")
-    texts = whole.join(gone, name, "left").withColumn("gone", F.coalesce("gone", none))
+    closed = whole.mapInArrow(_closed, "doc_id bigint not null, version smallint not null, text binary, given_id bigint, size int")
+    texts = closed.join(gone, name, "left").withColumn("gone", F.coalesce("gone", none))
     hits = (
         texts.mapInArrow(_anchors, ANCHOR_ROWS)
-        .repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions("key")
+        .repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions(F.expr(ANCHOR_HASH))
         .mapInArrow(repeated_places, "doc_id bigint, version smallint, at int")
         .groupBy(name).agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
     compared = (
         texts.join(hits, name)
-        .mapInArrow(_fragments, "key bigint, doc_id bigint, version smallint, start int, n int, before int, body binary")
-        .repartition("key").sortWithinPartitions("key")
+        .mapInArrow(_fragments, "place bigint, key bigint, doc_id bigint, body binary")
+        .repartition(F.expr(ANCHOR_HASH)).sortWithinPartitions(F.expr(ANCHOR_HASH))
         .mapInArrow(_compared, strings)
     )
     runs = F.sort_array(F.concat("gone", F.coalesce("runs", none))).alias("runs")
-    return texts.join(_lost(compared, "runs"), name, "left").select(F.col("given_id").alias("doc_id"), "text", runs).mapInArrow(
+    return texts.join(_lost(compared, "runs"), name, "left").select(F.col("given_id").alias("doc_id"), "text", "size", runs).mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
