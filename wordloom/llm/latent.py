@@ -32,6 +32,9 @@ BLOCK = 16
 #: Words whose vectors are held at a time; they should fit in a core's cache.
 _WORDS = 1 << 9
 
+#: Blocks that are summed at a time, for the same reason.
+_BLOCKS = 1 << 8
+
 #: Rows of a summed matrix that travel as one row of a DataFrame.
 _ROWS = 256
 
@@ -67,13 +70,22 @@ def blocks_of(texts: list[bytes]) -> Blocks:
 def summed(table: np.ndarray, blocks: Blocks) -> np.ndarray:
     """For each block, the sum of its words' rows of ``table``."""
     out = np.zeros((len(blocks.begins), table.shape[1]), np.float32)
-    at = 0
-    while at < len(out):
-        upto = max(at + 1, int(np.searchsorted(blocks.begins, blocks.begins[at] + _WORDS)))
-        end = blocks.begins[upto] if upto < len(out) else len(blocks.columns)
-        rows = table[blocks.columns[blocks.begins[at] : end]]
-        out[at:upto] = np.add.reduceat(rows, blocks.begins[at:upto] - blocks.begins[at], axis=0)
-        at = upto
+    sizes = np.diff(np.append(blocks.begins, len(blocks.columns)))
+    full, short = np.flatnonzero(sizes == BLOCK), np.flatnonzero(sizes < BLOCK)
+    for at in range(0, len(full), _BLOCKS):
+        some = full[at : at + _BLOCKS]
+        # One word of all blocks at a time, added in the order of ``reduceat``, so that all blocks are rounded alike.
+        word = lambda i: table[blocks.columns[blocks.begins[some] + i]]
+        total = (word(1) + word(2)) + (word(3) + word(4))
+        total += (word(5) + word(6)) + (word(7) + word(8))
+        for i in range(9, BLOCK):
+            total += word(i)
+        out[some] = word(0) + total
+    for at in range(0, len(short), _BLOCKS):
+        some = short[at : at + _BLOCKS]
+        begins = np.cumsum(sizes[some]) - sizes[some]
+        words = np.repeat(blocks.begins[some] - begins, sizes[some]) + np.arange(sizes[some].sum())
+        out[some] = np.add.reduceat(table[blocks.columns[words]], begins, axis=0)
     return out
 
 
