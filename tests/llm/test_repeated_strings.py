@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from wordloom.llm import repeats, suffixes
@@ -96,3 +98,22 @@ def test_fragments_do_not_end_with_a_block(monkeypatch):
     assert whole.n.sum() == sum(len(t) - suffixes.LENGTH + 1 for t in texts)
     for name in ("start", "n", "row", "anchor", "key"):
         assert (getattr(whole, name) == getattr(cut, name)).all()
+
+
+def test_a_large_group_is_compared_in_little_memory(monkeypatch):
+    """Made-up fragments of one anchor, all different, in more rows than are sorted together."""
+    monkeypatch.setattr(suffixes, "MOST_ROWS", 20_000)
+    n, draw = 30_000, np.random.default_rng(3)
+    text = draw.integers(97, 123, (n, suffixes.COLUMNS), np.uint8)
+    before = suffixes.PLACES - 1
+    place = repeats.packed(suffixes.FRAGMENT_PLACE, n, start=np.zeros(n), n=np.full(n, suffixes.PLACES), before=np.full(n, before))
+    key = repeats.versioned(np.full(n, 5 << 20, np.uint64), np.zeros(n, np.int16))
+    rows = pa.RecordBatch.from_pydict({"place": place, "key": key, "doc_id": np.arange(n), "body": [t.tobytes() for t in text]})
+    tracemalloc.start()
+    try:
+        strings = sum(batch.num_rows for batch in suffixes._compared(rows.slice(at, 10_000) for at in range(0, n, 10_000)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert strings == n * suffixes.PLACES
+    assert peak < 100 << 20

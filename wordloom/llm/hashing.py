@@ -18,6 +18,9 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes whose prefix sums are held at a time.
 BLOCK = 1 << 20
 
+#: Only so many powers are kept; a higher one is the product of two.
+STRIDE = 1 << 13
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """A reversible scrambling of 64 bits in which each bit depends on all."""
@@ -30,21 +33,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of ``base`` and of its inverse."""
-    return tuple(
-        np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, b, np.uint64))]) for b in (base, pow(base, -1, 1 << 64))
-    )
+@lru_cache(maxsize=16)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``."""
+    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, base, np.uint64))])
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for each pair; ``which`` chooses one of two hashes."""
-    base = BASES[which]
-    size = 1 << max(10, int(len(values)).bit_length())
-    up, down = _powers(base, size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    strides = len(values) // STRIDE + 1
+    up, down = (
+        (_powers(base, STRIDE), _powers(pow(base, STRIDE, 1 << 64), strides)) for base in (BASES[which], pow(BASES[which], -1, 1 << 64))
+    )
+    sums = np.zeros(len(values) + 1, np.uint64)
+    for stride in range(strides):
+        block = values[stride * STRIDE : (stride + 1) * STRIDE]
+        out = sums[stride * STRIDE + 1 :][: len(block)]
+        np.multiply(block, up[0][: len(block)], out=out)
+        out *= up[1][stride]
+    np.cumsum(sums, out=sums)
+    hashes = sums[ends] - sums[starts]
+    hashes *= down[0][starts % STRIDE]
+    hashes *= down[1][starts // STRIDE]
+    return mixed(hashes)
 
 
 def word_places(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -55,6 +55,9 @@ RUN = 16
 #: Fragments of one anchor that are sorted together.  Of more, parts are sorted, and what is left of each part is compared by hash.
 MOST_ROWS = 200_000
 
+#: Fragments that are lined up, or whose strings are hashed, at a time: both take many times their memory.
+SOME_ROWS = 4096
+
 #: Where a fragment stands, as one number: a shuffle of millions of rows is much smaller with few columns.
 FRAGMENT_PLACE = np.dtype([("_", "V2"), ("start", ">i4"), ("n", "u1"), ("before", "u1")])
 
@@ -272,11 +275,13 @@ def sorted_columns(symbols: np.ndarray, group: np.ndarray) -> Iterator[tuple[int
 
 def _lined_up(body: np.ndarray, before: np.ndarray) -> np.ndarray:
     """The fragments as rows of symbols with their anchors in one column."""
-    sizes = np.fromiter(map(len, body), np.int64, len(body))
-    row = np.repeat(np.arange(len(body)), sizes)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - (PLACES - 1 - before), sizes)
     symbols = np.full((len(body), COLUMNS), -1, np.int16)
-    symbols[row, column] = np.frombuffer(b"".join(body), np.uint8)
+    for at in range(0, len(body), SOME_ROWS):
+        some = body[at : at + SOME_ROWS]
+        sizes = np.fromiter(map(len, some), np.int64, len(some))
+        row = np.repeat(np.arange(len(some)), sizes)
+        column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - (PLACES - 1 - before[at : at + SOME_ROWS]), sizes)
+        symbols[at + row, column] = np.frombuffer(b"".join(some), np.uint8)
     return symbols
 
 
@@ -316,11 +321,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(column) != 1)))
             of, length = row[begin], np.diff(np.append(begin, len(row)))
             yield _strings(doc_id[of], version[of], start[of] + column[begin] - first[of], length)
-        row, column = np.nonzero(strings & ~lost & rows["in_parts"][playing][:, None])
-        if len(row):
-            values = BYTE_VALUES[symbols & 255].ravel()
-            hashes = [window_hashes(values, row * COLUMNS + column, LENGTH, which).view(np.int64) for which in (0, 1)]
-            yield _strings(doc_id[row], version[row], start[row] + column - first[row], np.ones(len(row)), *hashes)
+        left = strings & ~lost & rows["in_parts"][playing][:, None]
+        for at in range(0, len(left), SOME_ROWS):
+            row, column = np.nonzero(left[at : at + SOME_ROWS])
+            if len(row):
+                values = BYTE_VALUES[symbols[at : at + SOME_ROWS] & 255].ravel()
+                hashes = [window_hashes(values, row * COLUMNS + column, LENGTH, which).view(np.int64) for which in (0, 1)]
+                row += at
+                yield _strings(doc_id[row], version[row], start[row] + column - first[row], np.ones(len(row)), *hashes)
 
 
 def _strings(doc_id, version, start, n, one=None, two=None) -> pa.RecordBatch:
