@@ -156,6 +156,34 @@ def test_bucketed_postings_hold_the_same_pairs(spark, small):
     assert all(list(r.postings) == sorted(r.postings) for r in parts)
 
 
+def test_group_vocabulary_with_nulls_and_repeats(spark):
+    """A repeated membership counts twice, a null group is none, and rows with a null count only in the sums."""
+    tdc = spark.createDataFrame(
+        [("a", "1", 2), ("b", "1", 1), ("a", "2", 3), ("b", None, 4), (None, "1", 5), ("c", "3", 5)], "term string, doc_id string, tf bigint"
+    )
+    groups = spark.createDataFrame(
+        [("1", "x"), ("1", "y"), ("2", "x"), ("2", "x"), ("2", None), (None, "x"), ("9", "z")], "doc_id string, genre string"
+    )
+    got = {(r.genre, r.term): (r.tf, r.documents, round(r.lift, 9)) for r in index.group_vocabulary(tdc, groups, "genre").collect()}
+    assert got == {
+        ("x", "a"): (8, 3, round((8 / 14) / (5 / 20), 9)),
+        ("x", "b"): (1, 1, round((1 / 14) / (5 / 20), 9)),
+        ("y", "a"): (2, 1, round((2 / 8) / (5 / 20), 9)),
+        ("y", "b"): (1, 1, round((1 / 8) / (5 / 20), 9)),
+    }
+    assert index.group_vocabulary(tdc.limit(0), groups, "genre").collect() == []
+
+
+def test_genre_vocabulary_cuts_the_texts_once(spark, small):
+    """All its figures come from one shuffle of the term-document counts."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = corpus_jobs.genre_vocabulary(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("posexplode") == 1, plan
+
+
 def test_idle_gaps_do_not_depend_on_chunking(spark, small):
     events = commands.command_events(read_table(spark, small, "editor_log"))
     results = [rows(commands.idle_gaps(events, min_gap_ms=-(10**12), chunk_lines=c)) for c in (1, 7, 65_536)]

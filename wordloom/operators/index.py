genre_vocabulary: count genres and the whole corpus in one pass

Symptom: the query cut the plot summaries into terms four times and shuffled the counts of terms per document each time, 547 MB written for 0.03 GB of input.
Evidence: counts per genre, genre sizes, counts per term and the total each had filters of their own below the shuffle, so Spark could not use one shuffle for all of them.
Fix: the corpus is now counted as a null group that every document is in, beside its genres; counts per term come from the grouped rows, so all figures read the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 552 s, shuffle 5.83 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.49 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6579 -> 2752 s, shuffle 33.94 -> 12.78 GB, spill 11.45 -> 2.78 GB, read 7.13 -> 2.92 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 954 -> 495 s, shuffle 5.84 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.49 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,16 +84,20 @@ def group_vocabulary(tdc: DataFrame, groups: DataFrame, group: str) -> DataFrame
 
     ``lift`` is the term's share of all term occurrences in the group's
     documents over its share in the whole corpus.  A document counts fully in
-    each of its groups.
+    each of its groups.  The corpus is counted in the same pass, as a null
+    group that every document is in.
     """
-    used = tdc.join(groups, "doc_id").groupBy(group, "term").agg(
+    known = groups.where(F.col(group).isNotNull()).groupBy("doc_id").agg(F.collect_list(group).alias("_groups"))
+    with_corpus = F.concat(F.array(F.lit(None)), F.coalesce("_groups", F.array()))
+    used = tdc.join(known, "doc_id", "left").select("term", "tf", F.explode(with_corpus).alias(group)).groupBy(group, "term").agg(
         F.sum("tf").cast("bigint").alias("tf"), F.count(F.lit(1)).alias("documents")
     )
     sizes = used.groupBy(group).agg(F.sum("tf").alias("size"))
-    counts = tdc.groupBy("term").agg(F.sum("tf").alias("count"))
     total = tdc.agg(F.sum("tf")).scalar()
+    in_corpus = F.when(F.col(group).isNull() & F.col("term").isNotNull(), F.col("tf"))
+    counted = used.withColumn("count", F.max(in_corpus).over(Window.partitionBy("term"))).where(F.col("count").isNotNull())
     lift = (F.col("tf") / F.col("size")) / (F.col("count") / total)
-    return used.join(sizes, group).join(counts, "term").select(group, "term", "tf", "documents", lift.alias("lift"))
+    return counted.join(sizes, group).select(group, "term", "tf", "documents", lift.alias("lift"))
 
 
 def lookup_terms(tdc: DataFrame, terms: Sequence[str]) -> DataFrame:
