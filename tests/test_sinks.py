@@ -7,7 +7,10 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from support import rows
+from wordloom.operators import index
 from wordloom.plans import corpus as corpus_jobs
 from wordloom.plans import logs as log_jobs
 from wordloom.plans import movies as movie_jobs
@@ -83,6 +86,31 @@ def test_stored_index_reads_only_wanted_shards(spark, small, scratch):
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_stored_index_is_written_from_one_read_of_the_counts(spark, scratch):
+    """A frequent term is spread over several files, and the counts are computed once for that."""
+    words = F.when(F.col("id") % 5 == 0, "the").otherwise(F.concat(F.lit("w"), F.col("id") % 999))
+    terms = spark.range(0, 100_000, 1, 4).select(words.alias("term"), F.col("id").cast("string").alias("doc_id"))
+    terms = terms.union(spark.createDataFrame([(None, "1"), ("the", None), ("the", None), ("", "")], "term string, doc_id string"))
+    counts, sc = index.term_doc_counts(terms), spark.sparkContext
+    sizes = [f"spark.sql.adaptive.{x}" for x in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    for size in sizes:
+        spark.conf.set(size, "64k")
+    sc.setJobGroup("store", "store the index")
+    try:
+        index.write_term_index(counts, f"{scratch}/index")
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("store") for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    assert len(ran) == 3, "count in each task, merge the counts, write them"
+    stored = spark.read.parquet(f"{scratch}/index")
+    assert stored.where("term = 'the'").select(F.input_file_name()).distinct().count() > 1
+    assert rows(stored.select("term", "doc_id", "tf")) == rows(counts)
+
+
 def test_bucket_report_per_log(spark, small, scratch):
     counts = log_jobs.command_counts_per_quarter_hour(spark, small)
     log_jobs.write_bucket_report(counts, f"{scratch}/buckets")

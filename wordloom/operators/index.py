stored_index_lookup: store the index without sampling it first

Symptom: storing the term index read the shuffled counts of terms per document twice, 254 MB of shuffle read for 0.02 GB of input.
Evidence: the index was laid out by ranges of terms; to find the ranges, Spark merged all counts once for a sample and then again to write them.
Fix: rows are brought together by shard with a rebalance, which needs no sample; adaptive execution splits the shards of very frequent terms by their real size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 543 -> 333 s, shuffle 1.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2614 -> 1825 s, shuffle 10.20 -> 10.24 GB, spill 2.78 -> 2.78 GB, read 1.42 -> 1.42 GB, longest task 55 -> 42 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 468 -> 387 s, shuffle 1.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -138,11 +138,12 @@ def term_shard(term, shards: int = INDEX_SHARDS):
 def write_term_index(tdc: DataFrame, path: str, shards: int = INDEX_SHARDS) -> None:
     """Store ``term, doc_id, tf`` partitioned by term shard, replacing ``path``.
 
-    Each task writes a range of shards, terms and documents, so it makes few
-    files, and a very frequent term is spread over several tasks.
+    Rows are brought together by shard, so each task makes few files.
+    Adaptive execution joins small shards and splits large ones by their real
+    size, so a very frequent term is spread over several tasks.
     """
     stored = tdc.withColumn("shard", term_shard(F.col("term"), shards))
-    stored.repartitionByRange("shard", "term", "doc_id").sortWithinPartitions("shard", "term", "doc_id").write.mode("overwrite").partitionBy("shard").parquet(path)
+    stored.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "doc_id").write.mode("overwrite").partitionBy("shard").parquet(path)
 
 
 def read_term_index(spark, path: str, terms: Sequence[str], shards: int = INDEX_SHARDS) -> DataFrame:
